@@ -1,0 +1,22 @@
+"""Joins against small dimension tables with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a dimension side is broadcast. Above it the join is a
+# plain shuffle join; adaptive execution still splits skewed keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if its size is checked.
+
+    The row count is one cheap aggregate job; a side that grows past the bound
+    is joined with a shuffle instead.
+    """
+    n = small.count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)
