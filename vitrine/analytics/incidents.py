@@ -39,3 +39,21 @@ def incidents_by_neighbourhood(spark: SparkSession, src_dir: str) -> DataFrame:
     return (raw.withColumn("bairro", normalised_text("bairro"))
             .groupBy("bairro", "gravidade")
             .agg(F.sum("n").alias("ocorrencias"), F.sum("a").alias("abertas")))
+
+
+# Reference SQL (DuckDB) of the queries above, over the source tables as views.
+
+CURRENT_STATE_SQL = """
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id_evento ORDER BY data_atualizacao DESC)
+  AS rn FROM ocorrencia) WHERE rn = 1
+"""
+
+MOVED_EVENTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM ocorrencia),
+g AS (SELECT id_evento,
+        arg_min(data_particao, data_atualizacao) FILTER (WHERE data_particao IS NOT NULL) AS data_original,
+        arg_max(data_particao, data_atualizacao) FILTER (WHERE data_particao IS NOT NULL) AS data_atual,
+        count(DISTINCT data_particao) AS datas, count(*) AS versoes
+      FROM r GROUP BY 1)
+SELECT * FROM g WHERE datas > 1
+"""

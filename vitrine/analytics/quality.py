@@ -83,3 +83,26 @@ def require_published_columns(source: StructType, published: StructType, target:
            if r[5] in ("ausente_na_fonte", "tipo_diferente")]
     if bad:
         raise MissingPublishedColumn(f"{target}: " + ", ".join(f"{r[2]} ({r[5]})" for r in bad))
+
+
+# Reference SQL (DuckDB): merge-key conflicts of the keyed sources.
+KEY_CONFLICTS_SQL = """
+SELECT 'chamado' AS tabela, id_chamado AS chave, count(*) AS linhas
+  FROM (SELECT DISTINCT * FROM chamado) WHERE id_chamado IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'ocorrencia', id_evento, count(*)
+  FROM (SELECT DISTINCT * FROM ocorrencia) WHERE id_evento IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'leitura_chuva', primary_key, count(*)
+  FROM (SELECT DISTINCT * FROM leitura_chuva) WHERE primary_key IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'celula_satelite', primary_key, count(*)
+  FROM (SELECT DISTINCT * FROM celula_satelite) WHERE primary_key IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+"""
+
+# Reference SQL (DuckDB): rows, distinct rows and repeats of every source table.
+REPEATED_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS tabela, (SELECT count(*) FROM {t}) AS linhas, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distintas, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repetidas"
+    for t in SOURCE_TABLES)

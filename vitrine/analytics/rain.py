@@ -180,3 +180,108 @@ def gauge_vs_satellite_hourly(spark: SparkSession, src_dir: str) -> DataFrame:
     located = join_small(gauge, mapping, "id_estacao")
     return located.join(sat, ["latitude", "longitude", "hora"]).select(
         "id_estacao", "hora", "latitude", "longitude", "chuva_pluviometro", "chuva_satelite")
+
+
+# Reference SQL (DuckDB) of the queries above, over the source tables as views.
+
+_KEPT_READINGS_CTE = """
+kept AS (
+  SELECT * EXCLUDE (rn),
+    data_particao + to_seconds(CAST(split_part(horario, ':', 1) AS INT) * 3600
+      + CAST(split_part(horario, ':', 2) AS INT) * 60 + CAST(split_part(horario, ':', 3) AS DOUBLE))
+      AS instante
+  FROM (SELECT *, row_number() OVER (PARTITION BY primary_key
+          ORDER BY data_carga DESC, acumulado_chuva_15_min DESC NULLS LAST) AS rn FROM leitura_chuva)
+  WHERE rn = 1)"""
+
+DEDUPE_KEYS_SQL = """
+SELECT DISTINCT primary_key FROM leitura_chuva
+"""
+
+ROLLING_TOTALS_SQL = f"""
+WITH {_KEPT_READINGS_CTE}
+SELECT primary_key, id_estacao, instante,
+  sum(acumulado_chuva_15_min) OVER (w RANGE BETWEEN INTERVAL '899999 microseconds' PRECEDING AND CURRENT ROW)
+    AS acumulado_chuva_15_min,
+  sum(acumulado_chuva_15_min) OVER (w RANGE BETWEEN INTERVAL '3599999999 microseconds' PRECEDING AND CURRENT ROW)
+    AS acumulado_chuva_1_h,
+  sum(acumulado_chuva_15_min) OVER (w RANGE BETWEEN INTERVAL '14399999999 microseconds' PRECEDING AND CURRENT ROW)
+    AS acumulado_chuva_4_h,
+  sum(acumulado_chuva_15_min) OVER (w RANGE BETWEEN INTERVAL '86399999999 microseconds' PRECEDING AND CURRENT ROW)
+    AS acumulado_chuva_24_h,
+  sum(acumulado_chuva_15_min) OVER (w RANGE BETWEEN INTERVAL '345599999999 microseconds' PRECEDING AND CURRENT ROW)
+    AS acumulado_chuva_96_h
+FROM kept WINDOW w AS (PARTITION BY id_estacao ORDER BY instante)
+"""
+
+MONTH_TO_DATE_SQL = f"""
+WITH {_KEPT_READINGS_CTE}
+SELECT primary_key, id_estacao, instante,
+  sum(acumulado_chuva_15_min) OVER (PARTITION BY id_estacao, date_trunc('month', instante)
+    ORDER BY instante RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS acumulado_chuva_mes
+FROM kept
+"""
+
+HOURLY_BY_STATION_SQL = f"""
+WITH {_KEPT_READINGS_CTE}
+SELECT id_estacao, date_trunc('hour', instante) AS hora, sum(acumulado_chuva_15_min) AS chuva_mm,
+       count(acumulado_chuva_15_min) AS leituras
+FROM kept GROUP BY 1, 2
+"""
+
+EPISODES_SQL = f"""
+WITH {_KEPT_READINGS_CTE},
+wet AS (SELECT id_estacao, instante, acumulado_chuva_15_min AS v,
+          lag(instante) OVER (PARTITION BY id_estacao ORDER BY instante) AS prev
+        FROM kept WHERE acumulado_chuva_15_min > 0),
+flagged AS (SELECT *, sum(CASE WHEN prev IS NULL OR instante - prev > INTERVAL 60 MINUTES THEN 1 ELSE 0 END)
+              OVER (PARTITION BY id_estacao ORDER BY instante ROWS UNBOUNDED PRECEDING) AS ep FROM wet)
+SELECT id_estacao, min(instante) AS inicio, max(instante) AS fim, sum(v) AS total_mm,
+       max(v) AS pico_15_min, count(*) AS leituras
+FROM flagged GROUP BY id_estacao, ep
+"""
+
+HEAVY_RAIN_SQL = f"""
+WITH {_KEPT_READINGS_CTE},
+h AS (SELECT id_estacao, instante,
+        sum(acumulado_chuva_15_min) OVER (PARTITION BY id_estacao ORDER BY instante
+          RANGE BETWEEN INTERVAL '3599999999 microseconds' PRECEDING AND CURRENT ROW) AS t1h
+      FROM kept)
+SELECT id_estacao, CAST(instante AS DATE) AS data, max(t1h) AS max_1h,
+       15 * count(*) FILTER (WHERE t1h >= 10) AS minutos_alerta
+FROM h GROUP BY 1, 2 HAVING max(t1h) >= 10
+"""
+
+STATION_FRESHNESS_SQL = f"""
+WITH {_KEPT_READINGS_CTE},
+agg AS (SELECT id_estacao, max(instante) FILTER (WHERE acumulado_chuva_15_min IS NOT NULL) AS ultima_leitura,
+               count(*) AS leituras, count(DISTINCT CAST(instante AS DATE)) AS dias_com_dados
+        FROM kept GROUP BY 1)
+SELECT e.id_estacao, a.ultima_leitura, coalesce(a.leituras, 0) AS leituras,
+       coalesce(a.dias_com_dados, 0) AS dias_com_dados,
+       epoch(TIMESTAMP '2023-04-01 00:00:00' - a.ultima_leitura) / 3600.0 AS horas_sem_dados
+FROM estacao e LEFT JOIN agg a USING (id_estacao) WHERE e.rede = 'pluviometrica'
+"""
+
+GAUGE_VS_SATELLITE_SQL = f"""
+WITH {_KEPT_READINGS_CTE},
+images AS (
+  SELECT *, data_particao + to_seconds(CAST(split_part(horario, ':', 1) AS INT) * 3600
+      + CAST(split_part(horario, ':', 2) AS INT) * 60 + CAST(split_part(horario, ':', 3) AS DOUBLE)) AS instante
+  FROM (SELECT *, row_number() OVER (PARTITION BY primary_key ORDER BY data_carga DESC, rrqpe DESC NULLS LAST) AS rn
+        FROM celula_satelite) WHERE rn = 1),
+cells AS (SELECT DISTINCT latitude, longitude FROM images),
+st AS (SELECT id_estacao, latitude AS lat, longitude AS lon FROM estacao WHERE rede = 'pluviometrica'),
+cand AS (SELECT st.id_estacao, c.latitude, c.longitude,
+           row_number() OVER (PARTITION BY st.id_estacao ORDER BY
+             pow(c.latitude - st.lat, 2) + pow(c.longitude - st.lon, 2), c.latitude, c.longitude) AS rn
+         FROM st JOIN cells c ON abs(c.latitude - st.lat) <= 0.02 AND abs(c.longitude - st.lon) <= 0.02),
+map AS (SELECT id_estacao, latitude, longitude FROM cand WHERE rn = 1),
+gauge AS (SELECT id_estacao, date_trunc('hour', instante) AS hora, sum(acumulado_chuva_15_min) AS chuva_pluviometro
+          FROM kept WHERE acumulado_chuva_15_min IS NOT NULL GROUP BY 1, 2),
+sat AS (SELECT latitude, longitude, date_trunc('hour', instante) AS hora, avg(rrqpe) AS chuva_satelite
+        FROM images WHERE rrqpe IS NOT NULL GROUP BY 1, 2, 3)
+SELECT g.id_estacao, g.hora, m.latitude, m.longitude, g.chuva_pluviometro, s.chuva_satelite
+FROM gauge g JOIN map m USING (id_estacao) JOIN sat s ON s.latitude = m.latitude
+  AND s.longitude = m.longitude AND s.hora = g.hora
+"""

@@ -30,3 +30,23 @@ def satellite_top_cells(spark: SparkSession, src_dir: str, top: int = 10) -> Dat
     w = Window.orderBy(F.col("total_mm").desc(), "latitude", "longitude")
     return ranked.select(F.row_number().over(w).cast("bigint").alias("posicao"),
                          "latitude", "longitude", "total_mm")
+
+
+# Reference SQL (DuckDB) of the queries above, over the source tables as views.
+
+_KEPT_IMAGES_CTE = """
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY primary_key
+           ORDER BY data_carga DESC, rrqpe DESC NULLS LAST) AS rn FROM celula_satelite) WHERE rn = 1)"""
+
+DAILY_ACCUMULATION_SQL = f"""
+WITH {_KEPT_IMAGES_CTE}
+SELECT latitude, longitude, data_particao, sum(rrqpe) / 6 AS chuva_mm, count(rrqpe) AS imagens
+FROM kept GROUP BY 1, 2, 3
+"""
+
+TOP_CELLS_SQL = f"""
+WITH {_KEPT_IMAGES_CTE},
+t AS (SELECT latitude, longitude, coalesce(sum(rrqpe), 0) / 6 AS total_mm FROM kept GROUP BY 1, 2)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY total_mm DESC, latitude, longitude) AS posicao,
+                      latitude, longitude, total_mm FROM t) WHERE posicao <= 10
+"""

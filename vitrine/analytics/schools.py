@@ -132,3 +132,62 @@ def student_ages(spark: SparkSession, src_dir: str) -> DataFrame:
     mov = read_source(spark, src_dir, "movimentacao_aluno", ["id_aluno", "data_nascimento"])
     births = mov.groupBy("id_aluno").agg(F.max("data_nascimento").alias("data_nascimento"))
     return ages(births)
+
+
+# Reference SQL (DuckDB) of the queries above, over the source tables as views.
+
+_STUDENT_MONTHS_CTE = """
+subj AS (SELECT id_aluno, data_inicio, id_disciplina, max(faltas_disciplina) AS fd, max(dias_letivos) AS dl,
+           max(faltas_global) AS fg, max(id_escola) AS esc FROM frequencia GROUP BY 1, 2, 3),
+months AS (SELECT id_aluno, data_inicio, sum(fd) AS faltas_disciplinas, max(dl) AS dias_letivos,
+             max(fg) AS faltas_global, max(esc) AS id_escola FROM subj GROUP BY 1, 2),
+sm AS (SELECT *, CASE WHEN faltas_global IS NOT NULL AND dias_letivos <> 0
+                      THEN 100.0 * (dias_letivos - faltas_global) / dias_letivos END AS perc_presenca FROM months)"""
+
+ATTENDANCE_SUMMARY_SQL = f"""
+WITH {_STUDENT_MONTHS_CTE}
+SELECT id_aluno, data_inicio, faltas_disciplinas, dias_letivos, faltas_global, perc_presenca FROM sm
+"""
+
+CHRONIC_ABSENCE_SQL = f"""
+WITH {_STUDENT_MONTHS_CTE},
+st AS (SELECT id_aluno, sum(dias_letivos) AS dias, sum(faltas_global) AS faltas FROM sm
+       WHERE faltas_global IS NOT NULL GROUP BY 1),
+esc AS (SELECT id_aluno, max(id_escola) AS id_escola FROM frequencia GROUP BY 1)
+SELECT st.id_aluno, esc.id_escola, dias, faltas, 100.0 * (dias - faltas) / dias AS perc_presenca
+FROM st JOIN esc USING (id_aluno) WHERE dias <> 0 AND 100.0 * (dias - faltas) / dias < 75
+"""
+
+ATTENDANCE_BY_SCHOOL_SQL = f"""
+WITH {_STUDENT_MONTHS_CTE}
+SELECT id_escola, data_inicio, count(perc_presenca) AS alunos, avg(perc_presenca) AS media_presenca,
+       count(*) FILTER (WHERE perc_presenca < 75) AS abaixo_75
+FROM sm GROUP BY 1, 2
+"""
+
+CLASS_HEADCOUNTS_SQL = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_aluno ORDER BY data_movimentacao DESC,
+    list_position(['Matrícula', 'Remanejamento', 'Transferência', 'Abandono'], tipo_movimentacao) DESC NULLS LAST) AS rn
+  FROM movimentacao_aluno) WHERE rn = 1)
+SELECT id_turma, count(*) AS alunos, count(*) FILTER (WHERE sexo = 'M') AS masculino,
+       count(*) FILTER (WHERE sexo = 'F') AS feminino, count(*) FILTER (WHERE sexo IS NULL) AS sexo_nulo,
+       count(*) FILTER (WHERE deficiencia) AS com_deficiencia
+FROM cur WHERE tipo_movimentacao <> 'Abandono' GROUP BY 1
+"""
+
+MOVEMENT_SEQUENCE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM movimentacao_aluno)
+SELECT id_aluno, count(*) AS movimentos, min(data_movimentacao) AS primeira_data,
+       max(data_movimentacao) AS ultima_data,
+       count(*) FILTER (WHERE tipo_movimentacao = 'Transferência') AS transferencias
+FROM r GROUP BY 1
+"""
+
+STUDENT_AGES_SQL = """
+WITH b AS (SELECT id_aluno, max(data_nascimento) AS data_nascimento FROM movimentacao_aluno GROUP BY 1)
+SELECT id_aluno, data_nascimento,
+  2023 - year(data_nascimento) - CASE WHEN (4, 1) < (month(data_nascimento), day(data_nascimento))
+                                       THEN 1 ELSE 0 END AS idade,
+  2023 - year(data_nascimento) AS idade_fim_ano
+FROM b
+"""

@@ -182,3 +182,68 @@ def tickets_near_flooding(spark: SparkSession, src_dir: str) -> DataFrame:
     floods = incidents_view(floods, None).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("data_inicio").isNotNull())
     return near_in_space_and_time(tickets, floods, FLOOD_RADIUS_M, FLOOD_LAG_HOURS)
+
+
+# Reference SQL (DuckDB) of the queries above, over the source tables as views.
+
+_CURRENT_TICKETS_CTE = """
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_chamado ORDER BY data_extracao DESC) AS rn
+        FROM chamado) WHERE rn = 1)"""
+
+DEADLINES_SQL = f"""
+WITH {_CURRENT_TICKETS_CTE},
+t AS (SELECT id_chamado, data_fim,
+        CASE WHEN prazo_unidade = 'D' THEN s + to_days(CAST(tempo_prazo AS INT))
+             WHEN prazo_unidade = 'H' THEN s + to_hours(tempo_prazo) END AS data_alvo_finalizacao
+      FROM (SELECT *, CASE WHEN prazo_tipo = 'D' THEN data_real_diagnostico ELSE data_inicio END AS s FROM cur))
+SELECT id_chamado, data_alvo_finalizacao,
+  CASE WHEN data_fim <= data_alvo_finalizacao THEN 'Sim' WHEN data_fim > data_alvo_finalizacao THEN 'Nao'
+       WHEN data_fim IS NULL AND data_alvo_finalizacao < TIMESTAMP '2023-04-01 00:00:00' THEN 'Nao' END
+    AS dentro_prazo
+FROM t
+"""
+
+STATUS_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT id_chamado, data_extracao, status, situacao FROM chamado),
+f AS (SELECT *, row_number() OVER w = 1
+        OR lag(status) OVER w IS DISTINCT FROM status OR lag(situacao) OVER w IS DISTINCT FROM situacao AS novo
+      FROM e WINDOW w AS (PARTITION BY id_chamado ORDER BY data_extracao))
+SELECT id_chamado, data_extracao AS valido_de,
+  lead(data_extracao) OVER (PARTITION BY id_chamado ORDER BY data_extracao) AS valido_ate, status, situacao,
+  lead(data_extracao) OVER (PARTITION BY id_chamado ORDER BY data_extracao) IS NULL AS atual
+FROM f WHERE novo
+"""
+
+MONTHLY_BACKLOG_SQL = f"""
+WITH {_CURRENT_TICKETS_CTE},
+months AS (SELECT unnest([DATE '2022-12-01', DATE '2023-01-01', DATE '2023-02-01', DATE '2023-03-01']) AS mes)
+SELECT c.id_unidade_organizacional, m.mes, count(*) AS abertos
+FROM cur c JOIN months m ON c.data_inicio < m.mes + INTERVAL 1 MONTH
+  AND (c.data_fim IS NULL OR c.data_fim >= m.mes + INTERVAL 1 MONTH)
+WHERE c.data_inicio IS NOT NULL
+GROUP BY 1, 2
+"""
+
+RESOLUTION_HOURS_SQL = f"""
+WITH {_CURRENT_TICKETS_CTE}
+SELECT id_tipo, count(*) AS fechados, avg(h) AS media_horas, median(h) AS mediana_horas
+FROM (SELECT id_tipo, epoch(data_fim - data_inicio) / 3600.0 AS h FROM cur
+      WHERE status = 'Fechado' AND data_inicio IS NOT NULL AND data_fim IS NOT NULL)
+GROUP BY 1
+"""
+
+NEAR_FLOODING_SQL = f"""
+WITH {_CURRENT_TICKETS_CTE},
+floods AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_evento ORDER BY data_atualizacao DESC) AS rn
+           FROM ocorrencia WHERE descricao IN ('Alagamento', 'Bolsão d''água')) WHERE rn = 1),
+pairs AS (
+  SELECT t.id_chamado, f.id_evento,
+    2 * 6371000 * asin(least(1, sqrt(pow(sin(radians(f.latitude - t.latitude) / 2), 2)
+      + cos(radians(t.latitude)) * cos(radians(f.latitude)) * pow(sin(radians(f.longitude - t.longitude) / 2), 2))))
+      AS distancia_m,
+    epoch(t.data_inicio - f.data_inicio) / 3600.0 AS horas_depois
+  FROM cur t JOIN floods f ON t.data_inicio BETWEEN f.data_inicio AND f.data_inicio + INTERVAL 24 HOURS
+  WHERE t.id_tipo = 'DR' AND t.latitude IS NOT NULL AND t.longitude IS NOT NULL
+    AND f.latitude IS NOT NULL AND f.longitude IS NOT NULL)
+SELECT * FROM pairs WHERE distancia_m <= 1000
+"""

@@ -123,3 +123,81 @@ def subsidy_monthly_by_consortium(spark: SparkSession, src_dir: str) -> DataFram
     """Publishes the subsidy days over the standard runs, then reports by month."""
     from vitrine.plans.schedules import publish_subsidy_days
     return subsidy_by_consortium(publish_subsidy_days(spark, src_dir))
+
+
+# Reference SQL (DuckDB) of the queries above, over the source tables as views.
+
+_LATEST_TRIPS_CTE = """
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_viagem ORDER BY datetime_processamento DESC) AS rn
+    FROM (SELECT DISTINCT * FROM viagem_completa))
+  WHERE rn = 1)"""
+
+TRIPS_LATEST_KEYS_SQL = """
+SELECT id_viagem, max(datetime_processamento) AS datetime_processamento
+FROM viagem_completa GROUP BY id_viagem
+"""
+
+DAY_TYPE_SQL = """
+SELECT DISTINCT data,
+  CASE WHEN data IN (DATE '2022-12-25', DATE '2023-01-01') THEN 'Domingo'
+       WHEN data IN (DATE '2023-02-20', DATE '2023-02-21', DATE '2023-02-22') THEN 'Ponto Facultativo'
+       WHEN dayofweek(data) = 6 THEN 'Sabado'
+       WHEN dayofweek(data) = 0 THEN 'Domingo'
+       ELSE 'Dia Util' END AS tipo_dia
+FROM viagem_completa WHERE data IS NOT NULL
+"""
+
+SERVICE_SUMMARY_SQL = f"""
+WITH {_LATEST_TRIPS_CTE},
+planned AS (SELECT data, servico, sum(distancia_total_planejada) AS km_planejada
+            FROM (SELECT DISTINCT * FROM viagem_planejada) GROUP BY data, servico),
+run AS (SELECT data, servico_informado AS servico, count(*) AS viagens,
+               sum(distancia_planejada) AS km_apurada FROM latest GROUP BY 1, 2)
+SELECT p.data, p.servico, coalesce(r.viagens, 0) AS viagens, coalesce(r.km_apurada, 0.0) AS km_apurada,
+       p.km_planejada,
+       CASE WHEN p.km_planejada <> 0 THEN 100.0 * coalesce(r.km_apurada, 0.0) / p.km_planejada END
+         AS perc_km_planejada
+FROM planned p LEFT JOIN run r USING (data, servico)
+"""
+
+PENALTY_CLASS_SQL = f"""
+SELECT data, servico, perc_km_planejada,
+  CASE WHEN perc_km_planejada IS NULL THEN NULL WHEN perc_km_planejada < 40 THEN 'grave'
+       WHEN perc_km_planejada < 60 THEN 'media' ELSE 'nenhuma' END AS penalidade
+FROM ({SERVICE_SUMMARY_SQL})
+"""
+
+TRIP_DURATION_SQL = f"""
+WITH {_LATEST_TRIPS_CTE}
+SELECT servico_informado, sentido, count(*) AS viagens, avg(tempo_viagem) AS media_min,
+       median(tempo_viagem) AS mediana_min
+FROM latest WHERE tempo_viagem IS NOT NULL GROUP BY 1, 2
+"""
+
+LINE_HEADWAYS_SQL = f"""
+WITH {_LATEST_TRIPS_CTE},
+g AS (SELECT servico_informado, sentido, data,
+        epoch(datetime_partida - lag(datetime_partida) OVER (
+          PARTITION BY servico_informado, sentido, data ORDER BY datetime_partida)) / 60.0 AS gap
+      FROM latest)
+SELECT servico_informado, sentido, data, count(*) AS intervalos, avg(gap) AS intervalo_medio_min,
+       max(gap) AS intervalo_max_min
+FROM g WHERE gap IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+VEHICLE_DAILY_TRIPS_SQL = f"""
+WITH {_LATEST_TRIPS_CTE}
+SELECT id_veiculo, data, count(*) AS viagens, count(DISTINCT servico_informado) AS linhas,
+       min(datetime_partida) AS primeira_partida, max(datetime_chegada) AS ultima_chegada
+FROM latest GROUP BY 1, 2
+"""
+
+SUBSIDY_BY_CONSORTIUM_SQL = """
+SELECT date_trunc('month', data)::DATE AS mes, consorcio, count(DISTINCT (data, servico)) AS linhas_dia,
+       sum(valor_subsidio_pago) AS subsidio, sum(coalesce(valor_penalidade, 0)) AS penalidade
+FROM sumario_servico_dia
+WHERE data <= DATE '2023-03-31' AND NOT data BETWEEN DATE '2023-02-17' AND DATE '2023-02-22'
+GROUP BY 1, 2
+"""

@@ -33,3 +33,47 @@ def previous_hour_extremes(typed: DataFrame) -> DataFrame:
 
 def weather_previous_hour_extremes(spark: SparkSession, src_dir: str) -> DataFrame:
     return previous_hour_extremes(conform_weather_text(spark, src_dir))
+
+
+# Reference SQL (DuckDB): the weather text typed by the weather specification.
+CONFORM_WEATHER_SQL = """
+WITH t AS (SELECT *, regexp_extract(trim(data_hora),
+    '^(\\d{4})-(\\d{1,2})-(\\d{1,2}) (\\d{1,2}):(\\d{1,2}):(\\d{1,2})$',
+    ['y', 'mo', 'd', 'h', 'mi', 's']) AS dh FROM meteorologia_bruta)
+SELECT
+  regexp_replace(id_estacao, '\\.0$', '') AS id_estacao,
+  CASE WHEN dh.y <> '' THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d', TRY_CAST(dh.y AS INT),
+       TRY_CAST(dh.mo AS INT), TRY_CAST(dh.d AS INT), TRY_CAST(dh.h AS INT), TRY_CAST(dh.mi AS INT),
+       TRY_CAST(dh.s AS INT)) AS TIMESTAMP) END AS data_hora,
+  CASE WHEN regexp_matches(trim(temperatura), '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?$')
+       THEN TRY_CAST(trim(temperatura) AS DOUBLE) END AS temperatura,
+  CASE WHEN regexp_matches(trim(regexp_replace(umidade, '\\.0$', '')), '^[+-]?\\d+$')
+       THEN TRY_CAST(trim(regexp_replace(umidade, '\\.0$', '')) AS BIGINT) END AS umidade,
+  CASE WHEN regexp_matches(trim(pressao), '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?$')
+       THEN TRY_CAST(trim(pressao) AS DOUBLE) END AS pressao,
+  CASE WHEN regexp_matches(trim(regexp_replace(velocidade_vento, '\\.0$', '')), '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?$')
+       THEN TRY_CAST(trim(regexp_replace(velocidade_vento, '\\.0$', '')) AS DOUBLE) END AS velocidade_vento,
+  CASE WHEN regexp_matches(trim(direcao_vento), '^[+-]?\\d+$')
+       THEN TRY_CAST(trim(direcao_vento) AS BIGINT) END AS direcao_vento,
+  CASE WHEN regexp_matches(trim(chuva), '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?$')
+       THEN TRY_CAST(trim(chuva) AS DOUBLE) END AS precipitacao,
+  CASE WHEN regexp_matches(trim(regexp_replace(id_sensor, '\\.0$', '')), '^[+-]?\\d+$')
+       THEN TRY_CAST(trim(regexp_replace(id_sensor, '\\.0$', '')) AS BIGINT) END AS id_sensor,
+  geometria
+FROM t
+"""
+
+PREVIOUS_HOUR_EXTREMES_SQL = f"""
+WITH typed AS (SELECT DISTINCT id_estacao, data_hora, temperatura, umidade FROM ({CONFORM_WEATHER_SQL})
+               WHERE data_hora IS NOT NULL)
+SELECT DISTINCT a.id_estacao, a.data_hora,
+  (SELECT min(b.temperatura) FROM typed b WHERE b.id_estacao = a.id_estacao
+     AND b.data_hora >= a.data_hora - INTERVAL 60 MINUTES AND b.data_hora < a.data_hora) AS temperatura_min_1h,
+  (SELECT max(b.temperatura) FROM typed b WHERE b.id_estacao = a.id_estacao
+     AND b.data_hora >= a.data_hora - INTERVAL 60 MINUTES AND b.data_hora < a.data_hora) AS temperatura_max_1h,
+  (SELECT min(b.umidade) FROM typed b WHERE b.id_estacao = a.id_estacao
+     AND b.data_hora >= a.data_hora - INTERVAL 60 MINUTES AND b.data_hora < a.data_hora) AS umidade_min_1h,
+  (SELECT max(b.umidade) FROM typed b WHERE b.id_estacao = a.id_estacao
+     AND b.data_hora >= a.data_hora - INTERVAL 60 MINUTES AND b.data_hora < a.data_hora) AS umidade_max_1h
+FROM typed a
+"""

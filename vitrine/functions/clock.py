@@ -52,13 +52,11 @@ def instant(date_col: str, time_col: str) -> Column:
             + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs))
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_micros(col: str | Column) -> Column:
     """Microseconds of a ``timestamp_ntz`` since 1970-01-01 00:00, zone free."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", _EPOCH, c.cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, c.cast("timestamp_ntz"))
 
 
 def epoch_seconds(col: str | Column) -> Column:

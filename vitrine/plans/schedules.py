@@ -252,3 +252,188 @@ def validate_source_schema(spark: SparkSession, src_dir: str, clock: T = CYCLE_C
     schema = ("tabela string, alvo string, coluna string, tipo_fonte string, "
               "tipo_publicado string, situacao string")
     return spark.createDataFrame(rows, schema)
+
+
+# Reference SQL (DuckDB) of the targets after the default runs above, over the
+# source tables as views.
+
+SUBSIDY_DAYS_AFTER_RUNS_SQL = """
+SELECT * EXCLUDE (valor_penalidade), coalesce(valor_penalidade, 0)::DECIMAL(38, 9) AS valor_penalidade
+FROM sumario_servico_dia
+WHERE data <= DATE '2023-03-31' AND NOT data BETWEEN DATE '2023-02-17' AND DATE '2023-02-22'
+"""
+
+PLANNED_TRIPS_AFTER_RUNS_SQL = """
+SELECT * FROM viagem_planejada
+WHERE data <= DATE '2023-03-31' AND NOT data BETWEEN DATE '2023-02-17' AND DATE '2023-02-22'
+"""
+
+_TRIP_COLS = """data, consorcio, id_empresa, id_veiculo, id_viagem, servico_informado AS servico, shape_id,
+  sentido, datetime_partida, datetime_chegada, tempo_viagem, distancia_planejada, versao_modelo"""
+
+COMPLETED_TRIPS_AFTER_RUNS_SQL = f"""
+WITH r1 AS (SELECT {_TRIP_COLS} FROM viagem_completa
+            WHERE datetime_processamento < TIMESTAMP '2023-01-16' AND data <= DATE '2023-01-15'),
+m1 AS (SELECT coalesce(least(max(data), DATE '2023-02-25'), DATE '0001-01-01') AS m FROM r1),
+r2 AS (SELECT {_TRIP_COLS} FROM viagem_completa, m1
+       WHERE datetime_processamento < TIMESTAMP '2023-02-26' AND data >= m AND data <= DATE '2023-02-25'),
+t2 AS (SELECT * FROM r1 WHERE data NOT IN (SELECT data FROM r2) UNION ALL SELECT * FROM r2),
+m2 AS (SELECT coalesce(least(max(data), DATE '2023-03-31'), DATE '0001-01-01') AS m FROM t2),
+r3 AS (SELECT {_TRIP_COLS} FROM viagem_completa, m2
+       WHERE datetime_processamento < TIMESTAMP '2023-04-01' AND data >= m AND data <= DATE '2023-03-31')
+SELECT * FROM t2 WHERE data NOT IN (SELECT data FROM r3) UNION ALL SELECT * FROM r3
+"""
+
+BACKFILL_TRIPS_SQL = f"""
+WITH r1 AS (SELECT {_TRIP_COLS} FROM viagem_completa
+            WHERE datetime_processamento < TIMESTAMP '2023-03-10' AND data <= DATE '2023-03-31'),
+r2 AS (SELECT {_TRIP_COLS} FROM viagem_completa
+       WHERE datetime_processamento < TIMESTAMP '2023-04-15'
+         AND data BETWEEN DATE '2023-01-31' AND DATE '2023-02-28')
+SELECT * FROM r1 WHERE data NOT IN (SELECT data FROM r2) UNION ALL SELECT * FROM r2
+"""
+
+_GPS_PUBLISHED = """modo, timestamp_gps, data, hora, id_veiculo, servico, latitude, longitude,
+  velocidade_instantanea, versao, timestamp_captura"""
+
+BUS_GPS_AFTER_RUNS_SQL = f"""
+SELECT {_GPS_PUBLISHED} FROM posicao_gps
+WHERE timestamp_captura <= TIMESTAMP '2023-04-01 06:00:00' AND modo = 'ONIBUS' AND data < DATE '2023-04-01'
+"""
+
+BRT_GPS_AFTER_RUNS_SQL = f"""
+WITH r1 AS (SELECT {_GPS_PUBLISHED} FROM posicao_gps
+            WHERE timestamp_captura <= TIMESTAMP '2023-01-10 06:00:00' AND modo = 'BRT' AND data < DATE '2023-01-10'),
+m1 AS (SELECT coalesce(max(data), DATE '0001-01-01') AS m FROM r1),
+r2 AS (SELECT {_GPS_PUBLISHED} FROM posicao_gps, m1
+       WHERE timestamp_captura <= TIMESTAMP '2023-02-01 06:00:00' AND modo = 'BRT'
+         AND data > m AND data < DATE '2023-02-01'),
+t2 AS (SELECT * FROM r1 UNION ALL SELECT * FROM r2),
+m2 AS (SELECT coalesce(max(data), DATE '0001-01-01') AS m FROM t2),
+r3 AS (SELECT {_GPS_PUBLISHED} FROM posicao_gps, m2
+       WHERE timestamp_captura <= TIMESTAMP '2023-04-01 06:00:00' AND modo = 'BRT'
+         AND data > m AND data < DATE '2023-04-01')
+SELECT * FROM t2 UNION ALL SELECT * FROM r3
+"""
+
+
+def _incident_view(clock: str) -> str:
+    return f"""(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id_evento
+      ORDER BY data_atualizacao DESC) AS rn FROM ocorrencia WHERE data_atualizacao <= TIMESTAMP '{clock}')
+      WHERE rn = 1)"""
+
+
+INCIDENTS_APPEND_AFTER_RUNS_SQL = f"""
+WITH r1 AS (SELECT * FROM {_incident_view('2023-01-10 06:00:00')} WHERE data_particao < DATE '2023-01-10'),
+m1 AS (SELECT coalesce(max(data_particao), DATE '0001-01-01') AS m FROM r1),
+r2 AS (SELECT v.* FROM {_incident_view('2023-02-01 06:00:00')} v, m1
+       WHERE data_particao > m AND data_particao < DATE '2023-02-01'),
+t2 AS (SELECT * FROM r1 UNION ALL SELECT * FROM r2),
+m2 AS (SELECT coalesce(max(data_particao), DATE '0001-01-01') AS m FROM t2),
+r3 AS (SELECT v.* FROM {_incident_view('2023-04-01 06:00:00')} v, m2
+       WHERE data_particao > m AND data_particao < DATE '2023-04-01')
+SELECT * FROM t2 UNION ALL SELECT * FROM r3
+"""
+
+INCIDENTS_UPSERT_AFTER_RUNS_SQL = f"""
+WITH r1 AS (SELECT * FROM {_incident_view('2023-01-10 06:00:00')} WHERE data_particao < DATE '2023-01-10'),
+m1 AS (SELECT coalesce(max(data_particao), DATE '0001-01-01') AS m FROM r1),
+r2 AS (SELECT v.* FROM {_incident_view('2023-02-01 06:00:00')} v, m1
+       WHERE data_particao > m AND data_particao < DATE '2023-02-01'),
+t2 AS (SELECT * FROM r1 WHERE id_evento NOT IN (SELECT id_evento FROM r2) UNION ALL SELECT * FROM r2),
+m2 AS (SELECT coalesce(max(data_particao), DATE '0001-01-01') AS m FROM t2),
+r3 AS (SELECT v.* FROM {_incident_view('2023-04-01 06:00:00')} v, m2
+       WHERE data_particao > m AND data_particao < DATE '2023-04-01')
+SELECT * FROM t2 WHERE id_evento NOT IN (SELECT id_evento FROM r3) UNION ALL SELECT * FROM r3
+"""
+
+FULL_REFRESH_INCIDENTS_SQL = f"""
+SELECT * FROM {_incident_view('2023-04-01 06:00:00')} WHERE data_particao < DATE '2023-04-01'
+"""
+
+TICKETS_AFTER_RUNS_SQL = """
+SELECT * EXCLUDE (rn, descricao) FROM (SELECT *, row_number() OVER (PARTITION BY id_chamado
+  ORDER BY data_extracao DESC) AS rn FROM chamado WHERE data_extracao <= TIMESTAMP '2023-04-01 06:00:00')
+WHERE rn = 1
+"""
+
+
+def _rain_view(clock: str) -> str:
+    return f"""(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY primary_key
+      ORDER BY data_carga DESC, acumulado_chuva_15_min DESC NULLS LAST) AS rn FROM leitura_chuva
+      WHERE data_carga <= TIMESTAMP '{clock}') WHERE rn = 1)"""
+
+
+RAIN_READINGS_AFTER_RUNS_SQL = f"""
+WITH b3 AS (SELECT * FROM {_rain_view('2023-04-01 06:00:00')} WHERE data_particao >= DATE '2023-02-01'),
+b2 AS (SELECT * FROM {_rain_view('2023-02-01 06:00:00')} WHERE data_particao >= DATE '2023-01-10'
+       AND primary_key NOT IN (SELECT primary_key FROM b3)),
+b1 AS (SELECT * FROM {_rain_view('2023-01-10 06:00:00')}
+       WHERE primary_key NOT IN (SELECT primary_key FROM b3 UNION ALL SELECT primary_key FROM b2))
+SELECT * FROM b3 UNION ALL SELECT * FROM b2 UNION ALL SELECT * FROM b1
+"""
+
+
+def _sat_view(clock: str) -> str:
+    return f"""(SELECT *, lpad(split_part(horario, ':', 1), 2, '0') || ':' || split_part(horario, ':', 2)
+      || ':' || split_part(horario, ':', 3) AS hh FROM (SELECT *, row_number() OVER (PARTITION BY primary_key
+      ORDER BY data_carga DESC, rrqpe DESC NULLS LAST) AS rn FROM celula_satelite
+      WHERE data_carga <= TIMESTAMP '{clock}') WHERE rn = 1)"""
+
+
+SATELLITE_AFTER_RUNS_SQL = f"""
+WITH v3 AS (SELECT * FROM {_sat_view('2023-04-01 00:00:00')}
+            WHERE data_particao >= DATE '2023-02-01' AND hh >= '06:00:00'),
+v2 AS (SELECT * FROM {_sat_view('2023-02-01 06:20:00')}
+       WHERE data_particao >= DATE '2023-01-10' AND hh >= '14:00:00'
+         AND primary_key NOT IN (SELECT primary_key FROM v3)),
+v1 AS (SELECT * FROM {_sat_view('2023-01-10 14:35:00')}
+       WHERE primary_key NOT IN (SELECT primary_key FROM v3 UNION ALL SELECT primary_key FROM v2))
+SELECT primary_key, latitude, longitude, rrqpe, data_particao, horario, data_carga
+FROM (SELECT * FROM v3 UNION ALL SELECT * FROM v2 UNION ALL SELECT * FROM v1)
+"""
+
+
+def _closed_day_appends(table: str) -> str:
+    return f"""
+WITH r1 AS (SELECT * FROM {table} WHERE data_particao < DATE '2023-01-10'),
+m1 AS (SELECT coalesce(max(data_particao), DATE '0001-01-01') AS m FROM r1),
+r2 AS (SELECT s.* FROM {table} s, m1 WHERE data_particao > m AND data_particao < DATE '2023-02-01'),
+t2 AS (SELECT * FROM r1 UNION ALL SELECT * FROM r2),
+m2 AS (SELECT coalesce(max(data_particao), DATE '0001-01-01') AS m FROM t2),
+r3 AS (SELECT s.* FROM {table} s, m2 WHERE data_particao > m AND data_particao < DATE '2023-04-01')
+SELECT * FROM t2 UNION ALL SELECT * FROM r3
+"""
+
+
+ATTENDANCE_AFTER_RUNS_SQL = _closed_day_appends("frequencia")
+STUDENT_MOVEMENTS_AFTER_RUNS_SQL = _closed_day_appends("movimentacao_aluno")
+STATIONS_SNAPSHOT_SQL = "SELECT * FROM estacao"
+
+PUBLICATION_CYCLE_COUNTS_SQL = """
+SELECT 'subsidy_days' AS alvo, count(*) AS linhas FROM sumario_servico_dia
+  WHERE data <= DATE '2023-03-31' AND NOT data BETWEEN DATE '2023-02-17' AND DATE '2023-02-22'
+UNION ALL SELECT 'planned_trips', count(*) FROM viagem_planejada
+  WHERE data <= DATE '2023-03-31' AND NOT data BETWEEN DATE '2023-02-17' AND DATE '2023-02-22'
+UNION ALL SELECT 'completed_trips', count(*) FROM viagem_completa
+  WHERE datetime_processamento < TIMESTAMP '2023-04-01' AND data <= DATE '2023-03-31'
+UNION ALL SELECT 'bus_gps', count(*) FROM posicao_gps
+  WHERE timestamp_captura <= TIMESTAMP '2023-04-01 06:00:00' AND modo = 'ONIBUS' AND data < DATE '2023-04-01'
+UNION ALL SELECT 'brt_gps', count(*) FROM posicao_gps
+  WHERE timestamp_captura <= TIMESTAMP '2023-04-01 06:00:00' AND modo = 'BRT' AND data < DATE '2023-04-01'
+UNION ALL SELECT 'incidents_append', count(*) FROM (SELECT DISTINCT id_evento, data_particao FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_evento ORDER BY data_atualizacao DESC) AS rn FROM ocorrencia
+  WHERE data_atualizacao <= TIMESTAMP '2023-04-01 06:00:00') WHERE rn = 1 AND data_particao < DATE '2023-04-01')
+UNION ALL SELECT 'incidents_upsert', count(*) FROM (SELECT DISTINCT id_evento FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_evento ORDER BY data_atualizacao DESC) AS rn FROM ocorrencia
+  WHERE data_atualizacao <= TIMESTAMP '2023-04-01 06:00:00') WHERE rn = 1 AND data_particao < DATE '2023-04-01')
+UNION ALL SELECT 'tickets', count(DISTINCT id_chamado) FROM chamado
+  WHERE data_extracao <= TIMESTAMP '2023-04-01 06:00:00'
+UNION ALL SELECT 'rain_readings', count(DISTINCT primary_key) FROM leitura_chuva
+  WHERE data_carga <= TIMESTAMP '2023-04-01 06:00:00'
+UNION ALL SELECT 'satellite_cells', count(DISTINCT primary_key) FROM celula_satelite
+  WHERE data_carga <= TIMESTAMP '2023-04-01 06:00:00'
+UNION ALL SELECT 'attendance', count(*) FROM frequencia WHERE data_particao < DATE '2023-04-01'
+UNION ALL SELECT 'student_movements', count(*) FROM movimentacao_aluno WHERE data_particao < DATE '2023-04-01'
+UNION ALL SELECT 'stations', count(*) FROM estacao
+"""
