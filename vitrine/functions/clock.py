@@ -65,3 +65,16 @@ def epoch_seconds(col: str | Column) -> Column:
 
 def hours_between(later: str | Column, earlier: str | Column) -> Column:
     return (epoch_seconds(later) - epoch_seconds(earlier)) / 3600.0
+
+
+def as_utc_instant(col: str | Column) -> Column:
+    """A ``timestamp`` whose UTC reading equals the wall time (for event-time watermarks)."""
+    return F.timestamp_micros(epoch_micros(col))
+
+
+def wall_time_of(col: str | Column) -> Column:
+    """Back from ``as_utc_instant`` to a ``timestamp_ntz`` wall time."""
+    c = F.col(col) if isinstance(col, str) else col
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.unix_micros(c)
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), micros / 1_000_000)

@@ -201,6 +201,24 @@ def upsert(spark: SparkSession, target: Target, batch: DataFrame,
     return {"buckets": len(touched)}
 
 
+def rewrite_buckets(spark: SparkSession, target: Target, rows: DataFrame, touched: list) -> None:
+    """Replace the ``touched`` buckets with ``rows`` (which must lie inside them).
+
+    Buckets among ``touched`` that ``rows`` leaves empty end up with no rows.
+    Used for derived tables recomputed bucket by bucket from a state table.
+    """
+    staged = target.with_bucket(rows).where(_bucket_filter(touched)).checkpoint(eager=True)
+    written = {r[BUCKET] for r in staged.select(BUCKET).distinct().collect()}
+    _writer(target, staged.hint("rebalance", BUCKET), "overwrite", dynamic=True).parquet(target.path)
+    for value in set(touched) - written:
+        _empty_bucket(spark, target, rows.schema, value)
+
+
+def bucket_filter(values: list) -> Column:
+    """Predicate selecting the given bucket values (NULL included when listed)."""
+    return _bucket_filter(values)
+
+
 def write_checkpoint(spark: SparkSession, path: str, value, column: str = "checkpoint") -> None:
     """Replace a one-row checkpoint table with ``value`` (a date or a datetime)."""
     if isinstance(value, dt.datetime):
