@@ -54,9 +54,16 @@ def check_key_conflicts(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def compare_schemas(source: StructType, published: StructType, table: str, target: str,
-                    withheld: tuple[str, ...] = ()) -> list[tuple]:
-    """Column-by-column comparison of a source with its published table."""
+                    withheld: tuple[str, ...] = (), renamed: dict[str, str] | None = None) -> list[tuple]:
+    """Column-by-column comparison of a source with its published table.
+
+    ``renamed`` maps published names to the source columns they come from.
+    """
+    renamed = renamed or {}
     src = {f.name: f.dataType.simpleString() for f in source.fields}
+    for published_name, source_name in renamed.items():
+        if source_name in src:
+            src[published_name] = src.pop(source_name)
     pub = {f.name: f.dataType.simpleString() for f in published.fields}
     rows = []
     for name, typ in pub.items():
@@ -65,7 +72,7 @@ def compare_schemas(source: StructType, published: StructType, table: str, targe
         elif src[name] != typ:
             rows.append((table, target, name, src[name], typ, "tipo_diferente"))
         else:
-            rows.append((table, target, name, src[name], typ, "ok"))
+            rows.append((table, target, name, src[name], typ, "renomeada" if name in renamed else "ok"))
     for name, typ in src.items():
         if name not in pub:
             state = "retida" if name in withheld else "nova_na_fonte"

@@ -226,7 +226,8 @@ def validate_source_schema(spark: SparkSession, src_dir: str, clock: T = CYCLE_C
     """Publish every table once, then compare each source's columns with its target's.
 
     One row per source or published column: ``situacao`` is ``ok``,
-    ``retida`` (withheld on purpose), ``nova_na_fonte`` (not published),
+    ``renomeada`` (published under another name), ``retida`` (withheld on
+    purpose), ``nova_na_fonte`` (not published),
     ``tipo_diferente`` or ``ausente_na_fonte``; the last two stop an
     incremental load (see ``loads.check_source_schema``).
     """
@@ -248,7 +249,9 @@ def validate_source_schema(spark: SparkSession, src_dir: str, clock: T = CYCLE_C
     for name, (table, withheld) in sources.items():
         published = spark.read.parquet(tables[name].path).drop(sinks.BUCKET).schema
         source = read_source(spark, src_dir, table).schema
-        rows += compare_schemas(source, published, table, name, withheld)
+        renamed = {dst: src for src, dst in pub.TRIP_COLUMNS if src != dst} \
+            if name == "completed_trips" else None
+        rows += compare_schemas(source, published, table, name, withheld, renamed)
     schema = ("tabela string, alvo string, coluna string, tipo_fonte string, "
               "tipo_publicado string, situacao string")
     return spark.createDataFrame(rows, schema)
