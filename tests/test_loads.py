@@ -39,7 +39,7 @@ def test_closed_day_first_run(spark, target_dir):
     t = Target(target_dir, "d", "day")
     loads.load_closed_day_append(spark, frame(spark, [("a", 8, "x"), ("b", 9, "x"), ("c", 10, "x"),
                                                       ("n", None, "x")]), t, jan(10))
-    assert [r[1] for r in content(spark, t)] == [8, 9]
+    assert sorted(r[1] for r in content(spark, t)) == [8, 9]
 
 
 def test_closed_day_late_row_is_skipped(spark, target_dir):
@@ -56,7 +56,7 @@ def test_closed_day_empty_target_has_no_mark(spark, target_dir):
     sinks.replace(t, frame(spark, []))
     loads.load_closed_day_append(spark, frame(spark, [("a", 8, "x"), ("b", 9, "x"), ("c", 10, "x")]),
                                  t, jan(10))
-    assert [r[1] for r in content(spark, t)] == [8, 9]
+    assert sorted(r[1] for r in content(spark, t)) == [8, 9]
 
 
 def test_future_mark_is_capped_at_today(spark, target_dir):
@@ -170,7 +170,7 @@ def test_window_first_run_ignores_start(spark, target_dir):
     t = Target(target_dir, "d", "day")
     loads.load_window_exclusive(spark, frame(spark, [("n", d, "x") for d in range(8, 15)]), t,
                                 jan(13), start=jan(10))
-    assert [r[1] for r in content(spark, t)] == list(range(8, 14))
+    assert sorted(r[1] for r in content(spark, t)) == list(range(8, 14))
 
 
 def test_window_inclusive_restates_last_day(spark, target_dir):

@@ -37,7 +37,8 @@ def trip_signal_coverage(spark: SparkSession, src_dir: str) -> DataFrame:
     and matched with the distinct minutes in which the vehicle pinged by an
     equi-join on (vehicle, minute).
     """
-    trips = latest_trips(read_source(spark, src_dir, "viagem_completa")).where(
+    trips = latest_trips(read_source(spark, src_dir, "viagem_completa"),
+                         ["id_veiculo", "shape_id", "datetime_partida", "datetime_chegada"]).where(
         F.col("datetime_chegada").isNotNull() & (F.col("datetime_chegada") >= F.col("datetime_partida")))
     first = F.date_trunc("minute", "datetime_partida")
     last = F.date_trunc("minute", "datetime_chegada")
@@ -133,7 +134,8 @@ def trip_route_conformity(spark: SparkSession, src_dir: str,
 
     Trips without an arrival or without a well-formed shape get a NULL share.
     """
-    trips = latest_trips(read_source(spark, src_dir, "viagem_completa")).where(
+    trips = latest_trips(read_source(spark, src_dir, "viagem_completa"),
+                         ["id_veiculo", "shape_id", "datetime_partida", "datetime_chegada"]).where(
         F.col("datetime_chegada").isNotNull() & (F.col("datetime_chegada") >= F.col("datetime_partida")))
     pings = valid_pings(read_source(spark, src_dir, "posicao_gps"))
     tagged = pings_of_trips(trips, pings)

@@ -33,7 +33,7 @@ def incident_moved_events(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def incidents_by_neighbourhood(spark: SparkSession, src_dir: str) -> DataFrame:
     """Current incidents per neighbourhood (spelling variants merged) and severity."""
-    cur = incidents_view(read_source(spark, src_dir, "ocorrencia"), None)
+    cur = incidents_view(read_source(spark, src_dir, "ocorrencia"), None, ["bairro", "gravidade", "status"])
     raw = cur.groupBy("bairro", "gravidade").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "Aberto").alias("a"))
     return (raw.withColumn("bairro", normalised_text("bairro"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.clock import epoch_micros, instant, ntz
+from vitrine.operators.dedupe import materialize
 from vitrine.operators.joins import join_small
 from vitrine.operators.windows import US, rolling_sums
 from vitrine.plans.views import rain_view, satellite_view
@@ -75,6 +76,7 @@ def rain_episodes(spark: SparkSession, src_dir: str,
     wet = (kept_readings(spark, src_dir).where(F.col("acumulado_chuva_15_min") > 0)
            .select("id_estacao", "instante", F.col("acumulado_chuva_15_min").alias("v"))
            .withColumn("_day", F.to_date("instante")))
+    wet = materialize(wet)
     w_day = Window.partitionBy("id_estacao", "_day").orderBy("instante")
     wet = wet.withColumn("_prev", F.lag("instante").over(w_day))
     days = wet.groupBy("id_estacao", "_day").agg(F.max("instante").alias("_last"))
@@ -168,7 +170,8 @@ def gauge_vs_satellite_hourly(spark: SparkSession, src_dir: str) -> DataFrame:
              .groupBy("id_estacao", F.date_trunc("hour", "instante").alias("hora"))
              .agg(F.sum("acumulado_chuva_15_min").alias("chuva_pluviometro")))
     images = satellite_view(read_source(spark, src_dir, "celula_satelite"), None)
-    images = images.withColumn("instante", instant("data_particao", "horario"))
+    images = materialize(images.select("latitude", "longitude", "rrqpe",
+                                       instant("data_particao", "horario").alias("instante")))
     sat = (images.where(F.col("rrqpe").isNotNull())
            .groupBy("latitude", "longitude", F.date_trunc("hour", "instante").alias("hora"))
            .agg(F.avg("rrqpe").alias("chuva_satelite")))

@@ -25,8 +25,9 @@ FLOOD_RADIUS_M = 1000.0
 FLOOD_LAG_HOURS = 24
 
 
-def current_tickets(spark: SparkSession, src_dir: str) -> DataFrame:
-    return tickets_view(read_source(spark, src_dir, "chamado"), None)
+def current_tickets(spark: SparkSession, src_dir: str, columns=None) -> DataFrame:
+    """Newest extraction of every ticket, narrowed to ``columns`` when given."""
+    return tickets_view(read_source(spark, src_dir, "chamado"), None, columns)
 
 
 def deadlines(tickets: DataFrame, as_of: dt.datetime = REPORT_INSTANT) -> DataFrame:
@@ -50,7 +51,8 @@ def deadlines(tickets: DataFrame, as_of: dt.datetime = REPORT_INSTANT) -> DataFr
 
 
 def ticket_deadlines(spark: SparkSession, src_dir: str) -> DataFrame:
-    return deadlines(current_tickets(spark, src_dir))
+    return deadlines(current_tickets(spark, src_dir, [
+        "prazo_tipo", "prazo_unidade", "tempo_prazo", "data_real_diagnostico", "data_inicio", "data_fim"]))
 
 
 def status_history(extractions: DataFrame) -> DataFrame:
@@ -97,7 +99,8 @@ def monthly_backlog(tickets: DataFrame, first_month: dt.date = BACKLOG_FIRST_MON
 
 
 def ticket_monthly_backlog(spark: SparkSession, src_dir: str) -> DataFrame:
-    return monthly_backlog(current_tickets(spark, src_dir))
+    return monthly_backlog(current_tickets(spark, src_dir,
+                                           ["id_unidade_organizacional", "data_inicio", "data_fim"]))
 
 
 def top_subtypes(tickets: DataFrame, top: int = 5) -> DataFrame:
@@ -118,12 +121,12 @@ def top_subtypes(tickets: DataFrame, top: int = 5) -> DataFrame:
 
 
 def ticket_top_subtypes(spark: SparkSession, src_dir: str) -> DataFrame:
-    return top_subtypes(current_tickets(spark, src_dir))
+    return top_subtypes(current_tickets(spark, src_dir, ["data_inicio", "subtipo"]))
 
 
 def ticket_resolution_hours(spark: SparkSession, src_dir: str) -> DataFrame:
     """Count, mean and exact median of hours to close, per ticket type."""
-    t = current_tickets(spark, src_dir).where(
+    t = current_tickets(spark, src_dir, ["id_tipo", "status", "data_inicio", "data_fim"]).where(
         (F.col("status") == "Fechado") & F.col("data_inicio").isNotNull() & F.col("data_fim").isNotNull())
     hours = (epoch_micros("data_fim") - epoch_micros("data_inicio")) / (3600.0 * US)
     t = t.withColumn("_h", hours)
@@ -175,11 +178,11 @@ def near_in_space_and_time(tickets: DataFrame, incidents: DataFrame, radius_m: f
 
 def tickets_near_flooding(spark: SparkSession, src_dir: str) -> DataFrame:
     """Drainage tickets opened within a day after, and 1 km of, a flooding incident."""
-    tickets = current_tickets(spark, src_dir).where(
+    tickets = current_tickets(spark, src_dir, ["id_tipo", "latitude", "longitude", "data_inicio"]).where(
         (F.col("id_tipo") == DRAINAGE_TYPE) & F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull() & F.col("data_inicio").isNotNull())
     floods = read_source(spark, src_dir, "ocorrencia").where(F.col("descricao").isin(list(FLOOD_KINDS)))
-    floods = incidents_view(floods, None).where(
+    floods = incidents_view(floods, None, ["latitude", "longitude", "data_inicio"]).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("data_inicio").isNotNull())
     return near_in_space_and_time(tickets, floods, FLOOD_RADIUS_M, FLOOD_LAG_HOURS)
 

@@ -17,8 +17,14 @@ SUNDAY_HOLIDAYS = (dt.date(2022, 12, 25), dt.date(2023, 1, 1))
 OPTIONAL_HOLIDAYS = (dt.date(2023, 2, 20), dt.date(2023, 2, 21), dt.date(2023, 2, 22))
 
 
-def latest_trips(trips: DataFrame) -> DataFrame:
-    """The newest restatement of every trip (greatest processing time)."""
+def latest_trips(trips: DataFrame, columns=None) -> DataFrame:
+    """The newest restatement of every trip (greatest processing time).
+
+    Narrowing to ``columns`` first reads less; among restatements tied on the
+    processing time either may be kept, so the result stays valid.
+    """
+    if columns is not None:
+        trips = trips.select(*dict.fromkeys(["id_viagem", "datetime_processamento", *columns]))
     return latest_per_key(trips, "id_viagem", ["datetime_processamento"])
 
 
@@ -44,7 +50,7 @@ def service_summary(trips: DataFrame, plan: DataFrame) -> DataFrame:
     """Per planned day and line: trips run, km run and the share of planned km."""
     planned = (plan.distinct().groupBy("data", "servico")
                .agg(F.sum("distancia_total_planejada").alias("km_planejada")))
-    run = (latest_trips(trips)
+    run = (latest_trips(trips, ["data", "servico_informado", "distancia_planejada"])
            .groupBy("data", F.col("servico_informado").alias("servico"))
            .agg(F.count(F.lit(1)).alias("viagens"),
                 F.sum("distancia_planejada").alias("km_apurada")))
@@ -81,7 +87,8 @@ def trip_duration_by_line(spark: SparkSession, src_dir: str) -> DataFrame:
     The median is exact; its buffer holds one entry per distinct duration value
     (whole minutes), not per trip.
     """
-    trips = latest_trips(read_source(spark, src_dir, "viagem_completa"))
+    trips = latest_trips(read_source(spark, src_dir, "viagem_completa"),
+                         ["servico_informado", "sentido", "tempo_viagem"])
     trips = trips.where(F.col("tempo_viagem").isNotNull())
     return trips.groupBy("servico_informado", "sentido").agg(
         F.count(F.lit(1)).alias("viagens"),
@@ -91,7 +98,8 @@ def trip_duration_by_line(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def line_headways(spark: SparkSession, src_dir: str) -> DataFrame:
     """Gaps between consecutive departures of a line and direction within a day."""
-    trips = latest_trips(read_source(spark, src_dir, "viagem_completa"))
+    trips = latest_trips(read_source(spark, src_dir, "viagem_completa"),
+                         ["servico_informado", "sentido", "data", "datetime_partida"])
     w = Window.partitionBy("servico_informado", "sentido", "data").orderBy("datetime_partida")
     gap = (epoch_micros("datetime_partida")
            - epoch_micros(F.lag("datetime_partida").over(w))) / (60.0 * US)
@@ -103,7 +111,8 @@ def line_headways(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def vehicle_daily_trips(spark: SparkSession, src_dir: str) -> DataFrame:
-    trips = latest_trips(read_source(spark, src_dir, "viagem_completa"))
+    trips = latest_trips(read_source(spark, src_dir, "viagem_completa"),
+                         ["id_veiculo", "data", "servico_informado", "datetime_partida", "datetime_chegada"])
     return trips.groupBy("id_veiculo", "data").agg(
         F.count(F.lit(1)).alias("viagens"),
         F.count_distinct("servico_informado").alias("linhas"),

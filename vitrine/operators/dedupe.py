@@ -43,3 +43,13 @@ def key_conflicts(df: DataFrame, key: str, table: str) -> DataFrame:
             .groupBy(key).agg(F.count(F.lit(1)).alias("linhas"))
             .where(F.col("linhas") > 1)
             .select(F.lit(table).alias("tabela"), F.col(key).alias("chave"), "linhas"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one expensive intermediate (a de-duplicated table) feeds several
+    branches of a plan: Spark would otherwise recompute it per branch. The
+    checkpoint is reliable storage, so a lost executor does not lose it.
+    """
+    return df.checkpoint(eager=True)

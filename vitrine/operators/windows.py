@@ -68,10 +68,12 @@ def previous_in_entity(df: DataFrame, entity: Sequence[str], ts_col: str,
     Rows are split by (entity, day). Inside a day ``lag`` finds the previous
     row; the first row of a day takes the last row of the entity's latest
     earlier day, found from one summary row per entity and day (small).
-    ``ts_col`` must be unique per entity.
+    ``ts_col`` must be unique per entity. The input feeds two branches, so it
+    is materialised once first.
     """
+    from vitrine.operators.dedupe import materialize
     day = "_day"
-    d = df.withColumn(day, F.to_date(ts_col))
+    d = materialize(df.withColumn(day, F.to_date(ts_col)))
     w = Window.partitionBy(*entity, day).orderBy(ts_col)
     packed = F.struct(*[F.col(c) for c in [ts_col, *carry]])
     d = d.withColumn("_prev", F.lag(packed).over(w))

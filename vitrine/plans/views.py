@@ -33,16 +33,28 @@ def trips_view(trips: DataFrame, processed_before: dt.date | None) -> DataFrame:
                        < ntz(dt.datetime.combine(processed_before, dt.time())))
 
 
-def incidents_view(incidents: DataFrame, clock: dt.datetime | None) -> DataFrame:
-    """Newest version of each incident updated by ``clock``."""
-    return latest_per_key(arrived_by(incidents, "data_atualizacao", clock),
-                          "id_evento", ["data_atualizacao"])
+def _narrow(df: DataFrame, keep: list[str], columns) -> DataFrame:
+    if columns is None:
+        return df
+    wanted = list(dict.fromkeys(keep + list(columns)))
+    return df.select(*wanted)
 
 
-def tickets_view(tickets: DataFrame, clock: dt.datetime | None) -> DataFrame:
-    """Newest extraction of each ticket taken by ``clock``."""
-    return latest_per_key(arrived_by(tickets, "data_extracao", clock),
-                          "id_chamado", ["data_extracao"])
+def incidents_view(incidents: DataFrame, clock: dt.datetime | None, columns=None) -> DataFrame:
+    """Newest version of each incident updated by ``clock``.
+
+    Versions equal on (event, update time) are copies, so narrowing to
+    ``columns`` first reads less and gives the same rows.
+    """
+    src = _narrow(arrived_by(incidents, "data_atualizacao", clock),
+                  ["id_evento", "data_atualizacao"], columns)
+    return latest_per_key(src, "id_evento", ["data_atualizacao"])
+
+
+def tickets_view(tickets: DataFrame, clock: dt.datetime | None, columns=None) -> DataFrame:
+    """Newest extraction of each ticket taken by ``clock`` (optionally narrowed)."""
+    src = _narrow(arrived_by(tickets, "data_extracao", clock), ["id_chamado", "data_extracao"], columns)
+    return latest_per_key(src, "id_chamado", ["data_extracao"])
 
 
 def rain_view(readings: DataFrame, clock: dt.datetime | None) -> DataFrame:
