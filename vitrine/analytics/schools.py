@@ -62,7 +62,9 @@ def student_months(attendance: DataFrame) -> DataFrame:
     """Per student and month: summed subject absences and percent of days attended.
 
     Repeated rows count once and subjects are told apart by ``id_disciplina``
-    (spelling variants of the subject name are the same subject).
+    (spelling variants of the subject name are the same subject). The month's
+    school days and global absences are the greatest value among its rows,
+    which the source does not always report identically on every subject row.
     """
     per_subject = attendance.groupBy("id_aluno", "data_inicio", "id_disciplina").agg(
         F.max("faltas_disciplina").alias("_fd"), F.max("dias_letivos").alias("_dl"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.conform import WEATHER_SPEC, conform_table
-from vitrine.operators.windows import (BLOCK_COL, EPOCH_COL, OWN_COL, US, block_window,
+from vitrine.operators.windows import (OWN_COL, US, block_window,
                                        with_halo_blocks)
 from vitrine.sources.tables import read_source
 

@@ -53,3 +53,15 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint is reliable storage, so a lost executor does not lose it.
     """
     return df.checkpoint(eager=True)
+
+
+def dedupe_by_composite_key(df: DataFrame, cols: Sequence[str], order: Sequence[str | Column],
+                            key_name: str = "primary_key", sep: str = "_") -> DataFrame:
+    """Build a key by joining ``cols`` with ``sep`` and keep the newest row per key.
+
+    This is how readings of a station and instant become one row: repeats and
+    superseded transmissions collapse into the row that is greatest by
+    ``order``.
+    """
+    keyed = df.withColumn(key_name, F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]))
+    return latest_per_key(keyed, key_name, order)

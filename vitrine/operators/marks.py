@@ -58,3 +58,29 @@ def bucketed_capped_max(df: DataFrame, col: str, bucket_col: str, cap, floor=Non
 def read_checkpoint(df: DataFrame, col: str, cap):
     """A stored checkpoint value, at most ``cap``; None when the table is empty."""
     return capped_max(df, col, cap)
+
+
+def mark_capped_today(target: DataFrame, col: str, today: dt.date):
+    """Latest published date, at most today."""
+    return capped_max(target, col, today)
+
+
+def mark_capped_end(target: DataFrame, col: str, end: dt.date):
+    """Latest published date, at most the window end."""
+    return capped_max(target, col, end)
+
+
+def mark_with_floor(target: DataFrame, col: str, end: dt.date, floor: dt.date):
+    """Latest published date on or after ``floor``, at most the window end."""
+    return capped_max(target, col, end, floor)
+
+
+def checkpoint_date(checkpoint: DataFrame, today: dt.date, col: str = "checkpoint"):
+    """Stored checkpoint as a date, at most today."""
+    value = read_checkpoint(checkpoint, col, today)
+    return value.date() if isinstance(value, dt.datetime) else value
+
+
+def checkpoint_datetime(checkpoint: DataFrame, now: dt.datetime, col: str = "checkpoint"):
+    """Stored checkpoint as a local datetime, at most now."""
+    return read_checkpoint(checkpoint, col, now)

@@ -14,7 +14,6 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.operators import filters, marks
 from vitrine.operators.columns import drop_columns

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType
 
 from vitrine.plans import publications as pub
 from vitrine.session import new_run_folder
@@ -195,23 +195,33 @@ def run_publication_cycle(spark: SparkSession, src_dir: str, clock: T = CYCLE_CL
 
 
 def run_publication_cycle_into(spark: SparkSession, src_dir: str, root: str, clock: T,
-                               end: D) -> DataFrame:
-    schemas = {
-        "subsidy_days": pub.subsidy_days(spark, src_dir, root, end).schema,
-        "planned_trips": pub.planned_trips(spark, src_dir, root, end).schema,
-        "completed_trips": pub.completed_trips(
-            spark, src_dir, root, end, processed_before=end + dt.timedelta(days=1)).schema,
-        "bus_gps": pub.bus_gps(spark, src_dir, root, clock).schema,
-        "brt_gps": pub.brt_gps(spark, src_dir, root, clock).schema,
-        "incidents_append": pub.incidents_append(spark, src_dir, root, clock).schema,
-        "incidents_upsert": pub.incidents_upsert(spark, src_dir, root, clock).schema,
-        "tickets": pub.tickets(spark, src_dir, root, clock).schema,
-        "rain_readings": pub.rain_readings(spark, src_dir, root, clock).schema,
-        "satellite_cells": pub.satellite_cells(spark, src_dir, root, clock).schema,
-        "attendance": pub.attendance(spark, src_dir, root, clock).schema,
-        "student_movements": pub.student_movements(spark, src_dir, root, clock).schema,
-        "stations": pub.stations(spark, src_dir, root).schema,
+                               end: D, parallel_loads: int = 8) -> DataFrame:
+    """Run every publication once under ``root``; loads are independent and run concurrently.
+
+    Each load is a driver-side sequence of small Spark jobs (mark, batch,
+    write); several of them are submitted at once from a thread pool so the
+    executors stay busy. Returns each target's row count.
+    """
+    processed_before = end + dt.timedelta(days=1)
+    runs = {
+        "subsidy_days": lambda: pub.subsidy_days(spark, src_dir, root, end),
+        "planned_trips": lambda: pub.planned_trips(spark, src_dir, root, end),
+        "completed_trips": lambda: pub.completed_trips(spark, src_dir, root, end,
+                                                       processed_before=processed_before),
+        "bus_gps": lambda: pub.bus_gps(spark, src_dir, root, clock),
+        "brt_gps": lambda: pub.brt_gps(spark, src_dir, root, clock),
+        "incidents_append": lambda: pub.incidents_append(spark, src_dir, root, clock),
+        "incidents_upsert": lambda: pub.incidents_upsert(spark, src_dir, root, clock),
+        "tickets": lambda: pub.tickets(spark, src_dir, root, clock),
+        "rain_readings": lambda: pub.rain_readings(spark, src_dir, root, clock),
+        "satellite_cells": lambda: pub.satellite_cells(spark, src_dir, root, clock),
+        "attendance": lambda: pub.attendance(spark, src_dir, root, clock),
+        "student_movements": lambda: pub.student_movements(spark, src_dir, root, clock),
+        "stations": lambda: pub.stations(spark, src_dir, root),
     }
+    with ThreadPoolExecutor(max_workers=parallel_loads) as pool:
+        futures = {name: pool.submit(run) for name, run in runs.items()}
+        schemas = {name: f.result().schema for name, f in futures.items()}
     tables = pub.targets(root)
     counts = None
     for name, schema in schemas.items():
