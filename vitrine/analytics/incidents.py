@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.clock import epoch_micros
 from vitrine.functions.text import normalised_text
+from vitrine.operators.windows import US
 from vitrine.plans.views import incidents_view
 from vitrine.sources.tables import read_source
 
@@ -31,6 +33,18 @@ def incident_moved_events(spark: SparkSession, src_dir: str) -> DataFrame:
     return moved_events(read_source(spark, src_dir, "ocorrencia"))
 
 
+def incident_duration_by_kind(spark: SparkSession, src_dir: str) -> DataFrame:
+    """How long closed incidents of each kind lasted, from their newest versions."""
+    cur = incidents_view(read_source(spark, src_dir, "ocorrencia"), None,
+                         ["descricao", "data_inicio", "data_fim"])
+    done = cur.where(F.col("data_inicio").isNotNull() & F.col("data_fim").isNotNull()
+                     & (F.col("data_fim") >= F.col("data_inicio")))
+    hours = (epoch_micros("data_fim") - epoch_micros("data_inicio")) / (3600.0 * US)
+    return done.groupBy("descricao").agg(F.count(F.lit(1)).alias("encerradas"),
+                                         F.avg(hours).alias("media_horas"),
+                                         F.max(hours).alias("max_horas"))
+
+
 def incidents_by_neighbourhood(spark: SparkSession, src_dir: str) -> DataFrame:
     """Current incidents per neighbourhood (spelling variants merged) and severity."""
     cur = incidents_view(read_source(spark, src_dir, "ocorrencia"), None, ["bairro", "gravidade", "status"])
@@ -57,3 +71,11 @@ g AS (SELECT id_evento,
       FROM r GROUP BY 1)
 SELECT * FROM g WHERE datas > 1
 """
+
+INCIDENT_DURATION_SQL = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_evento ORDER BY data_atualizacao DESC)
+  AS rn FROM ocorrencia) WHERE rn = 1)
+SELECT descricao, count(*) AS encerradas, avg(epoch(data_fim - data_inicio) / 3600.0) AS media_horas,
+       max(epoch(data_fim - data_inicio) / 3600.0) AS max_horas
+FROM cur WHERE data_inicio IS NOT NULL AND data_fim IS NOT NULL AND data_fim >= data_inicio GROUP BY 1
+"""

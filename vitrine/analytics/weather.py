@@ -35,6 +35,19 @@ def weather_previous_hour_extremes(spark: SparkSession, src_dir: str) -> DataFra
     return previous_hour_extremes(conform_weather_text(spark, src_dir))
 
 
+def weather_station_daily(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Daily temperature range and mean, and total rain, per weather station.
+
+    Built on the typed readings; repeated readings count once and readings
+    without a time are left out.
+    """
+    typed = conform_weather_text(spark, src_dir).where(F.col("data_hora").isNotNull()).distinct()
+    return typed.groupBy("id_estacao", F.to_date("data_hora").alias("data")).agg(
+        F.min("temperatura").alias("temperatura_min"), F.max("temperatura").alias("temperatura_max"),
+        F.avg("temperatura").alias("temperatura_media"), F.sum("precipitacao").alias("precipitacao_total"),
+        F.count(F.lit(1)).alias("leituras"))
+
+
 # Reference SQL (DuckDB): the weather text typed by the weather specification.
 CONFORM_WEATHER_SQL = """
 WITH t AS (SELECT *, regexp_extract(trim(data_hora),
@@ -77,3 +90,10 @@ SELECT DISTINCT a.id_estacao, a.data_hora,
      AND b.data_hora >= a.data_hora - INTERVAL 60 MINUTES AND b.data_hora < a.data_hora) AS umidade_max_1h
 FROM typed a
 """
+
+WEATHER_STATION_DAILY_SQL = f"""
+SELECT id_estacao, CAST(data_hora AS DATE) AS data, min(temperatura) AS temperatura_min,
+  max(temperatura) AS temperatura_max, avg(temperatura) AS temperatura_media,
+  sum(precipitacao) AS precipitacao_total, count(*) AS leituras
+FROM (SELECT DISTINCT * FROM ({CONFORM_WEATHER_SQL})) WHERE data_hora IS NOT NULL GROUP BY 1, 2
+"""

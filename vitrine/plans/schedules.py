@@ -180,10 +180,15 @@ def publish_student_movements_append(spark: SparkSession, src_dir: str,
 
 
 def publish_station_snapshot(spark: SparkSession, src_dir: str, runs: int = 2) -> DataFrame:
-    """The snapshot is published twice; the second run must change nothing."""
+    """The snapshot is published twice; the second run must change nothing.
+
+    The table is registered in the session catalog under a name of its run
+    folder, which carries the table description.
+    """
     root = new_run_folder(spark, "stations")
+    name = "estacoes_" + root.rsplit("-", 1)[-1]
     for _ in range(runs):
-        out = pub.stations(spark, src_dir, root)
+        out = pub.stations(spark, src_dir, root, table_name=name)
     return out
 
 
