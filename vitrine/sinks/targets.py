@@ -175,9 +175,11 @@ def upsert(spark: SparkSession, target: Target, batch: DataFrame,
     batch_keys = batch.select(*key).where(key_present).distinct()
 
     if check_duplicates:
+        # Only keys the batch itself repeats can clash; the published keys are
+        # read only when there are such keys.
         dups = (batch.where(key_present).groupBy(*key).count()
-                .where(F.col("count") > 1).select(*key))
-        clash = dups.join(current.select(*key), key, "left_semi").count()
+                .where(F.col("count") > 1).select(*key)).checkpoint(eager=True)
+        clash = dups.join(current.select(*key), key, "left_semi").count() if not dups.isEmpty() else 0
         if clash:
             raise AmbiguousMergeError(
                 f"{clash} keys appear in several batch rows and match published rows")
