@@ -206,6 +206,7 @@ def reconstruct_trips(pings: DataFrame, plan: DataFrame,
 
 
 def reconstruct_trips_from_gps(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Trips rebuilt from valid pings and the plan's terminal points."""
     pings = valid_pings(read_source(spark, src_dir, "posicao_gps"))
     plan = read_source(spark, src_dir, "viagem_planejada", ["servico", "sentido", "start_pt", "end_pt"])
     return reconstruct_trips(pings, plan)

@@ -13,6 +13,7 @@ from vitrine.sources.tables import read_source
 
 
 def incident_current_state(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The newest version of every incident, unchanged."""
     return incidents_view(read_source(spark, src_dir, "ocorrencia"), None)
 
 
@@ -30,6 +31,7 @@ def moved_events(incidents: DataFrame) -> DataFrame:
 
 
 def incident_moved_events(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Incidents whose partition date changed between versions."""
     return moved_events(read_source(spark, src_dir, "ocorrencia"))
 
 

@@ -34,6 +34,7 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
 
 
 def profile_null_rates(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Rows and NULL count of every column of every source table."""
     return _union([null_profile(read_source(spark, src_dir, t), t) for t in SOURCE_TABLES])
 
 
@@ -46,10 +47,12 @@ def repeated_rows(df: DataFrame, table: str) -> DataFrame:
 
 
 def detect_repeated_rows(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats of every source table."""
     return _union([repeated_rows(read_source(spark, src_dir, t), t) for t in SOURCE_TABLES])
 
 
 def check_key_conflicts(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Merge keys held by two or more distinct rows, per keyed source."""
     return _union([key_conflicts(read_source(spark, src_dir, t), k, t) for t, k in MERGE_KEYS])
 
 

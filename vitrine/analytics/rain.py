@@ -36,6 +36,7 @@ def kept_readings(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def dedupe_rain_readings(spark: SparkSession, src_dir: str) -> DataFrame:
+    """One row per reading key: its newest transmission, unchanged."""
     return rain_view(read_source(spark, src_dir, "leitura_chuva"), None)
 
 
@@ -57,6 +58,7 @@ def rain_month_to_date(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def rain_hourly_by_station(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Total rain and valid readings per gauge and clock hour."""
     kept = kept_readings(spark, src_dir)
     return kept.groupBy("id_estacao", F.date_trunc("hour", "instante").alias("hora")).agg(
         F.sum("acumulado_chuva_15_min").alias("chuva_mm"),

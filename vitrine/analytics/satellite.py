@@ -13,10 +13,12 @@ IMAGES_PER_HOUR = 6
 
 
 def kept_images(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The newest image of every satellite cell key."""
     return satellite_view(read_source(spark, src_dir, "celula_satelite"), None)
 
 
 def satellite_daily_accumulation(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Rain per cell and day from ten-minute rates (sum / 6)."""
     return kept_images(spark, src_dir).groupBy("latitude", "longitude", "data_particao").agg(
         (F.sum("rrqpe") / IMAGES_PER_HOUR).alias("chuva_mm"),
         F.count("rrqpe").alias("imagens"))

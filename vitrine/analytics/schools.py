@@ -33,6 +33,7 @@ def mask_personal(df: DataFrame) -> DataFrame:
 
 
 def mask_student_columns(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Student movements with enrolment number, name and tax number masked."""
     return mask_personal(read_source(spark, src_dir, "movimentacao_aluno"))
 
 
@@ -48,6 +49,7 @@ def current_movements(movements: DataFrame) -> DataFrame:
 
 
 def class_headcounts(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Enrolled students per class by sex and disability, from current placements."""
     cur = current_movements(read_source(spark, src_dir, "movimentacao_aluno"))
     enrolled = cur.where(F.col("tipo_movimentacao") != "Abandono")
     return enrolled.groupBy("id_turma").agg(
@@ -78,6 +80,7 @@ def student_months(attendance: DataFrame) -> DataFrame:
 
 
 def attendance_summary(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Absences and percent of school days attended per student and month."""
     return student_months(read_source(spark, src_dir, "frequencia")).select(
         "id_aluno", "data_inicio", "faltas_disciplinas", "dias_letivos", "faltas_global",
         "perc_presenca")
@@ -85,6 +88,7 @@ def attendance_summary(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def chronic_absence(spark: SparkSession, src_dir: str,
                     below: float = CHRONIC_ABSENCE_BELOW) -> DataFrame:
+    """Students attending fewer than ``below`` percent of school days over the period."""
     freq = read_source(spark, src_dir, "frequencia")
     months = student_months(freq).where(F.col("faltas_global").isNotNull())
     school = freq.groupBy("id_aluno").agg(F.max("id_escola").alias("id_escola"))
@@ -98,6 +102,7 @@ def chronic_absence(spark: SparkSession, src_dir: str,
 
 def attendance_by_school_month(spark: SparkSession, src_dir: str,
                                below: float = CHRONIC_ABSENCE_BELOW) -> DataFrame:
+    """Mean attendance and students below the threshold per school and month."""
     months = student_months(read_source(spark, src_dir, "frequencia"))
     p = F.col("perc_presenca")
     return months.groupBy("id_escola", "data_inicio").agg(
@@ -106,6 +111,7 @@ def attendance_by_school_month(spark: SparkSession, src_dir: str,
 
 
 def movement_sequence(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Count, first and last date, transfers and latest type of each student's movements."""
     rows = read_source(spark, src_dir, "movimentacao_aluno").distinct()
     last = F.max(F.struct("data_movimentacao", "tipo_movimentacao"))
     return rows.groupBy("id_aluno").agg(
@@ -131,6 +137,7 @@ def ages(students: DataFrame, reference: dt.date = REFERENCE_DATE) -> DataFrame:
 
 
 def student_ages(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Each student's age on the reference date and on 31 December of its year."""
     mov = read_source(spark, src_dir, "movimentacao_aluno", ["id_aluno", "data_nascimento"])
     births = mov.groupBy("id_aluno").agg(F.max("data_nascimento").alias("data_nascimento"))
     return ages(births)

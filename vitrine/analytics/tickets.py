@@ -51,6 +51,7 @@ def deadlines(tickets: DataFrame, as_of: dt.datetime = REPORT_INSTANT) -> DataFr
 
 
 def ticket_deadlines(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Target completion time and whether it was met, per ticket."""
     return deadlines(current_tickets(spark, src_dir, [
         "prazo_tipo", "prazo_unidade", "tempo_prazo", "data_real_diagnostico", "data_inicio", "data_fim"]))
 
@@ -75,6 +76,7 @@ def status_history(extractions: DataFrame) -> DataFrame:
 
 
 def ticket_status_history(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Validity-dated status and situation versions of every ticket."""
     return status_history(read_source(spark, src_dir, "chamado"))
 
 
@@ -99,6 +101,7 @@ def monthly_backlog(tickets: DataFrame, first_month: dt.date = BACKLOG_FIRST_MON
 
 
 def ticket_monthly_backlog(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Open tickets per organisational unit at each report month end."""
     return monthly_backlog(current_tickets(spark, src_dir,
                                            ["id_unidade_organizacional", "data_inicio", "data_fim"]))
 
@@ -121,6 +124,7 @@ def top_subtypes(tickets: DataFrame, top: int = 5) -> DataFrame:
 
 
 def ticket_top_subtypes(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The five most requested subtypes per month, spelling variants merged."""
     return top_subtypes(current_tickets(spark, src_dir, ["data_inicio", "subtipo"]))
 
 

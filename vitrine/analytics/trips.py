@@ -29,11 +29,13 @@ def latest_trips(trips: DataFrame, columns=None) -> DataFrame:
 
 
 def trips_latest_version(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The newest restatement of every completed trip, all columns."""
     return latest_trips(read_source(spark, src_dir, "viagem_completa"))
 
 
 def day_type(date_col: str, sunday_holidays=SUNDAY_HOLIDAYS,
              optional_holidays=OPTIONAL_HOLIDAYS):
+    """Weekday, Saturday, Sunday or optional-holiday label of a date column."""
     d = F.col(date_col)
     dow = F.dayofweek(d)  # 1 = Sunday, 7 = Saturday
     return (F.when(d.isin([h.isoformat() for h in sunday_holidays]), "Domingo")
@@ -42,6 +44,7 @@ def day_type(date_col: str, sunday_holidays=SUNDAY_HOLIDAYS,
 
 
 def classify_day_type(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Day type of every service date in the completed trips."""
     dates = read_source(spark, src_dir, "viagem_completa", ["data"]).distinct()
     return dates.where(F.col("data").isNotNull()).select("data", day_type("data").alias("tipo_dia"))
 
@@ -65,6 +68,7 @@ def service_summary(trips: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def daily_service_summary(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Trips, kilometres and share of planned kilometres per planned day and line."""
     return service_summary(read_source(spark, src_dir, "viagem_completa"),
                            read_source(spark, src_dir, "viagem_planejada"))
 
@@ -78,6 +82,7 @@ def penalty_class(summary: DataFrame) -> DataFrame:
 
 
 def daily_penalty_class(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Fine class of each planned line-day by its share of planned kilometres."""
     return penalty_class(daily_service_summary(spark, src_dir))
 
 
@@ -111,6 +116,7 @@ def line_headways(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def vehicle_daily_trips(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Trips, lines, first departure and last arrival per vehicle and day."""
     trips = latest_trips(read_source(spark, src_dir, "viagem_completa"),
                          ["id_veiculo", "data", "servico_informado", "datetime_partida", "datetime_chegada"])
     return trips.groupBy("id_veiculo", "data").agg(

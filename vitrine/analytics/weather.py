@@ -32,6 +32,7 @@ def previous_hour_extremes(typed: DataFrame) -> DataFrame:
 
 
 def weather_previous_hour_extremes(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Previous-hour temperature and humidity extremes at every typed reading."""
     return previous_hour_extremes(conform_weather_text(spark, src_dir))
 
 

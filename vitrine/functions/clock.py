@@ -27,6 +27,7 @@ def ntz(value: dt.datetime) -> Column:
 
 
 def date_lit(value: dt.date) -> Column:
+    """A ``date`` literal."""
     return F.lit(value.isoformat()).cast("date")
 
 
@@ -60,10 +61,12 @@ def epoch_micros(col: str | Column) -> Column:
 
 
 def epoch_seconds(col: str | Column) -> Column:
+    """Seconds of a ``timestamp_ntz`` since 1970-01-01 00:00, zone free."""
     return epoch_micros(col) / 1e6
 
 
 def hours_between(later: str | Column, earlier: str | Column) -> Column:
+    """Fractional hours from ``earlier`` to ``later`` (zone free)."""
     return (epoch_seconds(later) - epoch_seconds(earlier)) / 3600.0
 
 

@@ -64,10 +64,12 @@ def wkt_ok(col: str | Column) -> Column:
 
 
 def point_lat(col: str | Column) -> Column:
+    """Latitude of a WKT point (its second coordinate)."""
     body = F.regexp_extract(_c(col), r"\(([^()]*)\)", 1)
     return F.split(F.trim(body), r"\s+").getItem(1).try_cast("double")
 
 
 def point_lon(col: str | Column) -> Column:
+    """Longitude of a WKT point (its first coordinate)."""
     body = F.regexp_extract(_c(col), r"\(([^()]*)\)", 1)
     return F.split(F.trim(body), r"\s+").getItem(0).try_cast("double")

@@ -43,6 +43,7 @@ def with_halo_blocks(df: DataFrame, ts_col: str, lookback_seconds: float,
 
 
 def block_window(entity: Sequence[str]) -> Window:
+    """Window over one entity's block, ordered by time."""
     return Window.partitionBy(*entity, BLOCK_COL).orderBy(EPOCH_COL)
 
 

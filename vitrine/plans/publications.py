@@ -83,6 +83,7 @@ def targets(root: str) -> dict[str, Target]:
 
 
 def checkpoint_path(root: str, name: str) -> str:
+    """Where a checkpointed load keeps its one-row checkpoint under ``root``."""
     return f"{root.rstrip('/')}/_checkpoints/{name}"
 
 
@@ -139,6 +140,7 @@ def brt_gps(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
 
 def incidents_append(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
                      full_refresh: bool = False) -> DataFrame:
+    """Incidents of closed days past the target's mark, appended (month buckets)."""
     src = views.incidents_view(read_source(spark, src_dir, "ocorrencia"), clock)
     return loads.load_closed_day_append(spark, src, targets(root)["incidents_append"],
                                         clock.date(), full_refresh)
@@ -146,6 +148,7 @@ def incidents_append(spark: SparkSession, src_dir: str, root: str, clock: dt.dat
 
 def incidents_upsert(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
                      full_refresh: bool = False) -> DataFrame:
+    """Incidents of closed days past the mark, merged on ``id_evento`` (month buckets)."""
     src = views.incidents_view(read_source(spark, src_dir, "ocorrencia"), clock)
     return loads.load_closed_day_upsert(spark, src, targets(root)["incidents_upsert"],
                                         clock.date(), full_refresh)
@@ -153,6 +156,7 @@ def incidents_upsert(spark: SparkSession, src_dir: str, root: str, clock: dt.dat
 
 def tickets(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime | None,
             full_refresh: bool = False) -> DataFrame:
+    """The whole ticket source merged on ``id_chamado`` each run, description withheld."""
     src = views.tickets_view(read_source(spark, src_dir, "chamado"), clock)
     return loads.load_full_upsert(spark, src, targets(root)["tickets"], TICKET_WITHHELD,
                                   full_refresh)
@@ -160,6 +164,7 @@ def tickets(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime | N
 
 def rain_readings(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
                   full_refresh: bool = False, store_checkpoint: bool = True) -> DataFrame:
+    """Rain readings merged on ``primary_key`` from the stored date checkpoint."""
     src = views.rain_view(read_source(spark, src_dir, "leitura_chuva"), clock)
     return loads.load_date_checkpoint(spark, src, targets(root)["rain_readings"],
                                       checkpoint_path(root, "rain_readings"), clock.date(),
@@ -168,6 +173,7 @@ def rain_readings(spark: SparkSession, src_dir: str, root: str, clock: dt.dateti
 
 def satellite_cells(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
                     full_refresh: bool = False) -> DataFrame:
+    """Satellite cells merged on ``primary_key`` from the datetime checkpoint."""
     src = views.satellite_view(read_source(spark, src_dir, "celula_satelite"), clock)
     return loads.load_hour_checkpoint(spark, src, targets(root)["satellite_cells"],
                                       checkpoint_path(root, "satellite_cells"), "horario",
@@ -200,6 +206,7 @@ def weather_readings(spark: SparkSession, src_dir: str, root: str, clock: dt.dat
 
 def attendance(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
                full_refresh: bool = False) -> DataFrame:
+    """Monthly attendance rows of closed days past the mark, appended (month buckets)."""
     src = read_source(spark, src_dir, "frequencia")
     return loads.load_closed_day_append(spark, src, targets(root)["attendance"], clock.date(),
                                         full_refresh)
@@ -207,6 +214,7 @@ def attendance(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
 
 def student_movements(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
                       full_refresh: bool = False) -> DataFrame:
+    """Enrolment movements of closed days past the mark, appended (year buckets)."""
     src = read_source(spark, src_dir, "movimentacao_aluno")
     return loads.load_closed_day_append(spark, src, targets(root)["student_movements"],
                                         clock.date(), full_refresh)

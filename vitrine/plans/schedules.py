@@ -40,6 +40,7 @@ def _read(spark: SparkSession, name: str, root: str, batch: DataFrame) -> DataFr
 
 def publish_subsidy_days(spark: SparkSession, src_dir: str,
                          ends: Sequence[D] = RUN_ENDS) -> DataFrame:
+    """Subsidy days after three window runs (ends 15 Jan, 25 Feb, 31 Mar 2023)."""
     root = new_run_folder(spark, "subsidy_days")
     for end in ends:
         batch = pub.subsidy_days(spark, src_dir, root, end)
@@ -48,6 +49,7 @@ def publish_subsidy_days(spark: SparkSession, src_dir: str,
 
 def publish_planned_trips(spark: SparkSession, src_dir: str,
                           ends: Sequence[D] = RUN_ENDS) -> DataFrame:
+    """Trip plan after three window runs, carnival days left out."""
     root = new_run_folder(spark, "planned_trips")
     for end in ends:
         batch = pub.planned_trips(spark, src_dir, root, end)
@@ -78,6 +80,7 @@ def backfill_completed_trips(spark: SparkSession, src_dir: str,
 
 def publish_bus_gps_rebuild(spark: SparkSession, src_dir: str,
                             clocks: Sequence[T] = RUN_CLOCKS) -> DataFrame:
+    """Bus GPS after three rebuilds at the run clocks."""
     root = new_run_folder(spark, "bus_gps")
     for clock in clocks:
         batch = pub.bus_gps(spark, src_dir, root, clock)
@@ -86,6 +89,7 @@ def publish_bus_gps_rebuild(spark: SparkSession, src_dir: str,
 
 def publish_brt_gps_append(spark: SparkSession, src_dir: str,
                            clocks: Sequence[T] = RUN_CLOCKS) -> DataFrame:
+    """BRT GPS after three closed-day appends at the run clocks."""
     root = new_run_folder(spark, "brt_gps")
     for clock in clocks:
         batch = pub.brt_gps(spark, src_dir, root, clock)
@@ -94,6 +98,7 @@ def publish_brt_gps_append(spark: SparkSession, src_dir: str,
 
 def publish_incidents_append(spark: SparkSession, src_dir: str,
                              clocks: Sequence[T] = RUN_CLOCKS) -> DataFrame:
+    """Incident append target after three runs."""
     root = new_run_folder(spark, "incidents_append")
     for clock in clocks:
         batch = pub.incidents_append(spark, src_dir, root, clock)
@@ -102,6 +107,7 @@ def publish_incidents_append(spark: SparkSession, src_dir: str,
 
 def publish_incidents_upsert(spark: SparkSession, src_dir: str,
                              clocks: Sequence[T] = RUN_CLOCKS) -> DataFrame:
+    """Incident upsert target after three runs."""
     root = new_run_folder(spark, "incidents_upsert")
     for clock in clocks:
         batch = pub.incidents_upsert(spark, src_dir, root, clock)
@@ -121,6 +127,7 @@ def full_refresh_incidents(spark: SparkSession, src_dir: str,
 
 def publish_tickets_upsert(spark: SparkSession, src_dir: str,
                            clocks: Sequence[T] = RUN_CLOCKS) -> DataFrame:
+    """Ticket target after three whole-source upserts."""
     root = new_run_folder(spark, "tickets")
     for clock in clocks:
         batch = pub.tickets(spark, src_dir, root, clock)
@@ -129,6 +136,7 @@ def publish_tickets_upsert(spark: SparkSession, src_dir: str,
 
 def publish_rain_readings(spark: SparkSession, src_dir: str,
                           clocks: Sequence[T] = RUN_CLOCKS) -> DataFrame:
+    """Rain-reading target after three checkpointed runs."""
     root = new_run_folder(spark, "rain_readings")
     for clock in clocks:
         batch = pub.rain_readings(spark, src_dir, root, clock)
@@ -149,6 +157,7 @@ def restart_rain_load_after_stop(spark: SparkSession, src_dir: str,
 
 def publish_satellite_cells(spark: SparkSession, src_dir: str,
                             clocks: Sequence[T] = SATELLITE_CLOCKS) -> DataFrame:
+    """Satellite target after three datetime-checkpointed runs."""
     root = new_run_folder(spark, "satellite_cells")
     for clock in clocks:
         batch = pub.satellite_cells(spark, src_dir, root, clock)
@@ -157,6 +166,7 @@ def publish_satellite_cells(spark: SparkSession, src_dir: str,
 
 def publish_weather_readings(spark: SparkSession, src_dir: str,
                              clocks: Sequence[T] = RUN_CLOCKS) -> DataFrame:
+    """Typed weather target after three checkpointed runs."""
     root = new_run_folder(spark, "weather_readings")
     for clock in clocks:
         batch = pub.weather_readings(spark, src_dir, root, clock)
@@ -165,6 +175,7 @@ def publish_weather_readings(spark: SparkSession, src_dir: str,
 
 def publish_attendance_append(spark: SparkSession, src_dir: str,
                               clocks: Sequence[T] = RUN_CLOCKS) -> DataFrame:
+    """Attendance target after three closed-day appends."""
     root = new_run_folder(spark, "attendance")
     for clock in clocks:
         batch = pub.attendance(spark, src_dir, root, clock)
@@ -173,6 +184,7 @@ def publish_attendance_append(spark: SparkSession, src_dir: str,
 
 def publish_student_movements_append(spark: SparkSession, src_dir: str,
                                      clocks: Sequence[T] = RUN_CLOCKS) -> DataFrame:
+    """Student-movement target after three closed-day appends."""
     root = new_run_folder(spark, "student_movements")
     for clock in clocks:
         batch = pub.student_movements(spark, src_dir, root, clock)

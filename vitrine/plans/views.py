@@ -17,6 +17,7 @@ from vitrine.operators.dedupe import latest_per_key
 
 
 def arrived_by(df: DataFrame, arrival_col: str, clock: dt.datetime | None) -> DataFrame:
+    """Rows whose arrival column is at or before ``clock`` (all rows for None)."""
     return df if clock is None else df.where(F.col(arrival_col) <= ntz(clock))
 
 

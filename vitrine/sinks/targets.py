@@ -231,6 +231,7 @@ def write_checkpoint(spark: SparkSession, path: str, value, column: str = "check
 
 
 def read_checkpoint_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The one-row checkpoint table, or None before the first run."""
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 

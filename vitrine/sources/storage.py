@@ -13,5 +13,6 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system the session uses."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))

@@ -13,6 +13,7 @@ SOURCE_TABLES = (
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Location of a source table inside ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -150,20 +150,24 @@ def hourly_from_state(spark: SparkSession, stream: DataFrame, state: Target, hou
 
 
 def satellite_hour(df: DataFrame):
+    """Clock hour of a satellite image (date plus time of day, truncated)."""
     return F.date_trunc("hour", instant("data_particao", "horario"))
 
 
 def satellite_hourly_stats(state: DataFrame) -> DataFrame:
+    """Hourly max, mean and image count per cell from the newest images."""
     return state.groupBy("latitude", "longitude", satellite_hour(state).alias("hora")).agg(
         F.max("rrqpe").alias("rrqpe_max"), F.avg("rrqpe").alias("rrqpe_media"),
         F.count("rrqpe").alias("imagens"))
 
 
 def incident_hour(df: DataFrame):
+    """Clock hour of an incident's start."""
     return F.date_trunc("hour", F.col("data_inicio"))
 
 
 def incident_hourly_counts(state: DataFrame) -> DataFrame:
+    """Incidents and open incidents per start hour and kind."""
     return (state.where(F.col("data_inicio").isNotNull())
             .groupBy(incident_hour(state).alias("hora"), "descricao")
             .agg(F.count(F.lit(1)).alias("ocorrencias"),
