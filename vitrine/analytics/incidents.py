@@ -81,3 +81,10 @@ SELECT descricao, count(*) AS encerradas, avg(epoch(data_fim - data_inicio) / 36
        max(epoch(data_fim - data_inicio) / 3600.0) AS max_horas
 FROM cur WHERE data_inicio IS NOT NULL AND data_fim IS NOT NULL AND data_fim >= data_inicio GROUP BY 1
 """
+
+BY_NEIGHBOURHOOD_SQL = f"""
+WITH cur AS ({CURRENT_STATE_SQL})
+SELECT lower(nfc_normalize(trim(bairro))) AS bairro, gravidade, count(*) AS ocorrencias,
+       count(*) FILTER (WHERE status = 'Aberto') AS abertas
+FROM cur GROUP BY 1, 2
+"""

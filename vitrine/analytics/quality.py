@@ -116,3 +116,9 @@ REPEATED_ROWS_SQL = "\nUNION ALL\n".join(
     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distintas, "
     f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repetidas"
     for t in SOURCE_TABLES)
+
+# Reference SQL (DuckDB): rows and NULL count of every column of every source table.
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS tabela, coluna, linhas, nulos FROM (UNPIVOT (SELECT count(*) AS linhas, "
+    f"count(*) - count(COLUMNS(*)) FROM {t}) ON COLUMNS(* EXCLUDE (linhas)) INTO NAME coluna VALUE nulos)"
+    for t in SOURCE_TABLES)

@@ -254,3 +254,12 @@ pairs AS (
     AND f.latitude IS NOT NULL AND f.longitude IS NOT NULL)
 SELECT * FROM pairs WHERE distancia_m <= 1000
 """
+
+TOP_SUBTYPES_SQL = f"""
+WITH {_CURRENT_TICKETS_CTE},
+m AS (SELECT date_trunc('month', data_inicio)::DATE AS mes, lower(nfc_normalize(trim(subtipo))) AS subtipo,
+        count(*) AS chamados FROM cur WHERE data_inicio IS NOT NULL GROUP BY 1, 2)
+SELECT mes, posicao, subtipo, chamados FROM (
+  SELECT *, row_number() OVER (PARTITION BY mes ORDER BY chamados DESC, subtipo ASC NULLS LAST) AS posicao FROM m)
+WHERE posicao <= 5
+"""
