@@ -167,19 +167,25 @@ def upsert(spark: SparkSession, target: Target, batch: DataFrame,
         overwrite_buckets(target, batch) if target.partitioned else replace(target, batch)
         return {"inserted": None, "buckets": None}
 
+    # The batch is read three times below (keys, duplicates, new rows); it is
+    # often a de-duplicated view, so it is materialised once.
+    batch = batch.checkpoint(eager=True)
     current = target.read_bucketed(spark, schema) if target.partitioned \
         else target.read(spark, schema)
     key_present = F.lit(True)
     for k in key:
         key_present = key_present & F.col(k).isNotNull()
     batch_keys = batch.select(*key).where(key_present).distinct()
+    # The one scan of the published keys: which batch keys are published, and
+    # in which buckets. It is small (at most the batch's keys) and feeds both
+    # the duplicate check and the choice of buckets to rewrite.
+    located = [*key, BUCKET] if target.partitioned else key
+    matched = current.select(*located).join(batch_keys, key, "left_semi").checkpoint(eager=True)
 
     if check_duplicates:
-        # Only keys the batch itself repeats can clash; the published keys are
-        # read only when there are such keys.
         dups = (batch.where(key_present).groupBy(*key).count()
-                .where(F.col("count") > 1).select(*key)).checkpoint(eager=True)
-        clash = dups.join(current.select(*key), key, "left_semi").count() if not dups.isEmpty() else 0
+                .where(F.col("count") > 1).select(*key))
+        clash = dups.join(matched.select(*key), key, "left_semi").count()
         if clash:
             raise AmbiguousMergeError(
                 f"{clash} keys appear in several batch rows and match published rows")
@@ -191,9 +197,8 @@ def upsert(spark: SparkSession, target: Target, batch: DataFrame,
         return {"buckets": None}
 
     staged = target.with_bucket(batch)
-    moved_from = (current.select(*key, BUCKET).join(batch_keys, key, "left_semi")
-                  .select(BUCKET))
-    touched = [r[BUCKET] for r in staged.select(BUCKET).union(moved_from).distinct().collect()]
+    touched = [r[BUCKET] for r in
+               staged.select(BUCKET).union(matched.select(BUCKET)).distinct().collect()]
     kept = current.where(_bucket_filter(touched)).join(batch_keys, key, "left_anti")
     new = kept.unionByName(staged).checkpoint(eager=True)
     written = {r[BUCKET] for r in new.select(BUCKET).distinct().collect()}
