@@ -1,4 +1,7 @@
-"""Load scenarios on small frames: which rows are due and how they land."""
+"""Load scenarios on small frames: which rows are due and how they land.
+
+Keys, days and values are made up for the tests; a bare number is a day of January 2024.
+"""
 
 import datetime as dt
 import os

@@ -1,4 +1,7 @@
-"""Operators on small frames built here, checked against direct computation."""
+"""Operators on small frames built here, checked against direct computation.
+
+All rows here (stations, tickets, incidents, routes, pings) are made up for the tests.
+"""
 
 import datetime as dt
 import math

@@ -212,7 +212,7 @@ def reconstruct_trips_from_gps(spark: SparkSession, src_dir: str) -> DataFrame:
     return reconstruct_trips(pings, plan)
 
 
-# Reference SQL (DuckDB): minutes of each trip with a signal.
+# Check SQL (DuckDB): minutes of each trip with a signal.
 TRIP_SIGNAL_COVERAGE_SQL = """
 WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_viagem
     ORDER BY datetime_processamento DESC) AS rn FROM (SELECT DISTINCT * FROM viagem_completa)) WHERE rn = 1),

@@ -57,7 +57,7 @@ def incidents_by_neighbourhood(spark: SparkSession, src_dir: str) -> DataFrame:
             .agg(F.sum("n").alias("ocorrencias"), F.sum("a").alias("abertas")))
 
 
-# Reference SQL (DuckDB) of the queries above, over the source tables as views.
+# Check SQL (DuckDB) of the queries above, over the source tables as views.
 
 CURRENT_STATE_SQL = """
 SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id_evento ORDER BY data_atualizacao DESC)

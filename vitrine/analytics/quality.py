@@ -95,7 +95,7 @@ def require_published_columns(source: StructType, published: StructType, target:
         raise MissingPublishedColumn(f"{target}: " + ", ".join(f"{r[2]} ({r[5]})" for r in bad))
 
 
-# Reference SQL (DuckDB): merge-key conflicts of the keyed sources.
+# Check SQL (DuckDB): merge-key conflicts of the keyed sources.
 KEY_CONFLICTS_SQL = """
 SELECT 'chamado' AS tabela, id_chamado AS chave, count(*) AS linhas
   FROM (SELECT DISTINCT * FROM chamado) WHERE id_chamado IS NOT NULL GROUP BY 2 HAVING count(*) > 1
@@ -110,14 +110,14 @@ SELECT 'celula_satelite', primary_key, count(*)
   FROM (SELECT DISTINCT * FROM celula_satelite) WHERE primary_key IS NOT NULL GROUP BY 2 HAVING count(*) > 1
 """
 
-# Reference SQL (DuckDB): rows, distinct rows and repeats of every source table.
+# Check SQL (DuckDB): rows, distinct rows and repeats of every source table.
 REPEATED_ROWS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS tabela, (SELECT count(*) FROM {t}) AS linhas, "
     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distintas, "
     f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repetidas"
     for t in SOURCE_TABLES)
 
-# Reference SQL (DuckDB): rows and NULL count of every column of every source table.
+# Check SQL (DuckDB): rows and NULL count of every column of every source table.
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS tabela, coluna, linhas, nulos FROM (UNPIVOT (SELECT count(*) AS linhas, "
     f"count(*) - count(COLUMNS(*)) FROM {t}) ON COLUMNS(* EXCLUDE (linhas)) INTO NAME coluna VALUE nulos)"

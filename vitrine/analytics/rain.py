@@ -187,7 +187,7 @@ def gauge_vs_satellite_hourly(spark: SparkSession, src_dir: str) -> DataFrame:
         "id_estacao", "hora", "latitude", "longitude", "chuva_pluviometro", "chuva_satelite")
 
 
-# Reference SQL (DuckDB) of the queries above, over the source tables as views.
+# Check SQL (DuckDB) of the queries above, over the source tables as views.
 
 _KEPT_READINGS_CTE = """
 kept AS (

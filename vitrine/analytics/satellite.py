@@ -34,7 +34,7 @@ def satellite_top_cells(spark: SparkSession, src_dir: str, top: int = 10) -> Dat
                          "latitude", "longitude", "total_mm")
 
 
-# Reference SQL (DuckDB) of the queries above, over the source tables as views.
+# Check SQL (DuckDB) of the queries above, over the source tables as views.
 
 _KEPT_IMAGES_CTE = """
 kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY primary_key

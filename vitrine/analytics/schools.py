@@ -143,7 +143,7 @@ def student_ages(spark: SparkSession, src_dir: str) -> DataFrame:
     return ages(births)
 
 
-# Reference SQL (DuckDB) of the queries above, over the source tables as views.
+# Check SQL (DuckDB) of the queries above, over the source tables as views.
 
 _STUDENT_MONTHS_CTE = """
 subj AS (SELECT id_aluno, data_inicio, id_disciplina, max(faltas_disciplina) AS fd, max(dias_letivos) AS dl,

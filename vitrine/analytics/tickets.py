@@ -191,7 +191,7 @@ def tickets_near_flooding(spark: SparkSession, src_dir: str) -> DataFrame:
     return near_in_space_and_time(tickets, floods, FLOOD_RADIUS_M, FLOOD_LAG_HOURS)
 
 
-# Reference SQL (DuckDB) of the queries above, over the source tables as views.
+# Check SQL (DuckDB) of the queries above, over the source tables as views.
 
 _CURRENT_TICKETS_CTE = """
 cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_chamado ORDER BY data_extracao DESC) AS rn

@@ -140,7 +140,7 @@ def subsidy_monthly_by_consortium(spark: SparkSession, src_dir: str) -> DataFram
     return subsidy_by_consortium(publish_subsidy_days(spark, src_dir))
 
 
-# Reference SQL (DuckDB) of the queries above, over the source tables as views.
+# Check SQL (DuckDB) of the queries above, over the source tables as views.
 
 _LATEST_TRIPS_CTE = """
 latest AS (

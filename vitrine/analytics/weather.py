@@ -49,7 +49,7 @@ def weather_station_daily(spark: SparkSession, src_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("leituras"))
 
 
-# Reference SQL (DuckDB): the weather text typed by the weather specification.
+# Check SQL (DuckDB): the weather text typed by the weather specification.
 CONFORM_WEATHER_SQL = """
 WITH t AS (SELECT *, regexp_extract(trim(data_hora),
     '^(\\d{4})-(\\d{1,2})-(\\d{1,2}) (\\d{1,2}):(\\d{1,2}):(\\d{1,2})$',

@@ -284,7 +284,7 @@ def validate_source_schema(spark: SparkSession, src_dir: str, clock: T = CYCLE_C
     return spark.createDataFrame(rows, schema)
 
 
-# Reference SQL (DuckDB) of the targets after the default runs above, over the
+# Check SQL (DuckDB) of the targets after the default runs above, over the
 # source tables as views.
 
 SUBSIDY_DAYS_AFTER_RUNS_SQL = """
