@@ -1,4 +1,4 @@
-"""Queries without a reference SQL statement, checked by brute force or by properties."""
+"""Queries without a check SQL statement, checked by brute force or by properties."""
 
 import math
 import os
