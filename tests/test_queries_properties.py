@@ -182,3 +182,18 @@ def test_station_snapshot_carries_descriptions(spark, folder):
         assert f.metadata.get("comment") == STATION_COLUMN_DOCS[f.name]
     table = [t for t in spark.catalog.listTables() if t.name.startswith("estacoes_")]
     assert table and all(t.description == STATION_TABLE_DOC for t in table)
+
+
+def test_reconstructed_trips_recover_published_ones(spark, sf001):
+    """Held-out check: rebuilt trips against the upstream trip table they imitate."""
+    from pyspark.sql import functions as F
+    from vitrine.analytics.conformity import reconstruct_trips_from_gps
+    from vitrine.sources.tables import read_source
+    rebuilt = reconstruct_trips_from_gps(spark, sf001).alias("r")
+    published = trips.latest_trips(read_source(spark, sf001, "viagem_completa")).where(
+        F.col("datetime_chegada").isNotNull()).alias("p")
+    same = ((F.col("r.id_veiculo") == F.col("p.id_veiculo")) & (F.col("r.sentido") == F.col("p.sentido"))
+            & (F.abs(F.unix_timestamp("r.datetime_partida") - F.unix_timestamp("p.datetime_partida")) <= 180))
+    recall = published.join(rebuilt, same, "left_semi").count() / published.count()
+    precision = rebuilt.join(published, same, "left_semi").count() / rebuilt.count()
+    assert recall >= 0.75 and precision >= 0.85, (recall, precision)

@@ -23,7 +23,7 @@ from vitrine.operators.windows import US
 from vitrine.sources.tables import read_source
 
 ROUTE_BUFFER_M = 500.0
-TERMINAL_RADIUS_M = 250.0
+TERMINAL_RADIUS_M = 400.0
 GRID_DEG = 0.005
 M_PER_DEG_LAT = 110_540.0
 M_PER_DEG_LON_EQUATOR = 111_320.0
