@@ -164,8 +164,11 @@ def upsert(spark: SparkSession, target: Target, batch: DataFrame,
     key = [target.key] if isinstance(target.key, str) else list(target.key)
     schema = batch.schema
     if not target.exists(spark):
-        overwrite_buckets(target, batch) if target.partitioned else replace(target, batch)
-        return {"inserted": None, "buckets": None}
+        if target.partitioned:
+            overwrite_buckets(target, batch)
+        else:
+            replace(target, batch)
+        return {"buckets": None}
 
     # The batch is read three times below (keys, duplicates, new rows); it is
     # often a de-duplicated view, so it is materialised once.
