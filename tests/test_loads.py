@@ -229,3 +229,16 @@ def test_missing_published_column_stops_incremental_run(spark, target_dir):
     loads.load_closed_day_append(spark, frame(spark, [("a", 8, "x")]), t, jan(10))
     with pytest.raises(MissingPublishedColumn):
         loads.load_closed_day_append(spark, frame(spark, [("b", 10, "x")]).drop("v"), t, jan(12))
+
+
+def test_full_upsert_rewrites_only_months_with_changes(spark, target_dir):
+    t = Target(target_dir, "d", "month", key="k")
+    rows = [("a", dt.date(2023, 11, 5), "x"), ("b", dt.date(2023, 12, 5), "x"), ("c", jan(5), "x")]
+    loads.load_full_upsert(spark, frame(spark, rows), t)
+    november = t.bucket_path(dt.date(2023, 11, 1))
+    before = sorted(os.listdir(november))
+    changed = rows[:2] + [("c", jan(5), "y")]
+    loads.load_full_upsert(spark, frame(spark, changed), t)
+    assert sorted(os.listdir(november)) == before
+    assert content(spark, t) == [("a", dt.date(2023, 11, 5), "x"), ("b", dt.date(2023, 12, 5), "x"),
+                                 ("c", 5, "y")]

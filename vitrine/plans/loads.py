@@ -79,14 +79,21 @@ def load_closed_day_upsert(spark: SparkSession, source: DataFrame, target: Targe
 
 def load_full_upsert(spark: SparkSession, source: DataFrame, target: Target,
                      drop: Sequence[str] = (), full_refresh: bool = False) -> DataFrame:
-    """Merge the whole source on the key each run; rows deleted upstream stay."""
+    """Merge the whole source on the key each run; rows deleted upstream stay.
+
+    Source rows identical to their published version are dropped before the
+    merge (a multiset difference, so repeated new rows are all kept), so only
+    the buckets with new or changed rows are rewritten instead of the whole
+    table on every run.
+    """
     batch = drop_columns(source, drop) if drop else source
     if _first_run(spark, target, full_refresh):
         sinks.replace(target, batch)
         return batch
     check_source_schema(spark, target, batch)
-    sinks.upsert(spark, target, batch)
-    return batch
+    changed = batch.exceptAll(target.read(spark, batch.schema))
+    sinks.upsert(spark, target, changed)
+    return changed
 
 
 def load_date_checkpoint(spark: SparkSession, source: DataFrame, target: Target,

@@ -54,7 +54,8 @@ def upsert_newest(spark: SparkSession, stream: DataFrame, target: Target, order:
         current = _present(spark, target, newest.schema)
         if current is not None:
             mine = current.drop(BUCKET).join(newest.select(*key), key, "left_semi")
-            newest = latest_per_key(mine.unionByName(newest), key, order)
+            # Keys whose published row stays the newest drop out of the merge.
+            newest = latest_per_key(mine.unionByName(newest), key, order).exceptAll(mine)
         sinks.upsert(spark, target, newest)
 
     drain(stream, apply, checkpoint)
