@@ -181,3 +181,20 @@ def test_reconstruct_one_trip_between_terminals(spark):
     out = reconstruct_trips(df, plan).collect()
     assert [(r.sentido, r.datetime_partida, r.datetime_chegada) for r in out] == [
         ("I", T0 + dt.timedelta(minutes=5), T0 + dt.timedelta(minutes=20))]
+
+
+@pytest.mark.parametrize("accuracy", [10_000, 50])
+def test_exact_median_matches_numpy(spark, accuracy):
+    # Made-up values: one large group (to exceed a small sketch), small odd and even groups.
+    rnd = random.Random(2)
+    rows = [("big", rnd.gauss(0, 1)) for _ in range(3001)] + [("odd", v) for v in (5.0, 1.0, 3.0)] \
+        + [("even", v) for v in (4.0, 1.0, 3.0, 2.0)] + [("dup", 7.0)] * 5 + [("nul", None)]
+    from vitrine.operators.aggregates import exact_median
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.mediana for r in exact_median(df, ["g"], "v", accuracy=accuracy).collect()}
+    import statistics
+    want = {g: statistics.median([v for h, v in rows if h == g and v is not None])
+            for g in {"big", "odd", "even", "dup"}}
+    assert got.keys() == want.keys()
+    for g in want:
+        assert math.isclose(got[g], want[g], abs_tol=1e-12)

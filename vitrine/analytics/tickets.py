@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from vitrine.functions.clock import epoch_micros, ntz
 from vitrine.functions.geo import haversine_m
 from vitrine.functions.text import normalised_text
+from vitrine.operators.aggregates import exact_median
+from vitrine.operators.dedupe import materialize
 from vitrine.operators.windows import US
 from vitrine.plans.views import incidents_view, tickets_view
 from vitrine.sources.tables import read_source
@@ -129,14 +131,13 @@ def ticket_top_subtypes(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def ticket_resolution_hours(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Count, mean and exact median of hours to close, per ticket type."""
+    """Count, mean and exact median of hours to close, per ticket type (see ``exact_median``)."""
     t = current_tickets(spark, src_dir, ["id_tipo", "status", "data_inicio", "data_fim"]).where(
         (F.col("status") == "Fechado") & F.col("data_inicio").isNotNull() & F.col("data_fim").isNotNull())
     hours = (epoch_micros("data_fim") - epoch_micros("data_inicio")) / (3600.0 * US)
-    t = t.withColumn("_h", hours)
-    return t.groupBy("id_tipo").agg(F.count(F.lit(1)).alias("fechados"),
-                                    F.avg("_h").alias("media_horas"),
-                                    F.median("_h").alias("mediana_horas"))
+    t = materialize(t.select("id_tipo", hours.alias("_h")))
+    stats = t.groupBy("id_tipo").agg(F.count(F.lit(1)).alias("fechados"), F.avg("_h").alias("media_horas"))
+    return stats.join(exact_median(t, ["id_tipo"], "_h", name="mediana_horas"), "id_tipo")
 
 
 def _lon_cells(lat_col, radius_m: float, cell_deg: float):

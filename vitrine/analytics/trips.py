@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.clock import epoch_micros
-from vitrine.operators.dedupe import latest_per_key
+from vitrine.operators.aggregates import exact_median
+from vitrine.operators.dedupe import latest_per_key, materialize
 from vitrine.operators.windows import US
 from vitrine.sources.tables import read_source
 
@@ -87,18 +88,14 @@ def daily_penalty_class(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def trip_duration_by_line(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Count, mean and median trip minutes per line and direction.
-
-    The median is exact; its buffer holds one entry per distinct duration value
-    (whole minutes), not per trip.
-    """
+    """Count, mean and exact median trip minutes per line and direction."""
     trips = latest_trips(read_source(spark, src_dir, "viagem_completa"),
                          ["servico_informado", "sentido", "tempo_viagem"])
-    trips = trips.where(F.col("tempo_viagem").isNotNull())
-    return trips.groupBy("servico_informado", "sentido").agg(
-        F.count(F.lit(1)).alias("viagens"),
-        F.avg("tempo_viagem").alias("media_min"),
-        F.median("tempo_viagem").cast("double").alias("mediana_min"))
+    trips = materialize(trips.where(F.col("tempo_viagem").isNotNull()))
+    keys = ["servico_informado", "sentido"]
+    stats = trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("viagens"),
+                                     F.avg("tempo_viagem").alias("media_min"))
+    return stats.join(exact_median(trips, keys, "tempo_viagem", name="mediana_min"), keys)
 
 
 def line_headways(spark: SparkSession, src_dir: str) -> DataFrame:
