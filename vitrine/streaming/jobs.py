@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.clock import as_utc_instant, epoch_micros, instant, wall_time_of
@@ -117,7 +117,8 @@ def fleet_per_window(spark: SparkSession, stream: DataFrame, seen: Target, count
 
 
 def hourly_from_state(spark: SparkSession, stream: DataFrame, state: Target, hourly: Target,
-                      order: Sequence[str], hour_of: callable, aggregate: callable,
+                      order: Sequence[str], hour_of: Callable[[DataFrame], Column],
+                      aggregate: Callable[[DataFrame], DataFrame],
                       checkpoint: str) -> None:
     """Maintain a newest-version state table and hourly figures recomputed from it.
 
@@ -150,7 +151,7 @@ def hourly_from_state(spark: SparkSession, stream: DataFrame, state: Target, hou
     drain(stream, apply, checkpoint)
 
 
-def satellite_hour(df: DataFrame):
+def satellite_hour(df: DataFrame) -> Column:
     """Clock hour of a satellite image (date plus time of day, truncated)."""
     return F.date_trunc("hour", instant("data_particao", "horario"))
 
@@ -162,7 +163,7 @@ def satellite_hourly_stats(state: DataFrame) -> DataFrame:
         F.count("rrqpe").alias("imagens"))
 
 
-def incident_hour(df: DataFrame):
+def incident_hour(df: DataFrame) -> Column:
     """Clock hour of an incident's start."""
     return F.date_trunc("hour", F.col("data_inicio"))
 
