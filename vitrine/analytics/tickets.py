@@ -39,7 +39,8 @@ def deadlines(tickets: DataFrame, as_of: dt.datetime = REPORT_INSTANT) -> DataFr
     opening, in calendar days (``D``) or hours (``H``).
     """
     start = F.when(F.col("prazo_tipo") == "D", F.col("data_real_diagnostico")).otherwise(F.col("data_inicio"))
-    n = F.col("tempo_prazo")
+    # Deadlines beyond what an interval can hold give NULL instead of failing the job.
+    n = F.when(F.abs(F.col("tempo_prazo")) <= 1_000_000, F.col("tempo_prazo").cast("int"))
     zero = F.lit(0)
     target = (F.when(F.col("prazo_unidade") == "D", start + F.make_dt_interval(n, zero, zero, zero))
               .when(F.col("prazo_unidade") == "H", start + F.make_dt_interval(zero, n, zero, zero)))
