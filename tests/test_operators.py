@@ -198,3 +198,12 @@ def test_exact_median_matches_numpy(spark, accuracy):
     assert got.keys() == want.keys()
     for g in want:
         assert math.isclose(got[g], want[g], abs_tol=1e-12)
+
+
+def test_instant_of_date_and_time_text(spark):
+    from vitrine.functions.clock import instant
+    # Made-up times: padded, one-digit hour, and one too large to be a time of day.
+    rows = [(dt.date(2024, 1, 1), "09:10:00"), (dt.date(2024, 1, 1), "9:10:00"),
+            (dt.date(2024, 1, 1), "99999999999:00:00")]
+    got = [r[0] for r in spark.createDataFrame(rows, "d date, h string").select(instant("d", "h")).collect()]
+    assert got == [dt.datetime(2024, 1, 1, 9, 10), dt.datetime(2024, 1, 1, 9, 10), None]

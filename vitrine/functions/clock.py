@@ -47,8 +47,12 @@ def padded_time(col: str | Column) -> Column:
 
 
 def instant(date_col: str, time_col: str) -> Column:
-    """Combine a date and an ``H:mm:ss`` text into a ``timestamp_ntz``."""
-    secs = time_of_day_seconds(time_col)
+    """Combine a date and an ``H:mm:ss`` text into a ``timestamp_ntz``.
+
+    A time too large for an interval gives NULL rather than failing the job.
+    """
+    raw = time_of_day_seconds(time_col)
+    secs = F.when(F.abs(raw) < 1e9, raw)
     return (F.col(date_col).cast("timestamp_ntz")
             + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs))
 
