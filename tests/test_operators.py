@@ -179,8 +179,8 @@ def test_reconstruct_one_trip_between_terminals(spark):
     df = spark.createDataFrame(pings, "id_veiculo string, timestamp_gps timestamp_ntz, latitude double, "
                                       "longitude double, servico string")
     out = reconstruct_trips(df, plan).collect()
-    assert [(r.sentido, r.datetime_partida, r.datetime_chegada) for r in out] == [
-        ("I", T0 + dt.timedelta(minutes=5), T0 + dt.timedelta(minutes=20))]
+    assert [(r.sentido, r.datetime_partida, r.datetime_chegada, r.tempo_viagem, r.id_viagem) for r in out] == [
+        ("I", T0 + dt.timedelta(minutes=5), T0 + dt.timedelta(minutes=20), 15, "v1-100-I-20240101000500")]
 
 
 @pytest.mark.parametrize("accuracy", [10_000, 50])

@@ -159,6 +159,10 @@ def reconstruct_trips(pings: DataFrame, plan: DataFrame,
                       radius_m: float = TERMINAL_RADIUS_M) -> DataFrame:
     """Trips as moves between two terminals of the line a vehicle serves.
 
+    Rows have the shape of the completed-trip table: ``id_viagem`` is vehicle,
+    line, direction and departure (``yyyyMMddHHmmss``) joined by ``-``, and
+    ``tempo_viagem`` is whole minutes.
+
     Each valid ping is tagged with the terminal of its line it stands within
     ``radius_m`` of; consecutive pings at one terminal form a visit (gaps and
     islands per vehicle and day). A trip leaves a visit at its last ping and
@@ -200,9 +204,12 @@ def reconstruct_trips(pings: DataFrame, plan: DataFrame,
                           F.struct(point_lat("end_pt").alias("lat"), point_lon("end_pt").alias("lon")).alias("_to"))
                   .distinct())
     trips = join_small(legs, directions, ["servico", "_from", "_to"])
-    minutes = (epoch_micros("datetime_chegada") - epoch_micros("datetime_partida")) / (60.0 * US)
-    return trips.select("id_veiculo", "servico", "sentido", F.col("_day").alias("data"),
-                        "datetime_partida", "datetime_chegada", minutes.alias("tempo_viagem_min"))
+    minutes = F.floor((epoch_micros("datetime_chegada") - epoch_micros("datetime_partida")) / (60 * US))
+    trip_id = F.concat_ws("-", "id_veiculo", "servico", "sentido",
+                          F.date_format("datetime_partida", "yyyyMMddHHmmss"))
+    return trips.select(trip_id.alias("id_viagem"), F.col("_day").alias("data"), "id_veiculo",
+                        F.col("servico").alias("servico_informado"), "sentido", "datetime_partida",
+                        "datetime_chegada", minutes.cast("bigint").alias("tempo_viagem"))
 
 
 def reconstruct_trips_from_gps(spark: SparkSession, src_dir: str) -> DataFrame:
