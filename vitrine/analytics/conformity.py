@@ -152,7 +152,7 @@ def trip_route_conformity(spark: SparkSession, src_dir: str,
         F.coalesce("_n", F.lit(0)).cast("bigint").alias("sinais"),
         F.col("sinais_na_rota").cast("bigint").alias("sinais_na_rota"),
         F.when(F.col("sinais") > 0, 100.0 * F.col("sinais_na_rota") / F.col("sinais"))
-        .alias("perc_conformidade_distancia"))
+        .alias("perc_conformidade_shape"))
 
 
 def reconstruct_trips(pings: DataFrame, plan: DataFrame,
