@@ -160,12 +160,15 @@ def test_on_route_matches_brute_force(spark):
     wkt = "LINESTRING(" + ", ".join(f"{lon} {lat}" for lat, lon in route) + ")"
     plan = spark.createDataFrame([("s1", dt.date(2024, 1, 1), wkt)], "shape_id string, data_shape date, shape string")
     rnd = random.Random(5)
-    pings = [("s1", -22.90 - rnd.uniform(0, 0.07), -43.20 + rnd.uniform(0, 0.05)) for _ in range(200)]
-    df = spark.createDataFrame(pings, "shape_id string, latitude double, longitude double")
-    got = sorted((r.latitude, r.longitude, r.na_rota) for r in on_route(df, route_segments(plan), 500.0).collect())
-    want = sorted((lat, lon, min(_seg_dist(lat, lon, a, b) for a, b in zip(route, route[1:])) <= 500.0)
-                  for _, lat, lon in pings)
-    assert got == want and any(w[2] for w in want) and not all(w[2] for w in want)
+    pings = [("s1", i, -22.90 - rnd.uniform(0, 0.07), -43.20 + rnd.uniform(0, 0.05)) for i in range(200)]
+    df = spark.createDataFrame(pings, "shape_id string, n int, latitude double, longitude double")
+    # Spread the pings over several partitions so a hit must find its own ping again.
+    df = df.repartition(7)
+    out = on_route(df, route_segments(plan), 500.0, key=["n"]).collect()
+    got = sorted((r.n, r.na_rota) for r in out)
+    want = sorted((n, min(_seg_dist(lat, lon, a, b) for a, b in zip(route, route[1:])) <= 500.0)
+                  for _, n, lat, lon in pings)
+    assert got == want and any(w[1] for w in want) and not all(w[1] for w in want)
 
 
 def test_reconstruct_one_trip_between_terminals(spark):

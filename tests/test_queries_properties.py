@@ -197,3 +197,46 @@ def test_reconstructed_trips_recover_published_ones(spark, sf001):
     recall = published.join(rebuilt, same, "left_semi").count() / published.count()
     precision = rebuilt.join(published, same, "left_semi").count() / rebuilt.count()
     assert recall >= 0.75 and precision >= 0.85, (recall, precision)
+
+
+def test_route_conformity_matches_brute_force(spark, sf001):
+    import re
+    from vitrine.analytics.conformity import trip_route_conformity
+    trips_df = _latest(frame(sf001, "viagem_completa").drop_duplicates(), "id_viagem", ["datetime_processamento"])
+    trips_df = trips_df[trips_df.datetime_chegada.notna() & (trips_df.datetime_chegada >= trips_df.datetime_partida)]
+    gps = frame(sf001, "posicao_gps")
+    gps = gps[gps.latitude.notna() & gps.longitude.notna() & ~((gps.latitude == 0) & (gps.longitude == 0))]
+    gps = gps.sort_values(["latitude", "longitude"]).drop_duplicates(["id_veiculo", "timestamp_gps"])
+    plan = frame(sf001, "viagem_planejada")
+    num = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+    pos = rf"\s*{num}\s+{num}\s*"
+    line_re = re.compile(rf"(?i)^\s*LINESTRING\s*\({pos}(?:,{pos})+\)\s*$")
+    shapes = {}
+    for r in plan.sort_values("data_shape").itertuples():
+        if isinstance(r.shape, str) and line_re.match(r.shape):
+            pts = [tuple(map(float, p.split())) for p in r.shape[r.shape.index("(") + 1:-1].split(",")]
+            if all(-180 <= lon <= 180 and -90 <= lat <= 90 for lon, lat in pts):
+                shapes[r.shape_id] = np.array([(lat, lon) for lon, lat in pts])
+    want = {}
+    for t in trips_df.itertuples():
+        mine = gps[(gps.id_veiculo == t.id_veiculo) & (gps.timestamp_gps >= t.datetime_partida)
+                   & (gps.timestamp_gps <= t.datetime_chegada)]
+        # a ping belongs to the latest trip of its vehicle that started before it
+        later = trips_df[(trips_df.id_veiculo == t.id_veiculo) & (trips_df.datetime_partida > t.datetime_partida)]
+        for o in later.itertuples():
+            mine = mine[mine.timestamp_gps < o.datetime_partida]
+        hits = None
+        if t.shape_id in shapes and len(mine):
+            a, b = shapes[t.shape_id][:-1], shapes[t.shape_id][1:]
+            lat, lon = mine.latitude.values[:, None], mine.longitude.values[:, None]
+            kx = 111320.0 * np.cos(np.radians(lat))
+            ax, ay = (a[:, 1] - lon) * kx, (a[:, 0] - lat) * 110540.0
+            bx, by = (b[:, 1] - lon) * kx, (b[:, 0] - lat) * 110540.0
+            dx, dy = bx - ax, by - ay
+            l2 = dx * dx + dy * dy
+            tt = np.where(l2 > 0, np.clip(-(ax * dx + ay * dy) / np.where(l2 > 0, l2, 1), 0, 1), 0)
+            d = np.hypot(ax + tt * dx, ay + tt * dy).min(axis=1)
+            hits = int((d <= 500.0).sum())
+        want[t.id_viagem] = (len(mine), hits)
+    got = {r.id_viagem: (r.sinais, r.sinais_na_rota) for r in trip_route_conformity(spark, sf001).collect()}
+    assert got == want

@@ -10,6 +10,8 @@ own cell.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -100,8 +102,13 @@ def _cells_covering(lo, hi, grid: float):
 
 
 def on_route(pings: DataFrame, segments: DataFrame, buffer_m: float = ROUTE_BUFFER_M,
-             grid: float = GRID_DEG) -> DataFrame:
-    """Add ``na_rota``: the ping lies within ``buffer_m`` of its trip's shape."""
+             grid: float = GRID_DEG, key: Sequence[str] = ("id_veiculo", "timestamp_gps")) -> DataFrame:
+    """Add ``na_rota``: the ping lies within ``buffer_m`` of its trip's shape.
+
+    ``key`` identifies a ping (unique in ``pings``); hits found through the
+    grid are joined back on it.
+    """
+    key = list(key)
     pad_lat = buffer_m / M_PER_DEG_LAT
     cos_lat = F.cos(F.radians(F.least(F.greatest(F.abs("lat1"), F.abs("lat2")) + pad_lat, F.lit(89.0))))
     pad_lon = F.lit(buffer_m) / (M_PER_DEG_LON_EQUATOR * cos_lat)
@@ -113,7 +120,7 @@ def on_route(pings: DataFrame, segments: DataFrame, buffer_m: float = ROUTE_BUFF
         "*", F.explode(_cells_covering(F.least("lon1", "lon2") - pad_lon,
                                        F.greatest("lon1", "lon2") + pad_lon, grid)).alias("_cx"))
     p = pings.withColumn("_cy", F.floor(F.col("latitude") / grid)).withColumn(
-        "_cx", F.floor(F.col("longitude") / grid)).withColumn("_pid", F.monotonically_increasing_id())
+        "_cx", F.floor(F.col("longitude") / grid))
     cand = p.join(cells, ["shape_id", "_cy", "_cx"])
     kx = M_PER_DEG_LON_EQUATOR * F.cos(F.radians("latitude"))
     ax, ay = (F.col("lon1") - F.col("longitude")) * kx, (F.col("lat1") - F.col("latitude")) * M_PER_DEG_LAT
@@ -122,9 +129,9 @@ def on_route(pings: DataFrame, segments: DataFrame, buffer_m: float = ROUTE_BUFF
     len2 = dx * dx + dy * dy
     tt = F.when(len2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), -(ax * dx + ay * dy) / len2))).otherwise(0.0)
     dist = F.sqrt(F.pow(ax + tt * dx, 2) + F.pow(ay + tt * dy, 2))
-    hits = cand.where(dist <= buffer_m).select("_pid").distinct()
-    return (p.join(hits.withColumn("na_rota", F.lit(True)), "_pid", "left")
-            .fillna(False, ["na_rota"]).drop("_pid", "_cy", "_cx"))
+    hits = cand.where(dist <= buffer_m).select(*key).distinct()
+    return (p.join(hits.withColumn("na_rota", F.lit(True)), key, "left")
+            .fillna(False, ["na_rota"]).drop("_cy", "_cx"))
 
 
 def trip_route_conformity(spark: SparkSession, src_dir: str,
