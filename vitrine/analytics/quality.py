@@ -15,10 +15,11 @@ MERGE_KEYS = (("chamado", "id_chamado"), ("ocorrencia", "id_evento"),
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Union in a balanced tree, so each step analyses a small plan."""
+    while len(parts) > 1:
+        parts = [parts[i].unionByName(parts[i + 1]) if i + 1 < len(parts) else parts[i]
+                 for i in range(0, len(parts), 2)]
+    return parts[0]
 
 
 def null_profile(df: DataFrame, table: str) -> DataFrame:
