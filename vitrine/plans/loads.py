@@ -14,6 +14,7 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import filters, marks
 from vitrine.operators.columns import drop_columns
@@ -32,6 +33,21 @@ def _first_run(spark: SparkSession, target: Target, full_refresh: bool) -> bool:
     return full_refresh or not target.exists(spark)
 
 
+def _changed_since(spark: SparkSession, target: Target, batch: DataFrame, since) -> DataFrame:
+    """Batch rows that are new or differ from the published rows dated ``since`` or later.
+
+    Only the buckets from ``since`` on are read, so a rerun with nothing new
+    rewrites nothing.
+    """
+    if since is None:
+        return batch
+    lower = since.date() if isinstance(since, dt.datetime) else since
+    published = (target.read_bucketed(spark, batch.schema)
+                 .where(F.col(BUCKET) >= F.lit(target.bucket_value(lower)))
+                 .where(F.col(target.date_col) >= F.lit(lower)).drop(BUCKET))
+    return batch.exceptAll(published)
+
+
 def check_source_schema(spark: SparkSession, target: Target, batch: DataFrame) -> None:
     """Stop an incremental run when the source lost a published column."""
     from vitrine.analytics.quality import require_published_columns
@@ -115,6 +131,7 @@ def load_date_checkpoint(spark: SparkSession, source: DataFrame, target: Target,
         mark = None if stored is None else marks.read_checkpoint(stored, "checkpoint", today)
         batch = filters.filter_since(source, col, mark)
         check_source_schema(spark, target, batch)
+        batch = _changed_since(spark, target, batch, mark)
         sinks.upsert(spark, target, batch)
     if store_checkpoint:
         sinks.write_checkpoint(spark, checkpoint_path, today)
@@ -140,6 +157,7 @@ def load_hour_checkpoint(spark: SparkSession, source: DataFrame, target: Target,
         mark = None if stored is None else marks.read_checkpoint(stored, "checkpoint", now)
         batch = filters.filter_date_and_hour(source, col, time_col, mark, continuous)
         check_source_schema(spark, target, batch)
+        batch = _changed_since(spark, target, batch, mark)
         sinks.upsert(spark, target, batch)
     sinks.write_checkpoint(spark, checkpoint_path, now)
     return batch
