@@ -242,3 +242,17 @@ def test_full_upsert_rewrites_only_months_with_changes(spark, target_dir):
     assert sorted(os.listdir(november)) == before
     assert content(spark, t) == [("a", dt.date(2023, 11, 5), "x"), ("b", dt.date(2023, 12, 5), "x"),
                                  ("c", 5, "y")]
+
+
+def test_checkpoint_rerun_without_news_rewrites_nothing(spark, target_dir, tmp_path):
+    t = Target(target_dir, "d", "month", key="k")
+    ckpt = str(tmp_path / "ckpt")
+    src = frame(spark, [("a", 9, "x"), ("b", 10, "x"), ("c", 11, "x")])
+    loads.load_date_checkpoint(spark, src, t, ckpt, jan(10))
+    loads.load_date_checkpoint(spark, src, t, ckpt, jan(11))
+    january = t.bucket_path(jan(1))
+    before = {f: os.path.getmtime(os.path.join(january, f)) for f in os.listdir(january)}
+    loads.load_date_checkpoint(spark, src, t, ckpt, jan(11))
+    after = {f: os.path.getmtime(os.path.join(january, f)) for f in os.listdir(january)}
+    assert before == after
+    assert [r[0] for r in content(spark, t)] == ["a", "b", "c"]
