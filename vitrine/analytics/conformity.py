@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.analytics.gps import line_terminals, valid_pings
-from vitrine.analytics.trips import latest_trips
+from vitrine.analytics.trips import day_type, latest_trips
 from vitrine.functions.clock import epoch_micros
 from vitrine.functions.geo import haversine_m, point_lat, point_lon, wkt_linestring_ok, wkt_point_ok
-from vitrine.operators.joins import join_small
 from vitrine.operators.windows import US
+from vitrine.session import new_run_folder
+from vitrine.sinks.targets import Target, replace
 from vitrine.sources.tables import read_source
 
 ROUTE_BUFFER_M = 500.0
@@ -85,7 +86,7 @@ def route_segments(plan: DataFrame) -> DataFrame:
     shapes = (plan.where(F.coalesce(wkt_linestring_ok("shape"), F.lit(False)))
               .groupBy("shape_id").agg(F.max(F.struct("data_shape", "shape")).alias("_s"))
               .select("shape_id", F.col("_s.shape").alias("shape")))
-    body = F.regexp_extract("shape", r"\(([^()]*)\)", 1)
+    body = F.regexp_replace(F.regexp_extract("shape", r"\(([^()]*)\)", 1), r"\s+", " ")
     pts = F.transform(F.split(body, ","), lambda p: F.struct(
         F.split(F.trim(p), r"\s+").getItem(0).cast("double").alias("lon"),
         F.split(F.trim(p), r"\s+").getItem(1).cast("double").alias("lat")))
@@ -162,6 +163,22 @@ def trip_route_conformity(spark: SparkSession, src_dir: str,
         .alias("perc_conformidade_shape"))
 
 
+def complete_trip_table(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Publish completed trips with their day type, route conformity and signal coverage."""
+    trips = latest_trips(read_source(spark, src_dir, "viagem_completa"))
+    table = (trips.join(trip_route_conformity(spark, src_dir).select("id_viagem", "perc_conformidade_shape"), "id_viagem", "left")
+             .join(trip_signal_coverage(spark, src_dir).select("id_viagem", "perc_conformidade_registros"), "id_viagem", "left")
+             .select("data", "consorcio", day_type("data").alias("tipo_dia"), "id_empresa", "id_veiculo", "id_viagem",
+                     F.col("servico_informado").alias("servico"), "shape_id", "sentido", "datetime_partida", "datetime_chegada",
+                     "tempo_viagem", "distancia_planejada", "perc_conformidade_shape", "perc_conformidade_registros", "versao_modelo"))
+    target = Target(f"{new_run_folder(spark, 'trip_table')}/viagem_onibus_completa", "data", "day")
+    replace(target, table)
+    return target.read(spark, table.schema)
+
+
+OVERNIGHT_HOURS = 3
+
+
 def reconstruct_trips(pings: DataFrame, plan: DataFrame,
                       radius_m: float = TERMINAL_RADIUS_M) -> DataFrame:
     """Trips as moves between two terminals of the line a vehicle serves.
@@ -174,10 +191,11 @@ def reconstruct_trips(pings: DataFrame, plan: DataFrame,
     ``radius_m`` of; consecutive pings at one terminal form a visit (gaps and
     islands per vehicle and day). A trip leaves a visit at its last ping and
     arrives at the next visit of a different terminal at its first ping, when
-    the plan has a direction from the first terminal to the second.
+    the plan has a direction from the first terminal to the second. A trip may pass midnight if it
+    takes at most ``OVERNIGHT_HOURS``; a longer gap is the night's rest of the vehicle.
     """
     terms = line_terminals(plan.select("servico", "start_pt", "end_pt"))
-    tagged = join_small(pings.where(F.col("servico").isNotNull()), terms, "servico", "left")
+    tagged = pings.where(F.col("servico").isNotNull()).join(terms, "servico", "left")
     hit = F.filter(F.coalesce(F.col("terminais"), F.array()),
                    lambda t: haversine_m(F.col("latitude"), F.col("longitude"), t["lat"], t["lon"]) <= radius_m)
     nearest = F.array_min(F.transform(hit, lambda t: F.struct(
@@ -196,21 +214,23 @@ def reconstruct_trips(pings: DataFrame, plan: DataFrame,
     visits = stops.groupBy("id_veiculo", "_day", "_visit").agg(
         F.first("servico").alias("servico"), F.first("_term").alias("_term"),
         F.min("timestamp_gps").alias("_in"), F.max("timestamp_gps").alias("_out"))
-    wv = Window.partitionBy("id_veiculo", "_day").orderBy("_visit")
+    wv = Window.partitionBy("id_veiculo").orderBy("_in")
     legs = visits.select("id_veiculo", "_day", "servico", F.col("_term").alias("_from"),
                          F.col("_out").alias("datetime_partida"),
                          F.lead("_term").over(wv).alias("_to"),
                          F.lead("_in").over(wv).alias("datetime_chegada"),
                          F.lead("servico").over(wv).alias("_next_line"))
     legs = legs.where(F.col("_to").isNotNull() & (F.col("_next_line") == F.col("servico"))
-                      & ~F.col("_from").eqNullSafe(F.col("_to")))
+                      & ~F.col("_from").eqNullSafe(F.col("_to"))
+                      & ((F.to_date("datetime_chegada") == F.col("_day"))
+                         | (epoch_micros("datetime_chegada") - epoch_micros("datetime_partida") <= OVERNIGHT_HOURS * 3600 * US)))
     directions = (plan.where(F.coalesce(wkt_point_ok("start_pt"), F.lit(False))
                              & F.coalesce(wkt_point_ok("end_pt"), F.lit(False)))
                   .select("servico", "sentido",
                           F.struct(point_lat("start_pt").alias("lat"), point_lon("start_pt").alias("lon")).alias("_from"),
                           F.struct(point_lat("end_pt").alias("lat"), point_lon("end_pt").alias("lon")).alias("_to"))
                   .distinct())
-    trips = join_small(legs, directions, ["servico", "_from", "_to"])
+    trips = legs.join(directions, ["servico", "_from", "_to"])
     minutes = F.floor((epoch_micros("datetime_chegada") - epoch_micros("datetime_partida")) / (60 * US))
     trip_id = F.concat_ws("-", "id_veiculo", "servico", "sentido",
                           F.date_format("datetime_partida", "yyyyMMddHHmmss"))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.clock import epoch_micros, instant, ntz
 from vitrine.operators.dedupe import materialize
-from vitrine.operators.joins import join_small
 from vitrine.operators.windows import US, rolling_sums
 from vitrine.plans.views import rain_view, satellite_view
+from vitrine.session import new_run_folder
+from vitrine.sinks.targets import Target, replace
 from vitrine.sources.tables import read_source
 
 # Accumulation spans of the published rain tables, in seconds.
@@ -22,6 +23,8 @@ ROLLING_SPANS = {
     "acumulado_chuva_24_h": 24 * 3600,
     "acumulado_chuva_96_h": 96 * 3600,
 }
+COMPLETE_SPANS = {f"acumulado_chuva_{name}": seconds for name, seconds in (
+    ("15_min", 15 * 60), *((f"{hours}_h", hours * 3600) for hours in (1, 3, 4, 6, 12, 24, 48, 72, 96)))}
 HEAVY_RAIN_MM_PER_H = 10.0
 EPISODE_BREAK_MINUTES = 60
 REPORT_INSTANT = dt.datetime(2023, 4, 1, 0, 0)
@@ -57,6 +60,19 @@ def rain_month_to_date(spark: SparkSession, src_dir: str) -> DataFrame:
                        F.sum("acumulado_chuva_15_min").over(w).alias("acumulado_chuva_mes"))
 
 
+def complete_rain_table(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Publish every current reading with its rain over all published spans and the month."""
+    kept = kept_readings(spark, src_dir).withColumnRenamed("acumulado_chuva_15_min", "_v")
+    month = (Window.partitionBy("id_estacao", F.trunc("instante", "month"))
+             .orderBy(epoch_micros("instante")).rangeBetween(Window.unboundedPreceding, 0))
+    table = rolling_sums(kept, ["id_estacao"], "instante", "_v", COMPLETE_SPANS).select(
+        "primary_key", "id_estacao", "data_particao", F.date_format("instante", "HH:mm:ss").alias("horario"),
+        *COMPLETE_SPANS, F.sum("_v").over(month).alias("acumulado_chuva_mes"))
+    target = Target(f"{new_run_folder(spark, 'rain_table')}/taxa_precipitacao_completa", "data_particao", "month")
+    replace(target, table)
+    return target.read(spark, table.schema)
+
+
 def rain_hourly_by_station(spark: SparkSession, src_dir: str) -> DataFrame:
     """Total rain and valid readings per gauge and clock hour."""
     kept = kept_readings(spark, src_dir)
@@ -182,7 +198,7 @@ def gauge_vs_satellite_hourly(spark: SparkSession, src_dir: str) -> DataFrame:
                 .select("id_estacao", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
     cells = images.select("latitude", "longitude").distinct()
     mapping = station_cells(stations, cells)
-    located = join_small(gauge, mapping, "id_estacao")
+    located = gauge.join(mapping, "id_estacao")
     return located.join(sat, ["latitude", "longitude", "hora"]).select(
         "id_estacao", "hora", "latitude", "longitude", "chuva_pluviometro", "chuva_satelite")
 

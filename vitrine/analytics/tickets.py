@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.clock import epoch_micros, ntz
+from vitrine.functions.clock import epoch_micros, ntz, shifted
 from vitrine.functions.geo import haversine_m
 from vitrine.functions.text import normalised_text
 from vitrine.operators.aggregates import exact_median
@@ -39,11 +39,10 @@ def deadlines(tickets: DataFrame, as_of: dt.datetime = REPORT_INSTANT) -> DataFr
     opening, in calendar days (``D``) or hours (``H``).
     """
     start = F.when(F.col("prazo_tipo") == "D", F.col("data_real_diagnostico")).otherwise(F.col("data_inicio"))
-    # Deadlines beyond what an interval can hold give NULL instead of failing the job.
-    n = F.when(F.abs(F.col("tempo_prazo")) <= 1_000_000, F.col("tempo_prazo").cast("int"))
-    zero = F.lit(0)
-    target = (F.when(F.col("prazo_unidade") == "D", start + F.make_dt_interval(n, zero, zero, zero))
-              .when(F.col("prazo_unidade") == "H", start + F.make_dt_interval(zero, n, zero, zero)))
+    hours = F.col("prazo_unidade") == "H"
+    days = F.when(hours, F.floor(F.col("tempo_prazo") / 24)).when(F.col("prazo_unidade") == "D", F.col("tempo_prazo"))
+    rest = F.when(hours, F.pmod("tempo_prazo", F.lit(24)) * 3600).otherwise(0)
+    target = shifted(start.cast("timestamp_ntz"), days, rest)
     t = F.col("data_alvo_finalizacao")
     fim = F.col("data_fim")
     met = (F.when(fim <= t, "Sim")

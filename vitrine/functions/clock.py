@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PUBLISHER_ZONE = "America/Sao_Paulo"
+# The longest span Spark's intervals hold; it reaches from year 1 past the last timestamp.
+MAX_INTERVAL_DAYS = 106_751_990
 
 
 def local_now(zone: str = PUBLISHER_ZONE) -> dt.datetime:
@@ -32,29 +34,25 @@ def date_lit(value: dt.date) -> Column:
 
 
 def time_of_day_seconds(col: str | Column) -> Column:
-    """Seconds since midnight of an ``H:mm:ss`` text (one-digit hours allowed)."""
+    """Seconds since midnight of an ``H:mm:ss`` text; NULL for any other text."""
     parts = F.split(F.trim(F.col(col) if isinstance(col, str) else col), ":")
-    return (parts.getItem(0).try_cast("int") * 3600
-            + parts.getItem(1).try_cast("int") * 60
-            + parts.getItem(2).try_cast("double"))
+    return (F.get(parts, F.lit(0)).try_cast("int") * 3600
+            + F.get(parts, F.lit(1)).try_cast("int") * 60
+            + F.get(parts, F.lit(2)).try_cast("double"))
 
 
-def padded_time(col: str | Column) -> Column:
-    """Zero-padded ``HH:mm:ss`` text of an ``H:mm:ss`` value."""
-    parts = F.split(F.trim(F.col(col) if isinstance(col, str) else col), ":")
-    return F.format_string("%02d:%s:%s", parts.getItem(0).try_cast("int"),
-                           parts.getItem(1), parts.getItem(2))
+def shifted(start: Column, days: Column, seconds: Column) -> Column:
+    """``start`` plus whole days and seconds; NULL only where no timestamp can hold the result."""
+    carry = F.floor(seconds / 86400)
+    whole = days + carry
+    return F.try_add(start, F.make_dt_interval(
+        F.when(whole.between(-MAX_INTERVAL_DAYS, MAX_INTERVAL_DAYS), whole).cast("int"),
+        F.lit(0), F.lit(0), seconds - carry * 86400))
 
 
 def instant(date_col: str, time_col: str) -> Column:
-    """Combine a date and an ``H:mm:ss`` text into a ``timestamp_ntz``.
-
-    A time too large for an interval gives NULL rather than failing the job.
-    """
-    raw = time_of_day_seconds(time_col)
-    secs = F.when(F.abs(raw) < 1e9, raw)
-    return (F.col(date_col).cast("timestamp_ntz")
-            + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs))
+    """Combine a date and an ``H:mm:ss`` text into a ``timestamp_ntz``."""
+    return shifted(F.col(date_col).cast("timestamp_ntz"), F.lit(0), time_of_day_seconds(time_col))
 
 
 def epoch_micros(col: str | Column) -> Column:
@@ -72,16 +70,3 @@ def epoch_seconds(col: str | Column) -> Column:
 def hours_between(later: str | Column, earlier: str | Column) -> Column:
     """Fractional hours from ``earlier`` to ``later`` (zone free)."""
     return (epoch_seconds(later) - epoch_seconds(earlier)) / 3600.0
-
-
-def as_utc_instant(col: str | Column) -> Column:
-    """A ``timestamp`` whose UTC reading equals the wall time (for event-time watermarks)."""
-    return F.timestamp_micros(epoch_micros(col))
-
-
-def wall_time_of(col: str | Column) -> Column:
-    """Back from ``as_utc_instant`` to a ``timestamp_ntz`` wall time."""
-    c = F.col(col) if isinstance(col, str) else col
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.unix_micros(c)
-    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), micros / 1_000_000)

@@ -21,55 +21,63 @@ def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Col
     return 2 * radius_m * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-# A decimal number and a "lon lat" position.
-NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
-POSITION = rf"\s*{NUMBER}\s+{NUMBER}\s*"
+# The shapes of well-known text, with "#" for each list of positions in parentheses, and how many
+# positions each list must have; rings also end where they began.
+LIST_OF = r"\({0}(?:,{0})*\)"
+RINGS = LIST_OF.format("#")
+WKT_SHAPES = (
+    ("POINT", "#", 1, 1), ("LINESTRING", "#", 2, None), ("POLYGON", RINGS, 4, None), ("MULTIPOINT", f"(?:#|{RINGS})", 1, None),
+    ("MULTILINESTRING", RINGS, 2, None), ("MULTIPOLYGON", LIST_OF.format(RINGS), 4, None),
+)
 
 
-def _positions(body: Column) -> Column:
-    return F.split(body, ",")
+def _tidy(text: Column) -> Column:
+    """White space only where it separates numbers, and there a single space."""
+    return F.regexp_replace(F.regexp_replace(text, r"\s+", " "), r" ?([(),]) ?|^ | $", "$1")
 
 
-def _position_in_range(pos: Column) -> Column:
-    coords = F.split(F.trim(pos), r"\s+")
-    lon = coords.getItem(0).try_cast("double")
-    lat = coords.getItem(1).try_cast("double")
-    return (F.size(coords) == 2) & lon.between(-180, 180) & lat.between(-90, 90)
+def _position_in_range(position: Column) -> Column:
+    coords = F.split(position, " ")
+    lon, lat = (F.get(coords, F.lit(i)).try_cast("double") for i in (0, 1))
+    return F.coalesce((F.size(coords) == 2) & lon.between(-180, 180) & lat.between(-90, 90), F.lit(False))
+
+
+def _shape_ok(col: str | Column, kinds: tuple[str, ...] | None = None) -> Column:
+    text = _tidy(_c(col))
+    lists = F.transform(F.regexp_extract_all(text, F.lit(r"\(([^()]*)\)"), F.lit(1)), lambda x: F.split(x, ","))
+    frame = F.upper(F.regexp_replace(text, r"\([^()]*\)", "#"))
+    known = F.lit(False)
+    for name, pattern, least, most in WKT_SHAPES:
+        if kinds is None or name in kinds:
+            sized = F.forall(lists, lambda x: F.size(x).between(least, most or (1 << 31) - 1))
+            closed = F.forall(lists, lambda x: F.element_at(x, 1) == F.element_at(x, -1)) if least == 4 else F.lit(True)
+            known = known | (frame.rlike(f"^{name}{pattern}$") & sized & closed)
+    in_range = F.forall(lists, lambda x: F.forall(x, _position_in_range))
+    return F.when(text.isNotNull(), known & in_range)
 
 
 def wkt_point_ok(col: str | Column) -> Column:
     """True when the text is ``POINT(lon lat)``; null stays null."""
-    c = _c(col)
-    shape_ok = c.rlike(rf"(?i)^\s*POINT\s*\({POSITION}\)\s*$")
-    body = F.regexp_extract(c, r"\(([^()]*)\)", 1)
-    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(
-        shape_ok & F.coalesce(_position_in_range(body), F.lit(False)))
+    return _shape_ok(col, ("POINT",))
 
 
 def wkt_linestring_ok(col: str | Column) -> Column:
     """True when the text is a ``LINESTRING`` of two or more positions in range."""
-    c = _c(col)
-    shape_ok = c.rlike(rf"(?i)^\s*LINESTRING\s*\({POSITION}(?:,{POSITION})+\)\s*$")
-    body = F.regexp_extract(c, r"\(([^()]*)\)", 1)
-    in_range = F.forall(_positions(body), _position_in_range)
-    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(
-        shape_ok & F.coalesce(in_range, F.lit(False)))
+    return _shape_ok(col, ("LINESTRING",))
 
 
 def wkt_ok(col: str | Column) -> Column:
-    """Point or line-string check, used for generic geography columns."""
-    c = _c(col)
-    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.coalesce(wkt_point_ok(c), F.lit(False)) | F.coalesce(wkt_linestring_ok(c), F.lit(False)))
+    """True for a well-formed point, line or polygon, or several of them, with positions in range."""
+    return _shape_ok(col)
 
 
 def point_lat(col: str | Column) -> Column:
     """Latitude of a WKT point (its second coordinate)."""
-    body = F.regexp_extract(_c(col), r"\(([^()]*)\)", 1)
-    return F.split(F.trim(body), r"\s+").getItem(1).try_cast("double")
+    body = F.regexp_extract(_tidy(_c(col)), r"\(([^()]*)\)", 1)
+    return F.split(body, " ").getItem(1).try_cast("double")
 
 
 def point_lon(col: str | Column) -> Column:
     """Longitude of a WKT point (its first coordinate)."""
-    body = F.regexp_extract(_c(col), r"\(([^()]*)\)", 1)
-    return F.split(F.trim(body), r"\s+").getItem(0).try_cast("double")
+    body = F.regexp_extract(_tidy(_c(col)), r"\(([^()]*)\)", 1)
+    return F.split(body, " ").getItem(0).try_cast("double")

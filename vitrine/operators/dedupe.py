@@ -61,7 +61,8 @@ def dedupe_by_composite_key(df: DataFrame, cols: Sequence[str], order: Sequence[
 
     This is how readings of a station and instant become one row: repeats and
     superseded transmissions collapse into the row that is greatest by
-    ``order``.
+    ``order``. Rows are grouped by the columns themselves, so a NULL part or a part that holds
+    ``sep`` never merges different keys.
     """
     keyed = df.withColumn(key_name, F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]))
-    return latest_per_key(keyed, key_name, order)
+    return latest_per_key(keyed, cols, order)

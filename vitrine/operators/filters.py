@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.clock import date_lit, padded_time
+from vitrine.functions.clock import date_lit, time_of_day_seconds
 
 
 def filter_closed_days(df: DataFrame, col: str, today: dt.date) -> DataFrame:
@@ -51,17 +51,16 @@ def filter_date_and_hour(df: DataFrame, date_col: str, time_col: str,
     By default the date and the time of day are two independent tests, as the
     original satellite loads do: ``date >= mark.date`` and
     ``time >= mark.hour:00:00`` on every date. ``continuous=True`` compares
-    date and time together instead.
+    date and time together instead. Rows whose time can't be read are left out.
     """
     if mark is None:
         return df
-    hour_text = f"{mark.hour:02d}:00:00"
-    time_text = padded_time(time_col)
+    in_time = time_of_day_seconds(time_col) >= mark.hour * 3600
     if continuous:
         later_day = F.col(date_col) > date_lit(mark.date())
-        same_day = (F.col(date_col) == date_lit(mark.date())) & (time_text >= F.lit(hour_text))
+        same_day = (F.col(date_col) == date_lit(mark.date())) & in_time
         return df.where(later_day | same_day)
-    return df.where((F.col(date_col) >= date_lit(mark.date())) & (time_text >= F.lit(hour_text)))
+    return df.where((F.col(date_col) >= date_lit(mark.date())) & in_time)
 
 
 def seen_by(df: DataFrame, arrival_col: str, clock: dt.datetime, strict: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,14 +49,21 @@ def _changed_since(spark: SparkSession, target: Target, batch: DataFrame, since)
     return batch.exceptAll(published)
 
 
-def check_source_schema(spark: SparkSession, target: Target, batch: DataFrame) -> None:
-    """Stop an incremental run when the source lost a published column."""
+def as_published(spark: SparkSession, target: Target, batch: DataFrame) -> DataFrame:
+    """``batch`` with the columns the target publishes, and no others.
+
+    A column that the source gained stays out until someone publishes it; one that it lost, or
+    whose type changed, stops the load.
+    """
     from vitrine.analytics.quality import require_published_columns
     try:
         published = spark.read.parquet(target.path).drop(BUCKET).schema
-    except Exception:  # an empty target has no file to read a schema from
-        return
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return batch  # the target has no rows and no files yet
     require_published_columns(batch.schema, published, target.path)
+    return batch.select(*published.names)
 
 
 def load_closed_day_append(spark: SparkSession, source: DataFrame, target: Target,
@@ -71,8 +79,8 @@ def load_closed_day_append(spark: SparkSession, source: DataFrame, target: Targe
     if _first_run(spark, target, full_refresh):
         sinks.replace(target, batch)
         return batch
-    check_source_schema(spark, target, batch)
-    mark = _mark(spark, target, source.schema, today)
+    batch = as_published(spark, target, batch)
+    mark = _mark(spark, target, batch.schema, today)
     batch = filters.filter_after(batch, col, mark)
     sinks.append(target, batch)
     return batch
@@ -86,8 +94,8 @@ def load_closed_day_upsert(spark: SparkSession, source: DataFrame, target: Targe
     if _first_run(spark, target, full_refresh):
         sinks.replace(target, batch)
         return batch
-    check_source_schema(spark, target, batch)
-    mark = _mark(spark, target, source.schema, today)
+    batch = as_published(spark, target, batch)
+    mark = _mark(spark, target, batch.schema, today)
     batch = filters.filter_after(batch, col, mark)
     sinks.upsert(spark, target, batch)
     return batch
@@ -106,7 +114,7 @@ def load_full_upsert(spark: SparkSession, source: DataFrame, target: Target,
     if _first_run(spark, target, full_refresh):
         sinks.replace(target, batch)
         return batch
-    check_source_schema(spark, target, batch)
+    batch = as_published(spark, target, batch)
     changed = batch.exceptAll(target.read(spark, batch.schema))
     sinks.upsert(spark, target, changed)
     return changed
@@ -130,7 +138,7 @@ def load_date_checkpoint(spark: SparkSession, source: DataFrame, target: Target,
         stored = sinks.read_checkpoint_table(spark, checkpoint_path)
         mark = None if stored is None else marks.read_checkpoint(stored, "checkpoint", today)
         batch = filters.filter_since(source, col, mark)
-        check_source_schema(spark, target, batch)
+        batch = as_published(spark, target, batch)
         batch = _changed_since(spark, target, batch, mark)
         sinks.upsert(spark, target, batch)
     if store_checkpoint:
@@ -156,7 +164,7 @@ def load_hour_checkpoint(spark: SparkSession, source: DataFrame, target: Target,
         stored = sinks.read_checkpoint_table(spark, checkpoint_path)
         mark = None if stored is None else marks.read_checkpoint(stored, "checkpoint", now)
         batch = filters.filter_date_and_hour(source, col, time_col, mark, continuous)
-        check_source_schema(spark, target, batch)
+        batch = as_published(spark, target, batch)
         batch = _changed_since(spark, target, batch, mark)
         sinks.upsert(spark, target, batch)
     sinks.write_checkpoint(spark, checkpoint_path, now)
@@ -178,8 +186,8 @@ def load_window_exclusive(spark: SparkSession, source: DataFrame, target: Target
     if _first_run(spark, target, full_refresh):
         sinks.replace(target, batch)
         return batch
-    check_source_schema(spark, target, batch)
-    lower = start if start is not None else _mark(spark, target, source.schema, end, floor)
+    batch = as_published(spark, target, batch)
+    lower = start if start is not None else _mark(spark, target, batch.schema, end, floor)
     batch = filters.filter_after(batch, col, lower)
     sinks.overwrite_buckets(target, batch)
     return batch
@@ -194,8 +202,8 @@ def load_window_inclusive(spark: SparkSession, source: DataFrame, target: Target
     if _first_run(spark, target, full_refresh):
         sinks.replace(target, batch)
         return batch
-    check_source_schema(spark, target, batch)
-    lower = start if start is not None else _mark(spark, target, source.schema, end)
+    batch = as_published(spark, target, batch)
+    lower = start if start is not None else _mark(spark, target, batch.schema, end)
     batch = filters.filter_since(batch, col, lower)
     sinks.overwrite_buckets(target, batch)
     return batch

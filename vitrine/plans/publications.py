@@ -78,6 +78,7 @@ def targets(root: str) -> dict[str, Target]:
                                    key=("id_estacao", "data_hora")),
         "attendance": Target(f"{r}/frequencia", "data_particao", "month"),
         "student_movements": Target(f"{r}/movimentacao", "data_particao", "year"),
+        "masked_movements": Target(f"{r}/movimentacao_mascarada", "data_particao", "year"),
         "stations": Target(f"{r}/estacoes"),
     }
 
@@ -220,6 +221,14 @@ def student_movements(spark: SparkSession, src_dir: str, root: str, clock: dt.da
                                         clock.date(), full_refresh)
 
 
+def masked_movements(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
+                     full_refresh: bool = False) -> DataFrame:
+    """``student_movements`` with enrolment number, name and tax number masked before any write."""
+    from vitrine.analytics.schools import mask_student_columns
+    return loads.load_closed_day_append(spark, mask_student_columns(spark, src_dir), targets(root)["masked_movements"],
+                                        clock.date(), full_refresh)
+
+
 def stations(spark: SparkSession, src_dir: str, root: str,
              table_name: str | None = None) -> DataFrame:
     """Station snapshot with table and column descriptions."""

@@ -191,6 +191,15 @@ def publish_student_movements_append(spark: SparkSession, src_dir: str,
     return _read(spark, "student_movements", root, batch)
 
 
+def publish_masked_movements(spark: SparkSession, src_dir: str,
+                             clocks: Sequence[T] = RUN_CLOCKS) -> DataFrame:
+    """Masked student-movement target after three closed-day appends."""
+    root = new_run_folder(spark, "masked_movements")
+    for clock in clocks:
+        batch = pub.masked_movements(spark, src_dir, root, clock)
+    return _read(spark, "masked_movements", root, batch)
+
+
 def publish_station_snapshot(spark: SparkSession, src_dir: str, runs: int = 2) -> DataFrame:
     """The snapshot is published twice; the second run must change nothing.
 
@@ -256,7 +265,7 @@ def validate_source_schema(spark: SparkSession, src_dir: str, clock: T = CYCLE_C
     ``renomeada`` (published under another name), ``retida`` (withheld on
     purpose), ``nova_na_fonte`` (not published),
     ``tipo_diferente`` or ``ausente_na_fonte``; the last two stop an
-    incremental load (see ``loads.check_source_schema``).
+    incremental load (see ``loads.as_published``).
     """
     from vitrine.analytics.quality import compare_schemas
     from vitrine.sources.tables import read_source

@@ -8,13 +8,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast
 # decisions, skew-join splitting, partition coalescing), dynamic partition
-# overwrite for partition-scoped writes and no web UI.
+# overwrite for partition-scoped writes, deletion of staged data nothing refers to, no web UI.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

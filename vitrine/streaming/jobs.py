@@ -7,11 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.clock import as_utc_instant, epoch_micros, instant, wall_time_of
+from vitrine.functions.clock import epoch_micros, instant
 from vitrine.operators.dedupe import latest_per_key
 from vitrine.operators.windows import US
 from vitrine.sinks import targets as sinks
 from vitrine.sinks.targets import BUCKET, Target
+from vitrine.sources.storage import path_exists
 from vitrine.streaming.runner import drain
 
 
@@ -63,28 +64,30 @@ def upsert_newest(spark: SparkSession, stream: DataFrame, target: Target, order:
 
 def latency_by_capture_hour(spark: SparkSession, stream: DataFrame, target: Target,
                             checkpoint: str, late_after_s: int = 300) -> None:
-    """Pings, late pings and worst delay per hour of arrival, as a stateful aggregation.
+    """Pings, late pings and worst delay per hour of arrival, however late a file comes.
 
-    The stream arrives in capture order, so a watermark on the capture time
-    lets the state of closed hours be dropped; each update replaces the hour's
-    published row.
+    Each micro-batch appends its own figures per hour to a table beside the target, with its
+    number, and the hours of the days it touched are added up again from there. A micro-batch
+    that runs twice appends equal rows, which count once.
     """
+    parts = Target(f"{target.path}-partes", "hora_captura", "day")
     delay = (epoch_micros("timestamp_captura") - epoch_micros("timestamp_gps")) / US
-    hour = as_utc_instant(F.date_trunc("hour", "timestamp_captura"))
-    agg = (stream.withColumn("_hora", hour).withWatermark("_hora", "1 hour")
-           .groupBy("_hora")
-           .agg(F.count(F.lit(1)).alias("pings"),
-                F.count_if(delay > late_after_s).alias("atrasados"),
-                F.max(delay).alias("atraso_max_s")))
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select(wall_time_of("_hora").alias("hora_captura"), "pings", "atrasados",
-                            "atraso_max_s")
-        sinks.upsert(spark, target, rows, check_duplicates=False)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.groupBy(F.date_trunc("hour", "timestamp_captura").alias("hora_captura"))
+                .agg(F.count(F.lit(1)).alias("pings"), F.count_if(delay > late_after_s).alias("atrasados"),
+                     F.max(delay).alias("atraso_max_s"))
+                .withColumn("lote", F.lit(batch_id).cast("bigint")).checkpoint(eager=True))
+        days = [r[0] for r in parts.with_bucket(rows).select(BUCKET).distinct().collect()]
+        if not days:
+            return
+        sinks.append(parts, rows)
+        hours = (parts.read_bucketed(spark, rows.schema).where(sinks.bucket_filter(days)).drop(BUCKET).distinct()
+                 .groupBy("hora_captura").agg(F.sum("pings").alias("pings"), F.sum("atrasados").alias("atrasados"),
+                                              F.max("atraso_max_s").alias("atraso_max_s")))
+        sinks.rewrite_buckets(spark, target, hours, days)
 
-    query = (agg.writeStream.outputMode("update").foreachBatch(apply)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    drain(stream, apply, checkpoint)
 
 
 def fleet_per_window(spark: SparkSession, stream: DataFrame, seen: Target, counts: Target,
@@ -93,21 +96,20 @@ def fleet_per_window(spark: SparkSession, stream: DataFrame, seen: Target, count
 
     The distinct (line, window, vehicle) triples are kept in a day-partitioned
     table instead of in-memory state; each micro-batch adds its new triples and
-    recounts only the days it touched.
+    recounts all days it has pings of, also those a stopped run had already added.
     """
     def apply(batch: DataFrame, _batch_id: int) -> None:
         triples = (batch.where(F.col("servico").isNotNull())
                    .select("servico", F.window("timestamp_gps", window).start.cast("timestamp_ntz")
-                           .alias("inicio_janela"), "id_veiculo").distinct())
-        current = _present(spark, seen, triples.schema)
-        if current is not None:
-            triples = triples.join(current.drop(BUCKET),
-                                   ["servico", "inicio_janela", "id_veiculo"], "left_anti")
-        triples = triples.checkpoint(eager=True)
+                           .alias("inicio_janela"), "id_veiculo").distinct().checkpoint(eager=True))
         days = [r[0] for r in seen.with_bucket(triples).select(BUCKET).distinct().collect()]
         if not days:
             return
-        sinks.append(seen, triples)
+        new, current = triples, _present(spark, seen, triples.schema)
+        if current is not None:
+            new = triples.join(current.where(sinks.bucket_filter(days)).drop(BUCKET),
+                               ["servico", "inicio_janela", "id_veiculo"], "left_anti").checkpoint(eager=True)
+        sinks.append(seen, new)
         scope = seen.read_bucketed(spark, triples.schema).where(sinks.bucket_filter(days))
         recount = scope.groupBy("servico", "inicio_janela").agg(
             F.count(F.lit(1)).alias("veiculos"))
@@ -125,11 +127,14 @@ def hourly_from_state(spark: SparkSession, stream: DataFrame, state: Target, hou
     For every micro-batch the keys' newest versions are merged into ``state``;
     the day buckets of ``hourly`` holding the batch's hours, before and after
     the change, are recomputed from ``state`` and replaced, so moved or
-    corrected rows leave their old hour.
+    corrected rows leave their old hour. These days are written down before the
+    state changes: a run that stops in between finds them when it is repeated.
+    An hour lies on the date of ``state.date_col``, which prunes the state read.
     """
     key = [state.key] if isinstance(state.key, str) else list(state.key)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        touched = f"{hourly.path}-dias/lote={batch_id}"
         newest = latest_per_key(batch, key, order)
         current = _present(spark, state, newest.schema)
         old_hours = None
@@ -141,10 +146,13 @@ def hourly_from_state(spark: SparkSession, stream: DataFrame, state: Target, hou
         hours = newest.select(hour_of(newest).alias("hora"))
         if old_hours is not None:
             hours = hours.unionByName(old_hours)
-        days = [r[0] for r in hours.select(F.to_date("hora")).distinct().collect() if r[0] is not None]
+        if not path_exists(spark, f"{touched}/_SUCCESS"):
+            hours.select(F.to_date("hora").alias("dia")).where("dia IS NOT NULL").distinct().write.mode("overwrite").parquet(touched)
+        days = [r[0] for r in spark.read.schema("dia date").parquet(touched).collect()]
         sinks.upsert(spark, state, newest, check_duplicates=False)
         if days:
-            scope = state.read(spark, newest.schema)
+            buckets = sorted({state.bucket_value(day) for day in days})
+            scope = state.read_bucketed(spark, newest.schema).where(sinks.bucket_filter(buckets)).drop(BUCKET)
             scope = scope.where(F.to_date(hour_of(scope)).isin(days))
             sinks.rewrite_buckets(spark, hourly, aggregate(scope), days)
 
