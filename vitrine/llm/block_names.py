@@ -24,11 +24,12 @@ def without_space(text: Column) -> Column:
 
 
 def sorted_names(values: DataFrame, stage: Stage, label: str) -> DataFrame:
-    """Number the distinct rows of ``values`` in sorted order as ``name``.
+    """Number the distinct rows of ``values`` as ``name``, in sorted order within each partition.
 
     The numbers are written, so every later step sees the same ones.
     """
-    return stage.write(values.distinct().orderBy(*values.columns).withColumn("name", F.monotonically_increasing_id()), label)
+    ordered = values.distinct().sortWithinPartitions(*values.columns)
+    return stage.write(ordered.withColumn("name", F.monotonically_increasing_id()), label)
 
 
 def text_names(blocks: DataFrame, stage: Stage) -> DataFrame:
