@@ -30,7 +30,7 @@ def test_conversations(spark, sf001):
 
 def test_forged_marks_and_odd_rows(spark):
     check(spark, [(1, i, ("user", "assistant")[i % 2], FORGED[i % len(FORGED)]) for i in range(21)]
-          + [(2, 0, None, None), (2, 0, "assistant", None), (2, None, "<|text|>\n", "z"), (3, 5, "user", "é😀"), (3, 5, "user", "é😀")])
+          + [(4, i, ("user", "assistant")[i % 2], f"t{i}") for i in range(300)] + [(2, 0, None, None), (2, 0, "assistant", None), (2, None, "<|text|>\n", "z"), (3, 5, "user", "é😀"), (3, 5, "user", "é😀")])
     assert r.conversation_digests(spark.createDataFrame([], TURNS)).count() == 0
 
 

@@ -48,32 +48,38 @@ def branch_paths(messages: DataFrame, stage: Stage, branches: int | None = None)
     """
     nodes = messages.select("conv_id", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = nodes.select("conv_id", F.col("message").alias("parent"), F.lit(True).alias("known")).distinct()
+    # A message leaves the search as soon as its path has reached a root, so a step costs as
+    # much as there are longer paths.
     reach = stage.write(
         nodes.join(known, ["conv_id", "parent"], "left")
         .select("conv_id", "message", F.when(F.col("known") & (F.col("parent") < F.col("message")), F.col("parent")).alias("up"),
                 "score", F.lit(1).alias("length")), "reach-0")
-    jumps = [reach]
+    linked, rooted, jumps = reach, reach.where("up is null"), []
     while not reach.where("up is not null").isEmpty():
-        above = reach.select("conv_id", F.col("message").alias("up"), F.col("up").alias("next"),
-                             F.col("score").alias("more"), F.col("length").alias("longer"))
+        jumps.append(reach.where("up is not null"))
+        above = rooted.unionByName(jumps[-1]).select(
+            "conv_id", F.col("message").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("length").alias("longer"))
         reach = stage.write(
-            reach.join(above, ["conv_id", "up"], "left")
-            .select("conv_id", "message", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                    (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length")), f"reach-{len(jumps)}")
-        jumps.append(reach)
-    answered = jumps[0].where("up is not null").select("conv_id", F.col("up").alias("message")).distinct()
-    leaves = reach.join(answered, ["conv_id", "message"], "left_anti")
+            jumps[-1].join(above, ["conv_id", "up"])
+            .select("conv_id", "message", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+                    (F.col("length") + F.col("longer")).alias("length")), f"reach-{len(jumps)}")
+        rooted = rooted.unionByName(reach.where("up is null"))
+    answered = linked.where("up is not null").select("conv_id", F.col("up").alias("message")).distinct()
+    leaves = rooted.join(answered, ["conv_id", "message"], "left_anti")
     best = Window.partitionBy("conv_id").orderBy((F.col("score") / F.col("length")).desc(), "message")
     ranked = leaves.withColumn("rank", F.row_number().over(best))
     if branches is not None:
         ranked = ranked.where(F.col("rank") <= branches)
-    paths = ranked.select("conv_id", "rank", "message", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1)).alias("above"))
-    for step, table in enumerate(jumps[:-1]):
+    paths = stage.write(ranked.select("conv_id", "rank", "message", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1)).alias("above")), "paths")
+    found = paths.where("above = 0")
+    for step, table in enumerate(jumps):
         there = table.select("conv_id", "message", F.col("up").alias("ancestor"))
         far = F.col("above").bitwiseAND(1 << step) != 0
-        paths = (paths.join(there, ["conv_id", "message"])
-                 .withColumn("message", F.when(far, F.col("ancestor")).otherwise(F.col("message"))).drop("ancestor"))
-    return paths.select("conv_id", "rank", (F.col("length") - F.col("above")).alias("place"), "message")
+        paths = stage.write(
+            paths.where(F.col("above") >= 1 << step).join(there, ["conv_id", "message"])
+            .withColumn("message", F.when(far, F.col("ancestor")).otherwise(F.col("message"))).drop("ancestor"), f"paths-{step}")
+        found = found.unionByName(paths.where(F.col("above") < 2 << step))
+    return found.select("conv_id", "rank", (F.col("length") - F.col("above")).alias("place"), "message")
 
 
 def format_branches(messages: DataFrame, branches: int | None = None) -> DataFrame:
