@@ -5,12 +5,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.__main__ import main
 from vitrine.analytics import conformity, schools, tickets
+from vitrine.analytics.quality import MissingPublishedColumn
 from vitrine.functions.clock import time_of_day_seconds
 from vitrine.functions.geo import wkt_ok
 from vitrine.operators.aggregates import exact_median
 from vitrine.operators.dedupe import dedupe_by_composite_key
 from vitrine.plans import loads, publications, schedules
+from vitrine.plans.dictionary import PUBLICATIONS
 from vitrine.session import new_run_folder
 from vitrine.sinks import targets as sinks
 from vitrine.sinks.targets import Target
@@ -132,3 +135,35 @@ def test_streams_stopped_before_their_counts_catch_up(spark, monkeypatch):
     assert [r.veiculos for r in spark.read.parquet(f"{root}/fleet").collect()] == [2]
     assert sorted((r.hora_captura, r.pings) for r in spark.read.parquet(f"{root}/delay").collect()) == [(at(2), 1), (at(30), 2)]
     assert sorted((r.hora, r.ocorrencias) for r in spark.read.parquet(f"{root}/hourly").collect()) == [(at(1), 1), (at(50), 1)]
+
+
+def test_first_loads_publish_listed_columns_only(spark, sf001, tmp_path):
+    rain = read_source(spark, sf001, "leitura_chuva")
+    clock = dt.datetime(2023, 4, 1, 6)
+    rain.withColumn("cpf", F.lit("1")).write.parquet(f"{tmp_path}/more/leitura_chuva.parquet")
+    publications.rain_readings(spark, f"{tmp_path}/more", f"{tmp_path}/open", clock)
+    published = publications.targets(f"{tmp_path}/open")["rain_readings"].read(spark)
+    assert published.columns == rain.columns and published.count() > 0
+    rain.drop("horario").write.parquet(f"{tmp_path}/less/leitura_chuva.parquet")
+    with pytest.raises(MissingPublishedColumn, match="horario"):
+        publications.rain_readings(spark, f"{tmp_path}/less", f"{tmp_path}/open-2", clock)
+
+
+def test_plan_load_stops_at_malformed_shapes_if_asked(spark, sf001, tmp_path):
+    plan = read_source(spark, sf001, "viagem_planejada").limit(5)
+    plan.withColumn("start_pt", F.lit("PONT(1 2)")).write.parquet(f"{tmp_path}/raw/viagem_planejada.parquet")
+    load = ["publish", "planned_trips", "--source", f"{tmp_path}/raw", "--root", f"{tmp_path}/open", "--end", "2023-03-31"]
+    with pytest.raises(ValueError):
+        main([*load, "--require-valid-geometry"])
+    assert not publications.targets(f"{tmp_path}/open")["planned_trips"].exists(spark)
+    main(load)
+    assert publications.targets(f"{tmp_path}/open")["planned_trips"].exists(spark)
+
+
+def test_dictionary_describes_every_published_column(spark, sf001):
+    rows = schedules.describe_publications(spark, sf001).collect()
+    assert len({r.alvo for r in rows}) == 14 and len({(r.alvo, r.coluna) for r in rows}) == len(rows)
+    for name in {r.alvo for r in rows}:
+        own = [r for r in rows if r.alvo == name]
+        assert [f"{r.coluna} {r.tipo}" for r in own] == list(PUBLICATIONS[name].columns)
+        assert len({r.descricao_tabela for r in own}) == 1 and all(r.descricao_tabela and r.descricao for r in own)

@@ -170,18 +170,19 @@ def test_validate_source_schema_reports_withheld_columns(spark, folder):
     assert states[("bus_gps", "status")] == "retida"
     assert states[("completed_trips", "servico")] == "renomeada"
     assert states[("completed_trips", "datetime_processamento")] == "nova_na_fonte"
-    assert all(s in ("ok", "renomeada", "retida", "nova_na_fonte") for s in states.values())
+    assert states[("weather_readings", "precipitacao")] == "convertida" and states[("weather_readings", "data_particao")] == "calculada"
+    assert all(s in ("ok", "renomeada", "convertida", "calculada", "retida", "nova_na_fonte") for s in states.values())
 
 
 def test_station_snapshot_carries_descriptions(spark, folder):
-    from vitrine.plans.publications import STATION_COLUMN_DOCS, STATION_TABLE_DOC
+    from vitrine.plans.dictionary import PUBLICATIONS
     out = schedules.publish_station_snapshot(spark, folder)
     src = frame(folder, "estacao")
     assert out.count() == len(src) and out.columns == list(src.columns)
     for f in out.schema.fields:
-        assert f.metadata.get("comment") == STATION_COLUMN_DOCS[f.name]
+        assert f.metadata.get("comment") == PUBLICATIONS["stations"].comments[f.name]
     table = [t for t in spark.catalog.listTables() if t.name.startswith("estacoes_")]
-    assert table and all(t.description == STATION_TABLE_DOC for t in table)
+    assert table and all(t.description == PUBLICATIONS["stations"].description for t in table)
 
 
 def test_reconstructed_trips_recover_published_ones(spark, sf001):

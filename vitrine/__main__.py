@@ -29,7 +29,8 @@ PUBLICATIONS = {
     "incidents_upsert": (pub.incidents_upsert, "clock"), "tickets": (pub.tickets, "clock"),
     "rain_readings": (pub.rain_readings, "clock"), "satellite_cells": (pub.satellite_cells, "clock"),
     "weather_readings": (pub.weather_readings, "clock"), "attendance": (pub.attendance, "clock"),
-    "student_movements": (pub.student_movements, "clock"), "stations": (pub.stations, None),
+    "student_movements": (pub.student_movements, "clock"),
+    "masked_movements": (pub.masked_movements, "clock"), "stations": (pub.stations, None),
 }
 # Report modules searched for a function of (spark, source folder).
 REPORT_MODULES = ("gps", "trips", "conformity", "routes", "rain", "satellite", "weather",
@@ -44,6 +45,8 @@ def _args(argv=None):
         if name == "publish":
             c.add_argument("name", choices=sorted(PUBLICATIONS))
             c.add_argument("--start", type=dt.date.fromisoformat)
+            c.add_argument("--require-valid-geometry", action="store_true",
+                           help="planned_trips: stop while a route shape or terminal is malformed")
         c.add_argument("--source", required=True)
         c.add_argument("--root", required=True)
         c.add_argument("--clock", type=dt.datetime.fromisoformat)
@@ -72,12 +75,13 @@ def main(argv=None) -> None:
     clock = a.clock or local_now()
     end = a.end or (clock.date() - dt.timedelta(days=1))
     if a.command == "cycle":
-        for row in run_publication_cycle_into(spark, a.source, a.root, clock, end).collect():
+        for row in run_publication_cycle_into(spark, a.source, a.root, clock, end, weather=True).collect():
             print(f"{row.alvo}\t{row.linhas}")
         return
     func, kind = PUBLICATIONS[a.name]
     if kind == "end":
-        func(spark, a.source, a.root, end, start=a.start)
+        strict = {"require_valid_geometry": a.require_valid_geometry} if a.name == "planned_trips" else {}
+        func(spark, a.source, a.root, end, start=a.start, **strict)
     elif kind == "clock":
         func(spark, a.source, a.root, clock)
     else:

@@ -58,10 +58,13 @@ def check_key_conflicts(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def compare_schemas(source: StructType, published: StructType, table: str, target: str,
-                    withheld: tuple[str, ...] = (), renamed: dict[str, str] | None = None) -> list[tuple]:
+                    withheld: tuple[str, ...] = (), renamed: dict[str, str] | None = None,
+                    typed_from_text: bool = False, derived: tuple[str, ...] = ()) -> list[tuple]:
     """Column-by-column comparison of a source with its published table.
 
-    ``renamed`` maps published names to the source columns they come from.
+    ``renamed`` maps published names to the source columns they come from. With
+    ``typed_from_text`` the load gives text columns their published type.
+    ``derived`` columns come from no single source column.
     """
     renamed = renamed or {}
     src = {f.name: f.dataType.simpleString() for f in source.fields}
@@ -71,8 +74,12 @@ def compare_schemas(source: StructType, published: StructType, table: str, targe
     pub = {f.name: f.dataType.simpleString() for f in published.fields}
     rows = []
     for name, typ in pub.items():
-        if name not in src:
+        if name in derived:
+            rows.append((table, target, name, None, typ, "calculada"))
+        elif name not in src:
             rows.append((table, target, name, None, typ, "ausente_na_fonte"))
+        elif src[name] != typ and typed_from_text and src[name] == "string":
+            rows.append((table, target, name, src[name], typ, "convertida"))
         elif src[name] != typ:
             rows.append((table, target, name, src[name], typ, "tipo_diferente"))
         else:
@@ -88,9 +95,11 @@ class MissingPublishedColumn(ValueError):
     """A published column is absent from (or changed type in) the source."""
 
 
-def require_published_columns(source: StructType, published: StructType, target: str) -> None:
-    """Stop an incremental load whose source lost a published column."""
-    bad = [r for r in compare_schemas(source, published, "", target)
+def require_published_columns(source: StructType, published: StructType, target: str,
+                              renamed: dict[str, str] | None = None, typed_from_text: bool = False,
+                              derived: tuple[str, ...] = ()) -> None:
+    """Stop a load whose source lost a published column."""
+    bad = [r for r in compare_schemas(source, published, "", target, (), renamed, typed_from_text, derived)
            if r[5] in ("ausente_na_fonte", "tipo_diferente")]
     if bad:
         raise MissingPublishedColumn(f"{target}: " + ", ".join(f"{r[2]} ({r[5]})" for r in bad))

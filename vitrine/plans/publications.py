@@ -9,14 +9,17 @@ tables. Loads are independent of each other and may run in any order.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.columns import drop_columns, fill_null_column, select_rename
+from vitrine.analytics.quality import require_published_columns
+from vitrine.operators.columns import fill_null_column, select_rename
 from vitrine.operators.conform import WEATHER_SPEC, conform_table
 from vitrine.operators.dedupe import latest_per_key
 from vitrine.plans import loads, views
+from vitrine.plans.dictionary import PUBLICATIONS
 from vitrine.sinks import targets as sinks
 from vitrine.sinks.targets import Target
 from vitrine.sources.tables import read_source
@@ -25,42 +28,12 @@ from vitrine.sources.tables import read_source
 CARNIVAL_2023 = ((dt.date(2023, 2, 17), dt.date(2023, 2, 22)),)
 # Subsidy marks are searched among days from this date on.
 SUBSIDY_MARK_FLOOR = dt.date(2022, 6, 1)
-# GPS columns that are not published.
-GPS_WITHHELD = ("flag_em_operacao", "flag_trajeto_correto", "flag_trajeto_correto_hist", "status")
-# Ticket column that is not published (free text with personal data).
-TICKET_WITHHELD = ("descricao",)
-# Allow-listed trip columns in published order: (source column, published name).
-TRIP_COLUMNS = (
-    ("data", "data"), ("consorcio", "consorcio"), ("id_empresa", "id_empresa"),
-    ("id_veiculo", "id_veiculo"), ("id_viagem", "id_viagem"), ("servico_informado", "servico"),
-    ("shape_id", "shape_id"), ("sentido", "sentido"), ("datetime_partida", "datetime_partida"),
-    ("datetime_chegada", "datetime_chegada"), ("tempo_viagem", "tempo_viagem"),
-    ("distancia_planejada", "distancia_planejada"), ("versao_modelo", "versao_modelo"),
-)
-
-STATION_TABLE_DOC = "Rain-gauge and weather stations of the city, one row per station."
-STATION_COLUMN_DOCS = {
-    "id_estacao": "Station identifier.",
-    "nome_estacao": "Station name.",
-    "rede": "Network: pluviometrica (rain gauges) or meteorologica (weather).",
-    "fonte": "Agency that runs the station.",
-    "latitude": "Latitude in decimal degrees.",
-    "longitude": "Longitude in decimal degrees.",
-    "cota": "Altitude in metres.",
-    "x": "UTM easting in metres.",
-    "y": "UTM northing in metres.",
-    "endereco": "Street address.",
-    "situacao": "Operating status.",
-    "data_inicio_operacao": "Date the station started operating.",
-    "data_atualizacao": "Date the record was last updated.",
-    "bairro": "Neighbourhood (not delivered by every source).",
-}
 
 
 def targets(root: str) -> dict[str, Target]:
-    """The published tables under ``root``."""
+    """The published tables under ``root``, with the descriptions that are written into them."""
     r = root.rstrip("/")
-    return {
+    places = {
         "subsidy_days": Target(f"{r}/subsidio_onibus", "data", "day"),
         "planned_trips": Target(f"{r}/viagem_planejada_onibus", "data", "day"),
         "completed_trips": Target(f"{r}/viagem_onibus", "data", "day", key="id_viagem"),
@@ -81,6 +54,8 @@ def targets(root: str) -> dict[str, Target]:
         "masked_movements": Target(f"{r}/movimentacao_mascarada", "data_particao", "year"),
         "stations": Target(f"{r}/estacoes"),
     }
+    return {name: replace(target, description=PUBLICATIONS[name].description, comments=PUBLICATIONS[name].comments)
+            for name, target in places.items()}
 
 
 def checkpoint_path(root: str, name: str) -> str:
@@ -88,10 +63,22 @@ def checkpoint_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/_checkpoints/{name}"
 
 
+def approved_source(spark: SparkSession, src_dir: str, name: str, also: tuple[str, ...] = ()) -> DataFrame:
+    """The source of a publication with the columns that get published, and ``also`` those that choose rows.
+
+    Other columns stay out, also on a first run. A published column that the source lost, or whose
+    type changed, stops the load.
+    """
+    entry = PUBLICATIONS[name]
+    source = read_source(spark, src_dir, entry.source)
+    require_published_columns(source.schema, entry.schema, name, entry.renamed, entry.typed_from_text, entry.derived)
+    return source.select(*entry.source_columns, *also)
+
+
 def subsidy_days(spark: SparkSession, src_dir: str, root: str, end: dt.date,
                  start: dt.date | None = None, full_refresh: bool = False) -> DataFrame:
     """Daily line subsidy: exclusive window to ``end``, carnival out, penalty NULL as 0."""
-    src = read_source(spark, src_dir, "sumario_servico_dia")
+    src = approved_source(spark, src_dir, "subsidy_days")
     src = fill_null_column(src, "valor_penalidade", 0)
     return loads.load_window_exclusive(spark, src, targets(root)["subsidy_days"], end, start,
                                        CARNIVAL_2023, SUBSIDY_MARK_FLOOR, full_refresh)
@@ -105,7 +92,7 @@ def planned_trips(spark: SparkSession, src_dir: str, root: str, end: dt.date,
     With ``require_valid_geometry`` the load stops while any route shape or
     terminal point in the source is malformed.
     """
-    src = read_source(spark, src_dir, "viagem_planejada")
+    src = approved_source(spark, src_dir, "planned_trips")
     if require_valid_geometry:
         from vitrine.analytics.routes import require_valid_route_geometries
         require_valid_route_geometries(src)
@@ -117,24 +104,23 @@ def completed_trips(spark: SparkSession, src_dir: str, root: str, end: dt.date,
                     start: dt.date | None = None, processed_before: dt.date | None = None,
                     full_refresh: bool = False) -> DataFrame:
     """Completed trips, allow-listed and renamed, restating the last published day."""
-    src = views.trips_view(read_source(spark, src_dir, "viagem_completa"), processed_before)
-    src = select_rename(src, TRIP_COLUMNS)
+    entry = PUBLICATIONS["completed_trips"]
+    src = views.trips_view(approved_source(spark, src_dir, "completed_trips", ("datetime_processamento",)), processed_before)
+    src = select_rename(src, zip(entry.source_columns, entry.comments))
     return loads.load_window_inclusive(spark, src, targets(root)["completed_trips"], end, start,
                                        full_refresh)
 
 
 def bus_gps(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime) -> DataFrame:
     """Bus GPS rebuilt from all closed days, four columns withheld."""
-    src = views.gps_view(read_source(spark, src_dir, "posicao_gps"), clock, "ONIBUS")
-    return loads.load_closed_day_rebuild(spark, src, targets(root)["bus_gps"], clock.date(),
-                                         GPS_WITHHELD)
+    src = views.gps_view(approved_source(spark, src_dir, "bus_gps"), clock, "ONIBUS")
+    return loads.load_closed_day_rebuild(spark, src, targets(root)["bus_gps"], clock.date())
 
 
 def brt_gps(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
             full_refresh: bool = False) -> DataFrame:
     """BRT GPS: closed days past the table's own mark are appended."""
-    src = views.gps_view(read_source(spark, src_dir, "posicao_gps"), clock, "BRT")
-    src = drop_columns(src, GPS_WITHHELD)
+    src = views.gps_view(approved_source(spark, src_dir, "brt_gps"), clock, "BRT")
     return loads.load_closed_day_append(spark, src, targets(root)["brt_gps"], clock.date(),
                                         full_refresh)
 
@@ -142,7 +128,7 @@ def brt_gps(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
 def incidents_append(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
                      full_refresh: bool = False) -> DataFrame:
     """Incidents of closed days past the target's mark, appended (month buckets)."""
-    src = views.incidents_view(read_source(spark, src_dir, "ocorrencia"), clock)
+    src = views.incidents_view(approved_source(spark, src_dir, "incidents_append"), clock)
     return loads.load_closed_day_append(spark, src, targets(root)["incidents_append"],
                                         clock.date(), full_refresh)
 
@@ -150,7 +136,7 @@ def incidents_append(spark: SparkSession, src_dir: str, root: str, clock: dt.dat
 def incidents_upsert(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
                      full_refresh: bool = False) -> DataFrame:
     """Incidents of closed days past the mark, merged on ``id_evento`` (month buckets)."""
-    src = views.incidents_view(read_source(spark, src_dir, "ocorrencia"), clock)
+    src = views.incidents_view(approved_source(spark, src_dir, "incidents_upsert"), clock)
     return loads.load_closed_day_upsert(spark, src, targets(root)["incidents_upsert"],
                                         clock.date(), full_refresh)
 
@@ -158,15 +144,14 @@ def incidents_upsert(spark: SparkSession, src_dir: str, root: str, clock: dt.dat
 def tickets(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime | None,
             full_refresh: bool = False) -> DataFrame:
     """The whole ticket source merged on ``id_chamado`` each run, description withheld."""
-    src = views.tickets_view(read_source(spark, src_dir, "chamado"), clock)
-    return loads.load_full_upsert(spark, src, targets(root)["tickets"], TICKET_WITHHELD,
-                                  full_refresh)
+    src = views.tickets_view(approved_source(spark, src_dir, "tickets"), clock)
+    return loads.load_full_upsert(spark, src, targets(root)["tickets"], full_refresh=full_refresh)
 
 
 def rain_readings(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
                   full_refresh: bool = False, store_checkpoint: bool = True) -> DataFrame:
     """Rain readings merged on ``primary_key`` from the stored date checkpoint."""
-    src = views.rain_view(read_source(spark, src_dir, "leitura_chuva"), clock)
+    src = views.rain_view(approved_source(spark, src_dir, "rain_readings"), clock)
     return loads.load_date_checkpoint(spark, src, targets(root)["rain_readings"],
                                       checkpoint_path(root, "rain_readings"), clock.date(),
                                       full_refresh, store_checkpoint)
@@ -175,7 +160,7 @@ def rain_readings(spark: SparkSession, src_dir: str, root: str, clock: dt.dateti
 def satellite_cells(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
                     full_refresh: bool = False) -> DataFrame:
     """Satellite cells merged on ``primary_key`` from the datetime checkpoint."""
-    src = views.satellite_view(read_source(spark, src_dir, "celula_satelite"), clock)
+    src = views.satellite_view(approved_source(spark, src_dir, "satellite_cells"), clock)
     return loads.load_hour_checkpoint(spark, src, targets(root)["satellite_cells"],
                                       checkpoint_path(root, "satellite_cells"), "horario",
                                       clock, full_refresh=full_refresh)
@@ -183,7 +168,7 @@ def satellite_cells(spark: SparkSession, src_dir: str, root: str, clock: dt.date
 
 def typed_weather(spark: SparkSession, src_dir: str) -> DataFrame:
     """Raw weather text typed by the weather specification, with its date bucket."""
-    raw = read_source(spark, src_dir, "meteorologia_bruta")
+    raw = approved_source(spark, src_dir, "weather_readings")
     typed = conform_table(raw, WEATHER_SPEC).distinct()
     return typed.withColumn("data_particao", F.to_date("data_hora"))
 
@@ -208,7 +193,7 @@ def weather_readings(spark: SparkSession, src_dir: str, root: str, clock: dt.dat
 def attendance(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
                full_refresh: bool = False) -> DataFrame:
     """Monthly attendance rows of closed days past the mark, appended (month buckets)."""
-    src = read_source(spark, src_dir, "frequencia")
+    src = approved_source(spark, src_dir, "attendance")
     return loads.load_closed_day_append(spark, src, targets(root)["attendance"], clock.date(),
                                         full_refresh)
 
@@ -216,7 +201,7 @@ def attendance(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
 def student_movements(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
                       full_refresh: bool = False) -> DataFrame:
     """Enrolment movements of closed days past the mark, appended (year buckets)."""
-    src = read_source(spark, src_dir, "movimentacao_aluno")
+    src = approved_source(spark, src_dir, "student_movements")
     return loads.load_closed_day_append(spark, src, targets(root)["student_movements"],
                                         clock.date(), full_refresh)
 
@@ -224,14 +209,13 @@ def student_movements(spark: SparkSession, src_dir: str, root: str, clock: dt.da
 def masked_movements(spark: SparkSession, src_dir: str, root: str, clock: dt.datetime,
                      full_refresh: bool = False) -> DataFrame:
     """``student_movements`` with enrolment number, name and tax number masked before any write."""
-    from vitrine.analytics.schools import mask_student_columns
-    return loads.load_closed_day_append(spark, mask_student_columns(spark, src_dir), targets(root)["masked_movements"],
-                                        clock.date(), full_refresh)
+    from vitrine.analytics.schools import mask_personal
+    src = mask_personal(approved_source(spark, src_dir, "masked_movements"))
+    return loads.load_closed_day_append(spark, src, targets(root)["masked_movements"], clock.date(), full_refresh)
 
 
 def stations(spark: SparkSession, src_dir: str, root: str,
              table_name: str | None = None) -> DataFrame:
     """Station snapshot with table and column descriptions."""
-    src = read_source(spark, src_dir, "estacao")
-    return sinks.publish_documented(spark, targets(root)["stations"], src, STATION_TABLE_DOC,
-                                    STATION_COLUMN_DOCS, table_name)
+    src = approved_source(spark, src_dir, "stations")
+    return sinks.publish_documented(spark, targets(root)["stations"], src, table_name)

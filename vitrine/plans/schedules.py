@@ -16,9 +16,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.analytics.quality import compare_schemas
 from vitrine.plans import publications as pub
+from vitrine.plans.dictionary import PUBLICATIONS
 from vitrine.session import new_run_folder
 from vitrine.sinks import targets as sinks
+from vitrine.sources.tables import read_source
 
 T = dt.datetime
 D = dt.date
@@ -221,9 +224,11 @@ def run_publication_cycle(spark: SparkSession, src_dir: str, clock: T = CYCLE_CL
 
 
 def run_publication_cycle_into(spark: SparkSession, src_dir: str, root: str, clock: T,
-                               end: D, parallel_loads: int = 8) -> DataFrame:
+                               end: D, parallel_loads: int = 8, weather: bool = False) -> DataFrame:
     """Run every publication once under ``root``; loads are independent and run concurrently.
 
+    The weather stations deliver on a schedule of their own; ``weather`` includes them.
+
     Each load is a driver-side sequence of small Spark jobs (mark, batch,
     write); several of them are submitted at once from a thread pool so the
     executors stay busy. Returns each target's row count.
@@ -245,6 +250,8 @@ def run_publication_cycle_into(spark: SparkSession, src_dir: str, root: str, clo
         "student_movements": lambda: pub.student_movements(spark, src_dir, root, clock),
         "stations": lambda: pub.stations(spark, src_dir, root),
     }
+    if weather:
+        runs["weather_readings"] = lambda: pub.weather_readings(spark, src_dir, root, clock)
     with ThreadPoolExecutor(max_workers=parallel_loads) as pool:
         futures = {name: pool.submit(run) for name, run in runs.items()}
         schemas = {name: f.result().schema for name, f in futures.items()}
@@ -257,42 +264,39 @@ def run_publication_cycle_into(spark: SparkSession, src_dir: str, root: str, clo
     return counts
 
 
-def validate_source_schema(spark: SparkSession, src_dir: str, clock: T = CYCLE_CLOCK,
-                           end: D = CYCLE_END) -> DataFrame:
-    """Publish every table once, then compare each source's columns with its target's.
+def validate_source_schema(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Compare the columns of every source with those that get published, before any load.
 
     One row per source or published column: ``situacao`` is ``ok``,
-    ``renomeada`` (published under another name), ``retida`` (withheld on
-    purpose), ``nova_na_fonte`` (not published),
-    ``tipo_diferente`` or ``ausente_na_fonte``; the last two stop an
-    incremental load (see ``loads.as_published``).
+    ``renomeada`` (published under another name), ``convertida`` (text that the
+    load gives a type), ``calculada`` (made by the load), ``retida`` (withheld on
+    purpose), ``nova_na_fonte`` (not published), ``tipo_diferente`` or
+    ``ausente_na_fonte``; the last two stop a load. Only schemas are read.
     """
-    from vitrine.analytics.quality import compare_schemas
-    from vitrine.sources.tables import read_source
-    root = new_run_folder(spark, "schema_check")
-    run_publication_cycle_into(spark, src_dir, root, clock, end)
-    tables = pub.targets(root)
-    sources = {
-        "subsidy_days": ("sumario_servico_dia", ()), "planned_trips": ("viagem_planejada", ()),
-        "completed_trips": ("viagem_completa", ()), "bus_gps": ("posicao_gps", pub.GPS_WITHHELD),
-        "brt_gps": ("posicao_gps", pub.GPS_WITHHELD), "incidents_append": ("ocorrencia", ()),
-        "incidents_upsert": ("ocorrencia", ()), "tickets": ("chamado", pub.TICKET_WITHHELD),
-        "rain_readings": ("leitura_chuva", ()), "satellite_cells": ("celula_satelite", ()),
-        "attendance": ("frequencia", ()), "student_movements": ("movimentacao_aluno", ()),
-        "stations": ("estacao", ()),
-    }
     rows = []
-    for name, (table, withheld) in sources.items():
-        published = spark.read.parquet(tables[name].path).drop(sinks.BUCKET).schema
-        source = read_source(spark, src_dir, table).schema
-        renamed = {dst: src for src, dst in pub.TRIP_COLUMNS if src != dst} \
-            if name == "completed_trips" else None
-        rows += compare_schemas(source, published, table, name, withheld, renamed)
+    for name, entry in PUBLICATIONS.items():
+        source = read_source(spark, src_dir, entry.source).schema
+        rows += compare_schemas(source, entry.schema, entry.source, name, entry.withheld, entry.renamed,
+                                entry.typed_from_text, entry.derived)
     schema = ("tabela string, alvo string, coluna string, tipo_fonte string, "
               "tipo_publicado string, situacao string")
     return spark.createDataFrame(rows, schema)
 
 
+def describe_publications(spark: SparkSession, src_dir: str, clock: T = CYCLE_CLOCK,
+                          end: D = CYCLE_END) -> DataFrame:
+    """Publish every table with its descriptions and list them: the data dictionary of the open data.
+
+    Names, types and descriptions are those that readers of the published files see.
+    """
+    root = new_run_folder(spark, "dictionary")
+    published = run_publication_cycle_into(spark, src_dir, root, clock, end, weather=True)
+    tables = pub.targets(root)
+    rows = [(row.alvo, name, kind, table, text) for row in published.select("alvo").collect()
+            for name, kind, table, text in sinks.read_descriptions(spark, tables[row.alvo])]
+    return spark.createDataFrame(rows, "alvo string, coluna string, tipo string, descricao_tabela string, descricao string")
+
+
 # Check SQL (DuckDB) of the targets after the default runs above, over the
 # source tables as views.
 

@@ -23,7 +23,7 @@ sending it to one.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +37,18 @@ GRAINS = ("day", "month", "year")
 
 @dataclass(frozen=True)
 class Target:
-    """A published table: ``path``, its date column and bucket grain, its key."""
+    """A published table: ``path``, its date column and bucket grain, its key.
+
+    ``description`` and the columns' ``comments`` are written into the schema of every file, so
+    they travel with the data.
+    """
 
     path: str
     date_col: str | None = None
     grain: str | None = None
     key: str | tuple[str, ...] | None = None
+    description: str = ""
+    comments: dict[str, str] = field(default_factory=dict, hash=False)
 
     def __post_init__(self):
         if (self.date_col is None) != (self.grain is None):
@@ -68,6 +74,13 @@ class Target:
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, self.bucket_of(self.date_col)) if self.partitioned else df
 
+    def documented(self, df: DataFrame) -> DataFrame:
+        """``df`` with descriptions on the columns that have one."""
+        if not self.comments:
+            return df
+        return df.select(*[F.col(c).alias(c, metadata={"comment": self.comments[c], "table": self.description})
+                           if c in self.comments else F.col(c) for c in df.columns])
+
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
 
@@ -103,7 +116,7 @@ def _prepare(target: Target, df: DataFrame) -> DataFrame:
 
 
 def _writer(target: Target, df: DataFrame, mode: str, dynamic: bool):
-    w = df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+    w = target.documented(df).write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if target.partitioned:
         w = w.partitionBy(BUCKET)
     return w
@@ -128,7 +141,7 @@ def overwrite_buckets(target: Target, df: DataFrame) -> None:
 
 def _empty_bucket(spark: SparkSession, target: Target, schema: StructType, value) -> None:
     """Leave a bucket with no rows (a moved key emptied it)."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(target.bucket_path(value))
+    target.documented(spark.createDataFrame([], schema)).write.mode("overwrite").parquet(target.bucket_path(value))
 
 
 def _bucket_filter(values: list) -> Column:
@@ -243,21 +256,19 @@ def read_checkpoint_table(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def publish_documented(spark: SparkSession, target: Target, df: DataFrame, table_doc: str,
-                       column_docs: dict[str, str], table_name: str | None = None) -> DataFrame:
-    """Replace the target and attach table and column descriptions.
-
-    Column descriptions travel in the parquet schema as ``comment`` metadata;
-    a description for a column the frame lacks is skipped. The table
-    description is stored with the catalog entry when ``table_name`` is given.
-    """
-    documented = df.select(*[
-        F.col(c).alias(c, metadata={"comment": column_docs[c]}) if c in column_docs else F.col(c)
-        for c in df.columns])
-    replace(target, documented)
+def publish_documented(spark: SparkSession, target: Target, df: DataFrame,
+                       table_name: str | None = None) -> DataFrame:
+    """Replace the target, with its descriptions, and list it in the catalog under ``table_name``."""
+    replace(target, df)
     if table_name:
         spark.sql(f"DROP TABLE IF EXISTS {table_name}")
         spark.catalog.createTable(table_name, path=target.path, source="parquet",
-                                  description=table_doc)
+                                  description=target.description)
         return spark.table(table_name)
     return target.read(spark)
+
+
+def read_descriptions(spark: SparkSession, target: Target) -> list[tuple[str, str, str | None, str | None]]:
+    """(column, type, table description, column description) as the published files tell them."""
+    return [(f.name, f.dataType.simpleString(), f.metadata.get("table"), f.metadata.get("comment"))
+            for f in target.read(spark).schema]
