@@ -167,3 +167,12 @@ def test_dictionary_describes_every_published_column(spark, sf001):
         own = [r for r in rows if r.alvo == name]
         assert [f"{r.coluna} {r.tipo}" for r in own] == list(PUBLICATIONS[name].columns)
         assert len({r.descricao_tabela for r in own}) == 1 and all(r.descricao_tabela and r.descricao for r in own)
+
+
+def test_detours_leave_the_route(spark):
+    # Positions on the route, 300 m beside it (a parallel street) and 30 m beside it (an inexact position).
+    route = spark.createDataFrame([("s", DAY.date(), "LINESTRING(-43.0 -22.9, -43.1 -22.9)")], "shape_id string, data_shape date, shape string")
+    pings = spark.createDataFrame([(1, "s", -22.9, -43.05), (2, "s", -22.9027, -43.05), (3, "s", -22.90027, -43.05)],
+                                  "n int, shape_id string, latitude double, longitude double")
+    found = conformity.on_route(pings, conformity.route_segments(route), conformity.ROUTE_BUFFER_M, key=["n"]).collect()
+    assert {r.n: r.na_rota for r in found} == {1: True, 2: False, 3: True}

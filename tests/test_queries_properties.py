@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.compare import duck
-from vitrine.analytics import gps, incidents, quality, rain, schools, tickets, trips
+from vitrine.analytics import conformity, gps, incidents, quality, rain, schools, tickets, trips
 from vitrine.plans import schedules
 from vitrine.sources.tables import SOURCE_TABLES
 
@@ -237,7 +237,7 @@ def test_route_conformity_matches_brute_force(spark, sf001):
             l2 = dx * dx + dy * dy
             tt = np.where(l2 > 0, np.clip(-(ax * dx + ay * dy) / np.where(l2 > 0, l2, 1), 0, 1), 0)
             d = np.hypot(ax + tt * dx, ay + tt * dy).min(axis=1)
-            hits = int((d <= 500.0).sum())
+            hits = int((d <= conformity.ROUTE_BUFFER_M).sum())
         want[t.id_viagem] = (len(mine), hits)
     got = {r.id_viagem: (r.sinais, r.sinais_na_rota) for r in trip_route_conformity(spark, sf001).collect()}
     assert got == want

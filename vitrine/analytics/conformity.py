@@ -25,7 +25,8 @@ from vitrine.session import new_run_folder
 from vitrine.sinks.targets import Target, replace
 from vitrine.sources.tables import read_source
 
-ROUTE_BUFFER_M = 500.0
+# Wider than a road and the error of a position, narrower than a city block or two.
+ROUTE_BUFFER_M = 100.0
 TERMINAL_RADIUS_M = 400.0
 GRID_DEG = 0.005
 M_PER_DEG_LAT = 110_540.0
@@ -35,8 +36,7 @@ M_PER_DEG_LON_EQUATOR = 111_320.0
 def trip_signal_coverage(spark: SparkSession, src_dir: str) -> DataFrame:
     """Minutes of each trip and the share of them with at least one ping of its vehicle.
 
-    A trip's clock minutes are expanded (their number is the result itself)
-    and matched with the distinct minutes in which the vehicle pinged by an
+    A trip's clock minutes are expanded and matched with the distinct minutes in which the vehicle pinged by an
     equi-join on (vehicle, minute).
     """
     trips = latest_trips(read_source(spark, src_dir, "viagem_completa"),
@@ -50,7 +50,7 @@ def trip_signal_coverage(spark: SparkSession, src_dir: str) -> DataFrame:
              .select("id_veiculo", F.date_trunc("minute", "timestamp_gps").alias("minuto")).distinct())
     signal = minutes.join(pings, ["id_veiculo", "minuto"], "left_semi")
     with_signal = signal.groupBy("id_viagem").agg(F.count(F.lit(1)).alias("minutos_com_sinal"))
-    total = minutes.groupBy("id_viagem").agg(F.count(F.lit(1)).alias("minutos_viagem"))
+    total = trips.select("id_viagem", (F.timestamp_diff("MINUTE", first, last) + 1).alias("minutos_viagem"))
     out = total.join(with_signal, "id_viagem", "left").fillna(0, ["minutos_com_sinal"])
     return out.select("id_viagem", "minutos_viagem", "minutos_com_sinal",
                       (100.0 * F.col("minutos_com_sinal") / F.col("minutos_viagem"))
@@ -148,16 +148,14 @@ def trip_route_conformity(spark: SparkSession, src_dir: str,
     tagged = pings_of_trips(trips, pings)
     plan = read_source(spark, src_dir, "viagem_planejada", ["shape_id", "data_shape", "shape"])
     segs = route_segments(plan)
-    known = segs.select("shape_id").distinct()
-    checked = on_route(tagged.join(known, "shape_id", "left_semi"), segs, buffer_m)
-    per_trip = checked.groupBy("id_viagem").agg(F.count(F.lit(1)).alias("sinais"),
-                                                F.count_if("na_rota").alias("sinais_na_rota"))
-    all_pings = tagged.groupBy("id_viagem").agg(F.count(F.lit(1)).alias("_n"))
-    out = trips.select("id_viagem", "shape_id").join(all_pings, "id_viagem", "left").join(
-        per_trip, "id_viagem", "left")
+    known = segs.select("shape_id", F.lit(True).alias("_known")).distinct()
+    per_trip = on_route(tagged, segs, buffer_m).groupBy("id_viagem").agg(
+        F.count(F.lit(1)).alias("sinais"), F.count_if("na_rota").alias("_hits"))
+    out = (trips.select("id_viagem", "shape_id").join(per_trip, "id_viagem", "left").join(known, "shape_id", "left")
+           .withColumn("sinais_na_rota", F.when(F.col("_known"), F.col("_hits"))))
     return out.select(
         "id_viagem", "shape_id",
-        F.coalesce("_n", F.lit(0)).cast("bigint").alias("sinais"),
+        F.coalesce("sinais", F.lit(0)).cast("bigint").alias("sinais"),
         F.col("sinais_na_rota").cast("bigint").alias("sinais_na_rota"),
         F.when(F.col("sinais") > 0, 100.0 * F.col("sinais_na_rota") / F.col("sinais"))
         .alias("perc_conformidade_shape"))

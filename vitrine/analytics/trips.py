@@ -51,8 +51,12 @@ def classify_day_type(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def service_summary(trips: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per planned day and line: trips run, km run and the share of planned km."""
-    planned = (plan.distinct().groupBy("data", "servico")
+    """Per planned day and line: trips run, km run and the share of planned km.
+
+    Plan rows count once when equal; their routes, by far the longest column, are compared by digest.
+    """
+    routes = {"shape": F.sha2("shape", 256)} if "shape" in plan.columns else {}
+    planned = (plan.withColumns(routes).distinct().groupBy("data", "servico")
                .agg(F.sum("distancia_total_planejada").alias("km_planejada")))
     run = (latest_trips(trips, ["data", "servico_informado", "distancia_planejada"])
            .groupBy("data", F.col("servico_informado").alias("servico"))
