@@ -44,5 +44,12 @@ def test_branching_spans(make):
     assert check(make(*rows)) > 0
 
 
+def test_repeats_inside_the_owning_document(make):
+    # Made-up texts: the second document has the passage twice in equal surroundings, the first once in others.
+    for size, removed in ((55, 110), (80, 160), (150, 300)):
+        a, b, c, f, x = ([f"{name}{i}" for i in range(size)] for name in "abcfx")
+        assert check(make((1, " ".join(c + x + f)), (2, " ".join(a + x + b + a + x + b)))) == removed
+
+
 def test_empty_table(make):
     assert r.remove_repeated(make((1, "x")).limit(0)).count() == 0

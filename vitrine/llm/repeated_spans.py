@@ -8,7 +8,8 @@ the graph is handled in paths, about one for twenty windows:
 * paths with equal words are one path, which belongs to the least document that has it; in all
   later documents its windows are repeated, whatever surrounds them;
 * only the paths left over, where documents branch off inside a path, are unfolded into their
-  windows, once for each distinct path, and the windows are looked up one by one.
+  windows, once for each distinct path, and the windows are looked up one by one. What is found
+  holds for every place where the owning document has the path.
 
 Source coordinates of repeated paths and windows are then applied to the texts.
 """
@@ -84,16 +85,21 @@ def repeated_ranges(docs: DataFrame, stage: Stage) -> DataFrame:
             for doc_id, text_key, text, places in frame.itertuples(index=False):
                 hashes = word_hashes(text)
                 wanted = np.concatenate([np.arange(x["start"], x["start"] + x["windows"]) for x in places])
-                yield pd.DataFrame({"doc_id": doc_id, "text_key": text_key, "start": wanted.astype(np.int32),
+                first = np.repeat([x["start"] for x in places], [x["windows"] for x in places])
+                yield pd.DataFrame({"doc_id": doc_id, "text_key": text_key, "first": first.astype(np.int32), "offset": (wanted - first).astype(np.int32),
                                     "one": signed(window_hashes(hashes, WINDOW, FIRST)[wanted]),
                                     "two": signed(window_hashes(hashes, WINDOW, SECOND)[wanted])})
 
     windows = stage.write(named.join(unfold, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "places")
                           .dropDuplicates(["doc_id", "text_key"])
-                          .mapInPandas(expand, "doc_id long, text_key long, start int, one long, two long"), "windows")
-    first = windows.groupBy("one", "two").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    single = (windows.join(first, ["one", "two"]).where("least < doc_id")
-              .select("doc_id", "text_key", "start", (F.col("start") + WINDOW).alias("stop")))
+                          .mapInPandas(expand, "doc_id long, text_key long, first int, offset int, one long, two long"), "windows")
+    earlier = windows.groupBy("one", "two").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    places = (shared_paths.join(owners.join(branching, "anchor", "left_semi"), ["anchor", "path"]).where("owner.doc_id = doc_id")
+              .select("doc_id", F.col("owner.text_key").alias("text_key"), F.col("owner.start").alias("first"),
+                      F.col("text_key").alias("in_text"), F.col("start").alias("place")))
+    start = F.col("place") + F.col("offset")
+    single = (windows.join(earlier, ["one", "two"]).where("least < doc_id").join(places, ["doc_id", "text_key", "first"])
+              .select("doc_id", F.col("in_text").alias("text_key"), start.alias("start"), (start + WINDOW).alias("stop")))
     return whole.unionByName(single).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
 
