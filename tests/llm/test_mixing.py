@@ -45,6 +45,18 @@ def test_capped_null_and_empty_sources(make):
     assert {epochs[i, 3] for i in range(5)} == {3}
 
 
+def test_long_documents_do_not_end_a_source(make):
+    # In each source a few documents are longer than all that is open when their turn comes.
+    rows = [(1000 * s + i, "w " * (3000 if i % 40 == 0 else 5 + i % 3), f"s{s}") for s in range(6) for i in range(200)]
+    docs = make(*rows)
+    plan = m.plan_mix(docs, Stage(docs.sparkSession, "test"), F.lit(1.0)).collect()
+    for source in {row.source for row in plan}:
+        own = [row for row in plan if row.source == source]
+        whole = min(row.epochs for row in own)
+        gap = own[0].target - sum(row["size"] * row.epochs for row in own)
+        assert gap < min([row["size"] for row in own if row.epochs == whole], default=gap + 1), source
+
+
 def test_heavier_documents_are_taken_more_often(make):
     docs = make(*[(i, "word " * 5, "a" if i % 2 else "b") for i in range(2000)])
     weight = F.when(F.col("doc_id") % 4 < 2, 9.0).otherwise(1.0)

@@ -17,6 +17,8 @@ from vitrine.sources.tables import read_source
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
 ROWS_PER_BIN = 20_000
+# Documents are taken in this order; the row number only tells equal rows apart.
+ORDER = ("draw", "text_key", "row")
 
 
 def word_count(text: Column) -> Column:
@@ -52,17 +54,46 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, most: float = MOS
             .select("source", "source_size", "target"))
 
 
+def filling_steps(placed: DataFrame, budgets: DataFrame, stage: Stage) -> DataFrame:
+    """(name, steps): how each source is filled in ``ORDER`` by every document that still fits.
+
+    A step is the open ``gap`` and the place ``after`` which it holds. It ends at the first document
+    that would fit the gap alone but not with those before it; the next step goes on behind that
+    document with what is left. So only the bin where a step ends is sorted.
+    """
+    start = F.struct(F.lit(-1.0).alias("draw"), F.lit(0).cast("long").alias("text_key"), F.lit(0).cast("long").alias("row"))
+    step = stage.write(budgets.select(F.col("source").alias("name"), F.col("rest").alias("gap"), start.alias("after")), "step-0")
+    steps, turn = step, 0
+    upto = Window.partitionBy("source").orderBy("bin")
+    inside = Window.partitionBy("source", "bin").orderBy(*ORDER)
+    while not step.isEmpty():
+        turn += 1
+        fits = (placed.join(step, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+                .where((F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (F.struct(*ORDER) > F.col("after"))))
+        ends = stage.write(
+            fits.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+            .withColumn("filled", F.sum("words").over(upto)).where("filled > gap and filled - words <= gap")
+            .select(F.col("source").alias("name"), F.col("bin").alias("last"), (F.col("filled") - F.col("words")).alias("before")), f"ends-{turn}")
+        step = stage.write(
+            fits.join(ends, F.col("source").eqNullSafe(F.col("name")) & (F.col("bin") == F.col("last")))
+            .withColumn("filled", F.col("before") + F.sum("size").over(inside)).where("filled > gap")
+            .groupBy("name").agg(F.min(F.struct(F.struct(*ORDER).alias("after"), (F.col("gap") - F.col("filled") + F.col("size")).alias("gap"))).alias("end"))
+            .select("name", "end.gap", "end.after"), f"step-{turn}")
+        steps = steps.unionByName(step)
+    return stage.write(steps.groupBy("name").agg(F.collect_list(F.struct("gap", "after")).alias("steps")), "steps")
+
+
 def plan_mix(docs: DataFrame, stage: Stage, weight: Column | None = None) -> DataFrame:
     """(doc_id, text_key, size, source, source_size, target, epochs) for every row of ``docs``.
 
-    ``epochs`` is how often the mix takes the document. Documents are taken whole, so a source
-    ends within the size of its least fitting document of its target. Null texts have size 0 and
+    ``epochs`` is how often the mix takes the document. Documents are taken whole, in order of their
+    keys, as long as any fits what is open; one that doesn't fit is passed over. Null texts have size 0 and
     are taken with the whole epochs only. A null source is a source. Rows that share an id have a
     key of their own if their texts differ. An empty table gives an empty plan.
     """
     key = F.xxhash64(F.col("doc_id"), F.coalesce("text", F.lit("")))
     uniform = (F.pmod(F.xxhash64(key, F.lit("mix")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rows = stage.write(docs.select("doc_id", "source", key.alias("text_key"), word_count(F.col("text")).alias("size"),
+    rows = stage.write(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", key.alias("text_key"), word_count(F.col("text")).alias("size"),
                                    (-F.log(uniform) / (weight if weight is not None else prose_share(F.col("text")))).alias("draw")),
                        "sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
@@ -74,23 +105,21 @@ def plan_mix(docs: DataFrame, stage: Stage, weight: Column | None = None) -> Dat
                 F.ceil(F.col("rows") / ROWS_PER_BIN).alias("bins")), "budgets")
     named = budgets.withColumnRenamed("source", "name")
     # Bins split a source by ranges of the draw, so that no task sorts a whole source.
-    placed = (rows.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-              .withColumn("bin", F.floor((1 - F.exp(-F.col("draw"))) * F.col("bins"))))
-    steps = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = (placed.groupBy("source", "bin").agg(F.sum("size").alias("words"))
-            .select(F.col("source").alias("name"), F.col("bin").alias("step"), F.coalesce(F.sum("words").over(steps), F.lit(0)).alias("before")))
-    inside = Window.partitionBy("source", "bin").orderBy("draw", "doc_id", "text_key", "size").rowsBetween(Window.unboundedPreceding, 0)
+    placed = stage.write(rows.join(named.select("name", "bins"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+                         .withColumn("bin", F.floor((1 - F.exp(-F.col("draw"))) * F.col("bins"))).drop("bins"), "placed")
+    steps = filling_steps(placed, budgets, stage)
+    place = F.struct(*ORDER)
+    fits = F.forall("steps", lambda step: (place < step["after"]) | ((place > step["after"]) & (F.col("size") <= step["gap"])))
     drawn = stage.write(
-        placed.join(bins, F.col("source").eqNullSafe(F.col("name")) & (F.col("bin") == F.col("step"))).drop("name", "step")
-        .withColumn("filled", F.col("before") + F.sum("size").over(inside))
-        .withColumn("taken", (F.col("filled") <= F.col("rest")) & (F.col("size") > 0)), "drawn")
+        placed.join(named.drop("bins"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+        .join(steps, F.col("source").eqNullSafe(F.col("name"))).withColumn("taken", fits & (F.col("size") > 0)).drop("name", "steps"), "drawn")
     # One more document closes what whole documents by key left open, if one comes closer.
     gaps = drawn.groupBy("source").agg((F.first("rest") - F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0))).alias("gap"))
     missing = F.abs(F.col("gap") - F.col("size"))
     last = (drawn.where("not taken and size > 0").join(gaps.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-            .where(missing < F.col("gap")).groupBy("source").agg(F.min(F.struct(missing, "draw", "text_key")).alias("best"))
-            .select(F.col("source").alias("name"), F.col("best.text_key").alias("closing")))
-    closing = F.coalesce(F.col("text_key") == F.col("closing"), F.lit(False))
+            .where(missing < F.col("gap")).groupBy("source").agg(F.min(F.struct(missing, "draw", "text_key", "row")).alias("best"))
+            .select(F.col("source").alias("name"), F.col("best.row").alias("closing")))
+    closing = F.coalesce(F.col("row") == F.col("closing"), F.lit(False))
     return (drawn.join(last, F.col("source").eqNullSafe(F.col("name")), "left")
             .withColumn("epochs", (F.col("whole") + (F.col("taken") | closing).cast("int")).cast("int"))
             .select("doc_id", "text_key", "size", "source", "source_size", "target", "epochs"))
