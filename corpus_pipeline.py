@@ -17,6 +17,11 @@ from vitrine.sources.tables import read_source
 QUALITY_THRESHOLD = 0.7
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for each row, written so that every reader sees the same numbers."""
+    return Stage(spark, "rows").write(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality_model.fitted_model(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "labels"))
@@ -25,19 +30,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each near-duplicate class: the one with the least id.
-
-    Rows without an id stay, as nothing names the one to keep.
-    """
-    classes = order_minhash.near_duplicate_classes(docs)
-    dropped = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate class: the one with the least id, one without an id only if none has any."""
+    rows = numbered(spark, docs)
+    classes = order_minhash.near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = (classes.select(F.col("doc_id").alias("_row"), "class_id").join(rows.select("_row", "doc_id"), "_row")
+             .groupBy("class_id").agg(F.min(rank).alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no benchmark question."""
-    found = template_overlap.find_questions(docs, read_source(spark, source_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Rows whose text holds no benchmark question, whatever their ids are."""
+    rows = numbered(spark, docs)
+    found = template_overlap.find_questions(rows.select(F.col("_row").alias("doc_id"), "text"), read_source(spark, source_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
