@@ -21,7 +21,7 @@ def check(spark, turns):
         learned = "".join(text for role, text in own if role == "assistant")
         want.append((conv_id, len(own), digest("".join(f"{a}\n{b}\n" for a, b in own)), len(learned), digest(learned)))
     got = r.conversation_digests(spark.createDataFrame(turns, TURNS)).collect()
-    assert sorted(tuple(x)[:5] for x in got) == sorted(want)
+    assert sorted((tuple(x)[:5] for x in got), key=str) == sorted(want, key=str)
 
 
 def test_conversations(spark, sf001):
@@ -34,6 +34,11 @@ def test_forged_marks_and_odd_rows(spark):
     assert r.conversation_digests(spark.createDataFrame([], TURNS)).count() == 0
 
 
+def test_turns_without_a_conversation_are_one(spark):
+    # Made-up chat turns.
+    check(spark, [(None, i, ("user", "assistant")[i % 2], f"t{i}") for i in range(9)] + [(0, 0, "user", "a"), (0, 1, "assistant", "b")])
+
+
 def test_branches_rank_by_score(spark):
     # 1 - 2 - 4 and 1 - 3 - 5 - 6; 7 answers a message that is missing, 8 one that is younger.
     rows = [(1, 1, None, 0.0), (1, 2, 1, 5.0), (1, 3, 1, 1.0), (1, 4, 2, 4.0), (1, 5, 3, None), (1, 6, 5, 1.0), (1, 7, 99, 2.0), (1, 8, 9, 0.1), (1, 9, None, 0.2)]

@@ -28,11 +28,17 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"\\([\\|])", "$1")
 
 
+def _tree() -> Column:
+    """``conv_id`` as a key that joins also where it is null: structs with equal fields are equal."""
+    return F.struct("conv_id").alias("conv_id")
+
+
 def linear_replies(turns: DataFrame) -> DataFrame:
     """Turn tables (conv_id, turn, role, text) as trees with one branch.
 
     Every row answers the one before it. Rows that share a turn number follow each other by role
-    and text, rows without one come first; no row is dropped.
+    and text, rows without one come first; no row is dropped. Rows without a ``conv_id`` are one
+    conversation.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     return (turns.withColumn("message", F.row_number().over(order))
@@ -44,9 +50,9 @@ def branch_paths(messages: DataFrame, stage: Stage, branches: int | None = None)
 
     Branches rank by the mean score of their messages, then by the number of their leaf. A parent
     that is missing, or not older (of a smaller number) than its reply, makes the reply a root,
-    so no path can be endless. A null score counts as 0.
+    so no path can be endless. A null score counts as 0. Messages without a ``conv_id`` are one tree.
     """
-    nodes = messages.select("conv_id", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
+    nodes = messages.select(_tree(), "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = nodes.select("conv_id", F.col("message").alias("parent"), F.lit(True).alias("known")).distinct()
     # A message leaves the search as soon as its path has reached a root, so a step costs as
     # much as there are longer paths.
@@ -79,18 +85,18 @@ def branch_paths(messages: DataFrame, stage: Stage, branches: int | None = None)
             paths.where(F.col("above") >= 1 << step).join(there, ["conv_id", "message"])
             .withColumn("message", F.when(far, F.col("ancestor")).otherwise(F.col("message"))).drop("ancestor"), f"paths-{step}")
         found = found.unionByName(paths.where(F.col("above") < 2 << step))
-    return found.select("conv_id", "rank", (F.col("length") - F.col("above")).alias("place"), "message")
+    return found.select("conv_id.conv_id", "rank", (F.col("length") - F.col("above")).alias("place"), "message")
 
 
 def format_branches(messages: DataFrame, branches: int | None = None) -> DataFrame:
     """(conv_id, rank, formatted, loss) per chosen branch of ``messages(conv_id, message, parent, role, text, score)``.
 
     ``message`` numbers the messages of a tree in order of time. ``loss`` lists the [start, stop)
-    code points of the assistant's texts. Null texts and roles count as empty; an empty table
-    gives no conversations.
+    code points of the assistant's texts. Null texts and roles count as empty; messages without a
+    ``conv_id`` are a tree of their own; an empty table gives no conversations.
     """
-    paths = branch_paths(messages, Stage(messages.sparkSession, "reply-trees"), branches)
-    texts = messages.select("conv_id", "message", escaped(F.col("role")).alias("role"), escaped(F.col("text")).alias("text"))
+    paths = branch_paths(messages, Stage(messages.sparkSession, "reply-trees"), branches).withColumn("conv_id", _tree())
+    texts = messages.select(_tree(), "message", escaped(F.col("role")).alias("role"), escaped(F.col("text")).alias("text"))
     turns = (paths.join(texts, ["conv_id", "message"]).groupBy("conv_id", "rank")
              .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")))
     head = lambda x: F.concat(F.lit(TURN), x["role"], F.lit(TEXT))
@@ -103,7 +109,7 @@ def format_branches(messages: DataFrame, branches: int | None = None) -> DataFra
             (done["at"] + F.length(head(x)) + F.length(x["text"])).alias("stop")))).alias("texts"))
     texts_at = F.aggregate("turns", start, step, lambda done: done["texts"])
     loss = F.transform(F.filter(texts_at, lambda x: x["role"] == LEARNED_ROLE), lambda x: F.struct(x["start"], x["stop"]))
-    return turns.select("conv_id", "rank", formatted.alias("formatted"), loss.alias("loss"))
+    return turns.select("conv_id.conv_id", "rank", formatted.alias("formatted"), loss.alias("loss"))
 
 
 def read_turns(formatted: Column) -> Column:
