@@ -60,21 +60,26 @@ def credential_parts(docs: DataFrame, stage: Stage) -> tuple[DataFrame, DataFram
 
 
 def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """The weak parts that have a completing part within ``scope`` characters.
+    """The weak parts that have a completing part with at most ``scope`` characters between them.
 
-    Both sides are dealt into cells of ``scope`` characters; a part looks into its own cell and
-    the two beside it. It is a semi-join, so a part is kept once however many complete it.
+    Parts meet in cells of ``scope`` characters: the start of a weak part with the ends of parts
+    before it, its end with the starts of parts after it, so the length of a part doesn't matter.
+    It is a semi-join, so a part is kept once however many complete it.
     """
+    cell = lambda place, step=0: F.floor(F.col(place) / scope) + step
+    meeting = lambda side, number: F.struct(F.lit(side).alias("side"), number.alias("cell"))
     roles = F.create_map(*[F.lit(x) for number, (_, role, *_) in enumerate(BASE + WEAK) for x in (number, role)])
-    placed = parts.withColumn("role", roles[F.col("kind")]).withColumn("cell", F.floor(F.col("start") / scope))
+    placed = parts.withColumn("role", roles[F.col("kind")])
     needs = F.create_map(*[F.lit(x) for role in ("identifier", "endpoint", "secret")
                            for x in (role, ",".join(b for a, b in COMPLETES if a == role))])
     weak = (placed.where(F.col("kind") >= len(BASE)).withColumn("need", F.explode(F.split(needs[F.col("role")], ",")))
-            .withColumn("cell", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1))))
-    other = placed.select(F.col("row").alias("in_row"), F.col("cell").alias("in_cell"), F.col("role").alias("is"),
-                          F.col("start").alias("from"), F.col("stop").alias("to"))
-    near = ((F.col("row") == F.col("in_row")) & (F.col("cell") == F.col("in_cell")) & (F.col("need") == F.col("is"))
-            & (F.abs(F.col("start") - F.col("from")) <= scope) & ((F.col("stop") <= F.col("from")) | (F.col("to") <= F.col("start"))))
+            .withColumn("meet", F.explode(F.array(meeting("before", cell("start", -1)), meeting("before", cell("start")),
+                                                  meeting("after", cell("stop")), meeting("after", cell("stop", 1))))))
+    other = placed.select(F.col("row").alias("in_row"), F.col("role").alias("is"), F.col("start").alias("from"), F.col("stop").alias("to"),
+                          F.explode(F.array(meeting("before", cell("stop")), meeting("after", cell("start")))).alias("at"))
+    gap = F.when(F.col("meet.side") == "before", F.col("start") - F.col("to")).otherwise(F.col("from") - F.col("stop"))
+    near = ((F.col("row") == F.col("in_row")) & (F.col("meet.side") == F.col("at.side")) & (F.col("meet.cell") == F.col("at.cell"))
+            & (F.col("need") == F.col("is")) & gap.between(0, scope))
     return weak.join(other, near, "left_semi").select("row", "kind", "start", "stop").distinct()
 
 
