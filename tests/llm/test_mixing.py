@@ -57,6 +57,13 @@ def test_long_documents_do_not_end_a_source(make):
         assert gap < min([row["size"] for row in own if row.epochs == whole], default=gap + 1), source
 
 
+def test_bins_are_even_for_texts_of_low_weight(spark):
+    # Draws of a source whose texts all have the least quality weight, 0.05.
+    rows = spark.range(10_000).selectExpr("id AS row", "'a' AS source", "id AS text_key", "-ln((id + 0.5) / 10000) / 0.05 AS draw")
+    sizes = [row["count"] for row in m.in_bins(rows, 500).groupBy("bin").count().collect()]
+    assert len(sizes) > 15 and max(sizes) < 1000
+
+
 def test_heavier_documents_are_taken_more_often(make):
     docs = make(*[(i, "word " * 5, "a" if i % 2 else "b") for i in range(2000)])
     weight = F.when(F.col("doc_id") % 4 < 2, 9.0).otherwise(1.0)

@@ -54,6 +54,11 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, most: float = MOS
             .select("source", "source_size", "target"))
 
 
+def in_bins(rows: DataFrame, most: int = ROWS_PER_BIN) -> DataFrame:
+    """Add ``bin``: ranges of a source in ``ORDER`` with about ``most`` rows each, however the draws are spread."""
+    return rows.repartitionByRange(rows.count() // most + 1, "source", *ORDER).withColumn("bin", F.spark_partition_id())
+
+
 def filling_steps(placed: DataFrame, budgets: DataFrame, stage: Stage) -> DataFrame:
     """(name, steps): how each source is filled in ``ORDER`` by every document that still fits.
 
@@ -96,22 +101,19 @@ def plan_mix(docs: DataFrame, stage: Stage, weight: Column | None = None) -> Dat
     rows = stage.write(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", key.alias("text_key"), word_count(F.col("text")).alias("size"),
                                    (-F.log(uniform) / (weight if weight is not None else prose_share(F.col("text")))).alias("draw")),
                        "sizes")
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    targets = source_targets(sources.select("source", "source_size"))
+    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(sources)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budgets = stage.write(
-        targets.join(sources.select(F.col("source").alias("name"), "rows"), F.col("source").eqNullSafe(F.col("name")))
-        .select("source", "source_size", "target", whole.alias("whole"), (F.col("target") - whole * F.col("source_size")).alias("rest"),
-                F.ceil(F.col("rows") / ROWS_PER_BIN).alias("bins")), "budgets")
+        targets.select("source", "source_size", "target", whole.alias("whole"),
+                       (F.col("target") - whole * F.col("source_size")).alias("rest")), "budgets")
     named = budgets.withColumnRenamed("source", "name")
-    # Bins split a source by ranges of the draw, so that no task sorts a whole source.
-    placed = stage.write(rows.join(named.select("name", "bins"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-                         .withColumn("bin", F.floor((1 - F.exp(-F.col("draw"))) * F.col("bins"))).drop("bins"), "placed")
+    placed = stage.write(in_bins(rows), "placed")
     steps = filling_steps(placed, budgets, stage)
     place = F.struct(*ORDER)
     fits = F.forall("steps", lambda step: (place < step["after"]) | ((place > step["after"]) & (F.col("size") <= step["gap"])))
     drawn = stage.write(
-        placed.join(named.drop("bins"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+        placed.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
         .join(steps, F.col("source").eqNullSafe(F.col("name"))).withColumn("taken", fits & (F.col("size") > 0)).drop("name", "steps"), "drawn")
     # One more document closes what whole documents by key left open, if one comes closer.
     gaps = drawn.groupBy("source").agg((F.first("rest") - F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0))).alias("gap"))
