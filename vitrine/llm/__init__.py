@@ -12,5 +12,8 @@ applies it to whole tables of a source folder:
 * ``credentials``      – secret scan that links the parts of multipart credentials;
 * ``personal_data``    – personal data by anchor expansion;
 * ``reply_trees``      – reply trees formatted as one conversation per branch;
-* ``token_files``      – token ids in seekable zstandard files.
+* ``token_files``      – token ids in seekable zstandard files;
+* ``packing``          – token ids packed into training sequences of one length;
+* ``lexical_search``   – ranked search of many queries over the corpus;
+* ``merkle_manifest``  – one digest for a whole table, with proofs for single rows.
 """
