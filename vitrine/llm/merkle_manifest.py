@@ -84,9 +84,11 @@ def ranked(rows: DataFrame, group: str, order: list[str], stage: Stage, name: st
 
 
 def hash_trees(leaves: DataFrame, stage: Stage, name: str) -> tuple[DataFrame, DataFrame, int]:
-    """(tree, subroot) and the records of the trees over ``leaves(tree, rank, digest)``, and their greatest depth in records."""
-    nodes = leaves.join(leaves.groupBy("tree").agg(F.count("*").alias("nodes")), "tree")
-    records, segment = None, 0
+    """(tree, subroot) and the records of the trees over ``leaves(tree, nodes, rank, digest)``, and their greatest depth in records.
+
+    ``nodes`` is the number of leaves in the tree.
+    """
+    nodes, records, segment = leaves, None, 0
     while True:
         height = F.when(F.col("nodes") > 1, F.least(F.length(F.bin(F.col("nodes") - 1)), F.lit(STEP))).otherwise(0)
         turns = F.slice(F.sequence(F.lit(1), F.lit(STEP)), F.lit(1), height)
@@ -113,17 +115,18 @@ def build_manifest(rows: DataFrame, stage: Stage, group: str = "lang", order: st
     """
     rows = stage.write(rows.withColumn("_row", F.monotonically_increasing_id()), "leaves")
     placed = ranked(rows, group, [order, "leaf", "_row"], stage, "placed")
-    groups = stage.write(ranked(rows.select(group).distinct().withColumn("_all", F.lit(0)), "_all", [group], stage, "groups")
-                         .select(F.col(group).alias("_name"), F.col("rank").alias("tree")), "trees")
+    groups = stage.write(ranked(rows.groupBy(group).agg(F.count("*").alias("nodes")).withColumn("_all", F.lit(0)), "_all", [group], stage, "groups")
+                         .select(F.col(group).alias("_name"), F.col("rank").alias("tree"), "nodes"), "trees")
     placed = stage.write(placed.join(groups, F.col(group).eqNullSafe(F.col("_name"))).drop("_name", "_row"), "ranked")
     stage.drop("leaves", "placed", "groups")
-    tops, records, segments = hash_trees(placed.select("tree", "rank", F.col("leaf").alias("digest")), stage, "nodes")
-    last, above, more = hash_trees(tops.select(F.lit(-1).cast("long").alias("tree"), F.col("tree").alias("rank"), F.col("subroot").alias("digest")), stage, "tops")
+    tops, records, segments = hash_trees(placed.select("tree", "nodes", "rank", F.col("leaf").alias("digest")), stage, "nodes")
+    last, above, _ = hash_trees(tops.select(F.lit(-1).cast("long").alias("tree"), F.lit(tops.count()).cast("long").alias("nodes"),
+                                            F.col("tree").alias("rank"), F.col("subroot").alias("digest")), stage, "tops")
     top = last.first()
     # Equal runs of equal rows have one digest, and one record is enough for them. The records of the
     # last tree lie above all others.
     records = stage.write(records.unionByName(above.withColumn("segment", F.col("segment") + segments)).dropDuplicates(["digest", "segment"]), "records")
-    return Manifest(placed, tops, records, top and top.subroot, segments)
+    return Manifest(placed.drop("nodes"), tops, records, top and top.subroot, segments)
 
 
 def descend(starts: DataFrame, records: DataFrame, requests: DataFrame, segments: int, stage: Stage, name: str, lowest: int = 0) -> DataFrame:
