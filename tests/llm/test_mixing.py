@@ -77,3 +77,12 @@ def test_mixed_rows_keep_their_columns(make):
     mixed = m.mixed_documents(docs)
     assert mixed.columns == docs.columns and sorted(row.doc_id for row in mixed.collect()) == [1, 2, 3]
     assert m.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_mix_adds_up_to_the_plan_where_sources_share_documents(make):
+    """Made-up rows: two sources hold the same ids and texts, some of them twice."""
+    rows = [(i, "w " * (5 + i % 7), source) for i in range(300) for source in ("a", "b", *(("b",) if i % 3 else ()))]
+    docs = make(*rows)
+    plan = m.plan_mix(docs, Stage(docs.sparkSession, "test")).groupBy("source").agg(F.sum(F.col("size") * F.col("epochs")).alias("words")).collect()
+    mixed = m.mixed_documents(docs).groupBy("source").agg(F.sum(m.word_count(F.col("text"))).alias("words")).collect()
+    assert dict(map(tuple, mixed)) == dict(map(tuple, plan))

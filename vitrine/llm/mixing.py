@@ -17,6 +17,7 @@ from vitrine.sources.tables import read_source
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
 ROWS_PER_BIN = 20_000
+MOST_BINS = 20_000
 # Documents are taken in this order; the row number only tells equal rows apart.
 ORDER = ("draw", "text_key", "row")
 
@@ -55,8 +56,13 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, most: float = MOS
 
 
 def in_bins(rows: DataFrame, most: int = ROWS_PER_BIN) -> DataFrame:
-    """Add ``bin``: ranges of a source in ``ORDER`` with about ``most`` rows each, however the draws are spread."""
-    return rows.repartitionByRange(rows.count() // most + 1, "source", *ORDER).withColumn("bin", F.spark_partition_id())
+    """Add ``bin``: ranges of a source in ``ORDER`` with about equally many rows, however the draws are spread.
+
+    Bins have about ``most`` rows until there are ``MOST_BINS`` of them; then they grow, as their
+    sums are put in order in one task for each source.
+    """
+    bins = min(rows.count() // most + 1, MOST_BINS)
+    return rows.repartitionByRange(bins, "source", *ORDER).withColumn("bin", F.spark_partition_id())
 
 
 def filling_steps(placed: DataFrame, budgets: DataFrame, stage: Stage) -> DataFrame:
@@ -88,17 +94,18 @@ def filling_steps(placed: DataFrame, budgets: DataFrame, stage: Stage) -> DataFr
     return stage.write(steps.groupBy("name").agg(F.collect_list(F.struct("gap", "after")).alias("steps")), "steps")
 
 
-def plan_mix(docs: DataFrame, stage: Stage, weight: Column | None = None) -> DataFrame:
-    """(doc_id, text_key, size, source, source_size, target, epochs) for every row of ``docs``.
+def plan_mix(docs: DataFrame, stage: Stage, weight: Column | None = None, row: Column | None = None) -> DataFrame:
+    """(row, doc_id, size, source, source_size, target, epochs) for every row of ``docs``.
 
     ``epochs`` is how often the mix takes the document. Documents are taken whole, in order of their
     keys, as long as any fits what is open; one that doesn't fit is passed over. Null texts have size 0 and
     are taken with the whole epochs only. A null source is a source. Rows that share an id have a
-    key of their own if their texts differ. An empty table gives an empty plan.
+    key of their own if their texts differ. An empty table gives an empty plan. ``row`` is a number that
+    tells rows apart; they are numbered here if ``docs`` has none.
     """
     key = F.xxhash64(F.col("doc_id"), F.coalesce("text", F.lit("")))
     uniform = (F.pmod(F.xxhash64(key, F.lit("mix")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rows = stage.write(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", key.alias("text_key"), word_count(F.col("text")).alias("size"),
+    rows = stage.write(docs.select((F.monotonically_increasing_id() if row is None else row).alias("row"), "doc_id", "source", key.alias("text_key"), word_count(F.col("text")).alias("size"),
                                    (-F.log(uniform) / (weight if weight is not None else prose_share(F.col("text")))).alias("draw")),
                        "sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -109,6 +116,7 @@ def plan_mix(docs: DataFrame, stage: Stage, weight: Column | None = None) -> Dat
                        (F.col("target") - whole * F.col("source_size")).alias("rest")), "budgets")
     named = budgets.withColumnRenamed("source", "name")
     placed = stage.write(in_bins(rows), "placed")
+    stage.drop("sizes")
     steps = filling_steps(placed, budgets, stage)
     place = F.struct(*ORDER)
     fits = F.forall("steps", lambda step: (place < step["after"]) | ((place > step["after"]) & (F.col("size") <= step["gap"])))
@@ -122,19 +130,21 @@ def plan_mix(docs: DataFrame, stage: Stage, weight: Column | None = None) -> Dat
             .where(missing < F.col("gap")).groupBy("source").agg(F.min(F.struct(missing, "draw", "text_key", "row")).alias("best"))
             .select(F.col("source").alias("name"), F.col("best.row").alias("closing")))
     closing = F.coalesce(F.col("row") == F.col("closing"), F.lit(False))
-    return (drawn.join(last, F.col("source").eqNullSafe(F.col("name")), "left")
-            .withColumn("epochs", (F.col("whole") + (F.col("taken") | closing).cast("int")).cast("int"))
-            .select("doc_id", "text_key", "size", "source", "source_size", "target", "epochs"))
+    plan = stage.write(
+        drawn.join(last, F.col("source").eqNullSafe(F.col("name")), "left")
+        .withColumn("epochs", (F.col("whole") + (F.col("taken") | closing).cast("int")).cast("int"))
+        .select("row", "doc_id", "size", "source", "source_size", "target", "epochs"), "plan")
+    stage.keep("plan", "numbered")
+    return plan
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of the mix: every document as often as ``plan_mix`` takes it, with all its columns."""
     stage = Stage(docs.sparkSession, "mix")
-    plan = plan_mix(docs, stage).groupBy("text_key").agg(F.max("epochs").alias("epochs")).where("epochs > 0")
-    key = F.xxhash64(F.col("doc_id"), F.coalesce("text", F.lit("")))
-    times = plan.select(F.col("text_key").alias("_key"), F.sequence(F.lit(1), "epochs").alias("_times"))
-    return (docs.withColumn("_key", key).join(times, "_key").withColumn("_times", F.explode("_times"))
-            .select(*(docs[name] for name in docs.columns)))
+    numbered = stage.write(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    plan = plan_mix(numbered, stage, row=F.col("_row")).where("epochs > 0")
+    times = plan.select(F.col("row").alias("_row"), F.sequence(F.lit(1), "epochs").alias("_times"))
+    return numbered.join(times, "_row").withColumn("_times", F.explode("_times")).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

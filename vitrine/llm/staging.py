@@ -31,3 +31,7 @@ class Stage:
                 path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
                 path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
                 self._written.discard(name)
+
+    def keep(self, *names: str) -> None:
+        """Drop all tables of this run but these."""
+        self.drop(*(self._written - set(names)))
