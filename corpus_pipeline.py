@@ -40,10 +40,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Rows whose text holds no benchmark question, whatever their ids are."""
-    rows = numbered(spark, docs)
-    found = template_overlap.find_questions(rows.select(F.col("_row").alias("doc_id"), "text"), read_source(spark, source_dir, "benchmark"))
-    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    """Rows whose text holds no benchmark question, whatever their ids are; texts are told apart by a 64-bit hash."""
+    rows = docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
+    found = template_overlap.find_questions(rows.select(F.col("_text").alias("doc_id"), "text"), read_source(spark, source_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("_text")).distinct(), "_text", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -70,4 +70,5 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     docs, written = read_source(spark, source_dir, "documents"), Stage(spark, "corpus")
     for name, stage in STAGES:
         docs = written.write(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        written.keep(name.replace(" ", "-"))
     return docs
