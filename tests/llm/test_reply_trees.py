@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -46,3 +47,30 @@ def test_branches_rank_by_score(spark):
     paths = (r.format_branches(tree).select("rank", F.transform(r.read_turns(F.col("formatted")), lambda x: x["text"]).alias("t")).orderBy("rank").collect())
     assert [row.t for row in paths] == [["t1", "t2", "t4"], ["t7"], ["t1", "t3", "t5", "t6"], ["t9"], ["t8"]]
     assert r.format_branches(tree, 2).count() == 2
+
+
+def test_every_branch_of_random_trees(spark):
+    # Made-up trees: all branches, their order and the texts to learn, against a walk from each leaf.
+    rng, rows = random.Random(8), []
+    for tree in range(20):
+        for message in range(1, rng.randint(2, 25)):
+            rows.append((tree, message, rng.choice([None, *range(1, message)]) if message > 1 else None, rng.choice(["user", "assistant"]), f"t{message} é", float(rng.randint(0, 9))))
+    nodes = {(row[0], row[1]): row for row in rows}
+    want = []
+    for tree in range(20):
+        paths = []
+        for leaf in (m for t, m in nodes if t == tree and not any(x[0] == tree and x[2] == m for x in rows)):
+            path = [nodes[tree, leaf]]
+            while path[-1][2] is not None:
+                path.append(nodes[tree, path[-1][2]])
+            paths.append((-sum(x[5] for x in path) / len(path), leaf, path[::-1]))
+        want += [(tree, rank, [x[4] for x in path], "".join(x[4] for x in path if x[3] == "assistant")) for rank, (_, _, path) in enumerate(sorted(paths), 1)]
+    found = r.format_branches(spark.createDataFrame([(*row, 0, 0) for row in rows], TREE))
+    got = found.select("conv_id", "rank", F.transform(r.read_turns(F.col("formatted")), lambda x: x["text"]), r.learned_text(F.col("formatted"), F.col("loss"))).collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_long_conversation(spark):
+    turns = spark.range(30_000).selectExpr("1L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "concat('t', id) AS text")
+    row = r.format_branches(r.linear_replies(turns)).select(F.size("loss").alias("texts"), F.length(r.learned_text(F.col("formatted"), F.col("loss"))).alias("n")).first()
+    assert tuple(row) == (15_000, sum(len(f"t{i}") for i in range(1, 30_000, 2)))

@@ -93,22 +93,20 @@ def format_branches(messages: DataFrame, branches: int | None = None) -> DataFra
 
     ``message`` numbers the messages of a tree in order of time. ``loss`` lists the [start, stop)
     code points of the assistant's texts. Null texts and roles count as empty; messages without a
-    ``conv_id`` are a tree of their own; an empty table gives no conversations.
+    ``conv_id`` are a tree of their own; an empty table gives no conversations. A branch is one row of
+    the result, so its text has to fit in 2 GB.
     """
     paths = branch_paths(messages, Stage(messages.sparkSession, "reply-trees"), branches).withColumn("conv_id", _tree())
     texts = messages.select(_tree(), "message", escaped(F.col("role")).alias("role"), escaped(F.col("text")).alias("text"))
-    turns = (paths.join(texts, ["conv_id", "message"]).groupBy("conv_id", "rank")
-             .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")))
     head = lambda x: F.concat(F.lit(TURN), x["role"], F.lit(TEXT))
+    # Where a text ends is summed up over rows: a list that grows turn by turn would be copied at each turn.
+    upto = Window.partitionBy("conv_id", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    size = F.length(head({"role": F.col("role")})) + F.length("text") + len(END)
+    placed = paths.join(texts, ["conv_id", "message"]).withColumn("stop", (F.sum(size).over(upto) - len(END)).cast("int"))
+    turns = placed.groupBy("conv_id", "rank").agg(F.sort_array(F.collect_list(F.struct("place", "role", "text", "stop"))).alias("turns"))
     formatted = F.array_join(F.transform("turns", lambda x: F.concat(head(x), x["text"], F.lit(END))), "")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<role:string,start:int,stop:int>>").alias("texts"))
-    step = lambda done, x: F.struct(
-        (done["at"] + F.length(head(x)) + F.length(x["text"]) + len(END)).alias("at"),
-        F.concat(done["texts"], F.array(F.struct(
-            x["role"].alias("role"), (done["at"] + F.length(head(x))).alias("start"),
-            (done["at"] + F.length(head(x)) + F.length(x["text"])).alias("stop")))).alias("texts"))
-    texts_at = F.aggregate("turns", start, step, lambda done: done["texts"])
-    loss = F.transform(F.filter(texts_at, lambda x: x["role"] == LEARNED_ROLE), lambda x: F.struct(x["start"], x["stop"]))
+    loss = F.transform(F.filter("turns", lambda x: x["role"] == LEARNED_ROLE),
+                       lambda x: F.struct((x["stop"] - F.length(x["text"])).alias("start"), x["stop"].alias("stop")))
     return turns.select("conv_id.conv_id", "rank", formatted.alias("formatted"), loss.alias("loss"))
 
 
@@ -120,8 +118,14 @@ def read_turns(formatted: Column) -> Column:
 
 
 def learned_text(formatted: Column, loss: Column) -> Column:
-    """All text under the loss mask, as the speaker wrote it."""
-    return F.array_join(F.transform(loss, lambda x: unescaped(F.substring(formatted, x["start"] + 1, x["stop"] - x["start"]))), "")
+    """All text under the loss mask, as the speaker wrote it.
+
+    It is cut from an encoding with four bytes for each code point, where a place is found without
+    counting from the start. The struct holds that encoding, so it is made once and not for each text.
+    """
+    whole = F.struct(F.encode(formatted, "UTF-32").alias("wide"), loss.alias("loss"))
+    cut = lambda wide, x: F.decode(F.substring(wide, x["start"] * 4 + 1, (x["stop"] - x["start"]) * 4), "UTF-32")
+    return F.transform(F.array(whole), lambda row: F.array_join(F.transform(row["loss"], lambda x: unescaped(cut(row["wide"], x))), ""))[0]
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
