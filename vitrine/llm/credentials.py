@@ -17,6 +17,7 @@ from vitrine.sources.tables import read_source
 SCOPE = 200
 QUOTED = r"""["']?\x20*[:=]\x20*["']?"""
 
+# Repeated groups are possessive (++): others cost the matcher a stack frame a turn, too many in a long text.
 # Kind, role in a credential, what a text must contain for the pattern to be tried, pattern.
 ASSIGN = r"(?i)(password|passwd|secret|token|api_?key)" + QUOTED + "([A-Za-z0-9+/_.=-]+)"
 BASE = (
@@ -27,7 +28,7 @@ BASE = (
 WEAK = (
     ("identifier", "identifier", "[:=]", r"(?i)\b(?:user(?:name)?|login|account|client_?id|key_?id)" + QUOTED + "[A-Za-z0-9._@-]{3,}"),
     ("key", "secret", "[:=]", r"(?i)\b(?:pass|pwd|private_?key|credential)" + QUOTED + "[A-Za-z0-9+/_.=-]{6,}"),
-    ("endpoint", "endpoint", "[:=]", r"(?i)\b(?:(?:https?|ftp|jdbc:[a-z]+|postgres|mysql|mongodb|redis)://[^\s\"'<>]+|(?:host|endpoint|server)" + QUOTED + r"[a-z0-9-]+(?:\.[a-z0-9-]+)+)"),
+    ("endpoint", "endpoint", "[:=]", r"(?i)\b(?:(?:https?|ftp|jdbc:[a-z]+|postgres|mysql|mongodb|redis)://[^\s\"'<>]+|(?:host|endpoint|server)" + QUOTED + r"[a-z0-9-]++(?:\.[a-z0-9-]++)++)"),
 )
 KINDS = tuple(kind for kind, *_ in BASE + WEAK)
 # Which role completes which: names and addresses need a secret, a secret needs either.
