@@ -39,3 +39,10 @@ def test_odd_rows(make):
     assert sorted((r.doc_id or 0, r.n_email, r.spans) for r in rows) == [(0, 1, "email:0:6"), (1, 0, ""), (2, 0, ""), (3, 1, "email:0:6"), (3, 1, "email:0:6")]
     assert next(r for r in rows if r.doc_id == 1).base_sha256 == hashlib.sha256(b"").hexdigest()
     assert p.scan_personal(make((1, "x")).limit(0)).count() == 0
+
+
+def test_long_words_with_many_schemes():
+    # Made-up addresses without white space, 1 MB each; the last kind has no host at all.
+    for text, count in (("ab://b.c/" * 110_000, 1), ("ab://" * 200_000 + "x@b.c", 1), ("ab://" * 200_000, 0)):
+        assert len([x for x in p.find_personal(text) if x[1] == 4]) == count
+    assert [(a, b) for a, k, b in p.find_personal("xy://http://a.b/c.") if k == 4] == [(5, 17)]

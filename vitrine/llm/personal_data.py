@@ -74,7 +74,9 @@ _anchors = _automaton()
 def find_personal(text: str | None) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all personal data in a text, by start and then by kind."""
     text = text or ""
-    spans, email_end, phone_end, number_end = [], 0, 0, 0
+    spans, email_end, phone_end, number_end, url_end = [], 0, 0, 0, 0
+    # Of the last word with a scheme: its end, its last at-sign and the host behind that. A word is searched once.
+    word_end, sign, behind_sign = 0, -1, None
     for last, (anchor, size) in _anchors.iter(text):
         at = last + 1 - size
         if anchor == "number":
@@ -98,9 +100,16 @@ def find_personal(text: str | None) -> list[tuple[int, int, int]]:
                 if 10 <= len(digits(phone[0])) <= 15:
                     spans.append((at, 3, phone_end))
         elif anchor == "://":
-            scheme, rest = SCHEME.search(text, max(0, at - 10), at), AFTER_SCHEME.match(text, last + 1)
-            if scheme and rest and DOMAIN.match(rest[0].rpartition("@")[2]):
-                spans.append((scheme.start(), 4, last + 1 + len(rest[0].rstrip(".,;:!?)"))))
+            if at < url_end or not (scheme := SCHEME.search(text, max(0, at - 10), at)):
+                continue
+            if last + 1 >= word_end and (rest := AFTER_SCHEME.match(text, last + 1)):
+                word_end, sign = rest.end(), text.rfind("@", last + 1, rest.end())
+                behind_sign = DOMAIN.match(text, sign + 1, word_end) if sign >= 0 else None
+            if behind_sign if sign > last else DOMAIN.match(text, last + 1, word_end):
+                url_end = end = word_end
+                while text[end - 1] in ".,;:!?)":
+                    end -= 1
+                spans.append((scheme.start(), 4, end))
         elif found := _at_cue(text, last + 1):
             spans.append((found[0], 5, found[1]))
     return sorted(spans)
