@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.analytics.gps import line_terminals, valid_pings
-from vitrine.analytics.trips import day_type, latest_trips
+from vitrine.analytics.trips import day_type, finished_trips, latest_trips
 from vitrine.functions.clock import epoch_micros
 from vitrine.functions.geo import haversine_m, point_lat, point_lon, wkt_linestring_ok, wkt_point_ok
 from vitrine.operators.windows import US
@@ -39,9 +39,7 @@ def trip_signal_coverage(spark: SparkSession, src_dir: str) -> DataFrame:
     A trip's clock minutes are expanded and matched with the distinct minutes in which the vehicle pinged by an
     equi-join on (vehicle, minute).
     """
-    trips = latest_trips(read_source(spark, src_dir, "viagem_completa"),
-                         ["id_veiculo", "shape_id", "datetime_partida", "datetime_chegada"]).where(
-        F.col("datetime_chegada").isNotNull() & (F.col("datetime_chegada") >= F.col("datetime_partida")))
+    trips = finished_trips(read_source(spark, src_dir, "viagem_completa"))
     first = F.date_trunc("minute", "datetime_partida")
     last = F.date_trunc("minute", "datetime_chegada")
     minutes = trips.select("id_viagem", "id_veiculo", F.explode(
@@ -139,11 +137,9 @@ def trip_route_conformity(spark: SparkSession, src_dir: str,
                           buffer_m: float = ROUTE_BUFFER_M) -> DataFrame:
     """Share of each trip's valid pings within ``buffer_m`` of its planned shape.
 
-    Trips without an arrival or without a well-formed shape get a NULL share.
+    Trips without an arrival are left out; those without a well-formed shape get a NULL share.
     """
-    trips = latest_trips(read_source(spark, src_dir, "viagem_completa"),
-                         ["id_veiculo", "shape_id", "datetime_partida", "datetime_chegada"]).where(
-        F.col("datetime_chegada").isNotNull() & (F.col("datetime_chegada") >= F.col("datetime_partida")))
+    trips = finished_trips(read_source(spark, src_dir, "viagem_completa"))
     pings = valid_pings(read_source(spark, src_dir, "posicao_gps"))
     tagged = pings_of_trips(trips, pings)
     plan = read_source(spark, src_dir, "viagem_planejada", ["shape_id", "data_shape", "shape"])

@@ -19,14 +19,43 @@ OPTIONAL_HOLIDAYS = (dt.date(2023, 2, 20), dt.date(2023, 2, 21), dt.date(2023, 2
 
 
 def latest_trips(trips: DataFrame, columns=None) -> DataFrame:
-    """The newest restatement of every trip (greatest processing time).
+    """The newest restatement of every trip (greatest processing time), with ``columns`` or all.
 
-    Narrowing to ``columns`` first reads less; among restatements tied on the
-    processing time either may be kept, so the result stays valid.
+    Among restatements tied on the processing time the whole rows decide, so every report that
+    takes the trips from here describes the same version of a trip.
     """
-    if columns is not None:
-        trips = trips.select(*dict.fromkeys(["id_viagem", "datetime_processamento", *columns]))
-    return latest_per_key(trips, "id_viagem", ["datetime_processamento"])
+    newest = latest_per_key(trips, "id_viagem", ["datetime_processamento"])
+    return newest if columns is None else newest.select(*dict.fromkeys(["id_viagem", "datetime_processamento", *columns]))
+
+
+def finished_trips(trips: DataFrame, columns=()) -> DataFrame:
+    """The newest version of every trip that arrived no earlier than it departed."""
+    newest = latest_trips(trips, ["id_veiculo", "shape_id", "datetime_partida", "datetime_chegada", *columns])
+    return newest.where(F.col("datetime_chegada").isNotNull() & (F.col("datetime_chegada") >= F.col("datetime_partida")))
+
+
+def overlaps(trips: DataFrame, cell_minutes: int = 60) -> DataFrame:
+    """Pairs of trips of one vehicle that each depart before the other arrives, with the time they share.
+
+    Trips meet in the stretches of time that they touch, so a vehicle with many trips is spread over many
+    tasks. A pair is reported from the stretch of its later departure alone.
+    """
+    cell = cell_minutes * 60 * US
+    spread = trips.select("id_veiculo", "id_viagem", "datetime_partida", "datetime_chegada", F.explode(F.sequence(
+        F.floor(epoch_micros("datetime_partida") / cell), F.floor(epoch_micros("datetime_chegada") / cell))).alias("trecho"))
+    one, other = (spread.select("id_veiculo", "trecho", *(F.col(name).alias(f"{name}_{side}") for name in ("id_viagem", "datetime_partida", "datetime_chegada")))
+                  for side in "ab")
+    start, end = F.greatest("datetime_partida_a", "datetime_partida_b"), F.least("datetime_chegada_a", "datetime_chegada_b")
+    return (one.join(other, ["id_veiculo", "trecho"])
+            .where((F.col("id_viagem_a") < F.col("id_viagem_b")) & (F.col("datetime_partida_a") < F.col("datetime_chegada_b"))
+                   & (F.col("datetime_partida_b") < F.col("datetime_chegada_a")) & (F.floor(epoch_micros(start) / cell) == F.col("trecho")))
+            .select("id_veiculo", "id_viagem_a", "id_viagem_b", start.alias("inicio"), end.alias("fim"),
+                    ((epoch_micros(end) - epoch_micros(start)) / (60.0 * US)).alias("minutos")))
+
+
+def overlapping_vehicle_trips(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Trips of one vehicle that overlap in time and would be paid twice, each pair once."""
+    return overlaps(finished_trips(read_source(spark, src_dir, "viagem_completa")))
 
 
 def trips_latest_version(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -217,3 +246,15 @@ FROM sumario_servico_dia
 WHERE data <= DATE '2023-03-31' AND NOT data BETWEEN DATE '2023-02-17' AND DATE '2023-02-22'
 GROUP BY 1, 2
 """
+
+# Check SQL (DuckDB): every two trips of a vehicle compared.
+OVERLAPPING_TRIPS_SQL = """
+WITH t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_viagem ORDER BY datetime_processamento DESC) AS rn
+                          FROM (SELECT DISTINCT * FROM viagem_completa))
+           WHERE rn = 1 AND datetime_chegada >= datetime_partida)
+SELECT a.id_veiculo, a.id_viagem AS id_viagem_a, b.id_viagem AS id_viagem_b,
+       greatest(a.datetime_partida, b.datetime_partida) AS inicio, least(a.datetime_chegada, b.datetime_chegada) AS fim,
+       epoch_us(least(a.datetime_chegada, b.datetime_chegada)) / 60e6 - epoch_us(greatest(a.datetime_partida, b.datetime_partida)) / 60e6 AS minutos
+FROM t a JOIN t b ON a.id_veiculo = b.id_veiculo AND a.id_viagem < b.id_viagem
+     AND a.datetime_partida < b.datetime_chegada AND b.datetime_partida < a.datetime_chegada
+"""

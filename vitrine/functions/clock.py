@@ -34,11 +34,12 @@ def date_lit(value: dt.date) -> Column:
 
 
 def time_of_day_seconds(col: str | Column) -> Column:
-    """Seconds since midnight of an ``H:mm:ss`` text; NULL for any other text."""
+    """Seconds since midnight of an ``H:mm:ss`` text; NULL for any other text and for times that no day has."""
     parts = F.split(F.trim(F.col(col) if isinstance(col, str) else col), ":")
-    return (F.get(parts, F.lit(0)).try_cast("int") * 3600
-            + F.get(parts, F.lit(1)).try_cast("int") * 60
-            + F.get(parts, F.lit(2)).try_cast("double"))
+    hour, minute = (F.get(parts, F.lit(place)).try_cast("int") for place in (0, 1))
+    second = F.get(parts, F.lit(2)).try_cast("double")
+    possible = (F.size(parts) == 3) & hour.between(0, 23) & minute.between(0, 59) & (second >= 0) & (second < 60)
+    return F.when(possible, hour * 3600 + minute * 60 + second)
 
 
 def shifted(start: Column, days: Column, seconds: Column) -> Column:

@@ -21,13 +21,12 @@ def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Col
     return 2 * radius_m * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-# The shapes of well-known text, with "#" for each list of positions in parentheses, and how many
-# positions each list must have; rings also end where they began.
-LIST_OF = r"\({0}(?:,{0})*\)"
-RINGS = LIST_OF.format("#")
+# The shapes of well-known text, and how many positions each of their lists must have; rings also end
+# where they began. "#" stands for a list of positions in parentheses and "@" for a list of those. Each
+# repeat below is over text of one length and never given back, so shapes of any size are matched in a loop.
 WKT_SHAPES = (
-    ("POINT", "#", 1, 1), ("LINESTRING", "#", 2, None), ("POLYGON", RINGS, 4, None), ("MULTIPOINT", f"(?:#|{RINGS})", 1, None),
-    ("MULTILINESTRING", RINGS, 2, None), ("MULTIPOLYGON", LIST_OF.format(RINGS), 4, None),
+    ("POINT", "#", 1, 1), ("LINESTRING", "#", 2, None), ("POLYGON", "@", 4, None), ("MULTIPOINT", "[#@]", 1, None),
+    ("MULTILINESTRING", "@", 2, None), ("MULTIPOLYGON", r"\(@(?:,@)*+\)", 4, None),
 )
 
 
@@ -45,7 +44,7 @@ def _position_in_range(position: Column) -> Column:
 def _shape_ok(col: str | Column, kinds: tuple[str, ...] | None = None) -> Column:
     text = _tidy(_c(col))
     lists = F.transform(F.regexp_extract_all(text, F.lit(r"\(([^()]*)\)"), F.lit(1)), lambda x: F.split(x, ","))
-    frame = F.upper(F.regexp_replace(text, r"\([^()]*\)", "#"))
+    frame = F.regexp_replace(F.upper(F.regexp_replace(text, r"\([^()]*\)", "#")), r"\(#(?:,#)*+\)", "@")
     known = F.lit(False)
     for name, pattern, least, most in WKT_SHAPES:
         if kinds is None or name in kinds:
@@ -53,7 +52,7 @@ def _shape_ok(col: str | Column, kinds: tuple[str, ...] | None = None) -> Column
             closed = F.forall(lists, lambda x: F.element_at(x, 1) == F.element_at(x, -1)) if least == 4 else F.lit(True)
             known = known | (frame.rlike(f"^{name}{pattern}$") & sized & closed)
     in_range = F.forall(lists, lambda x: F.forall(x, _position_in_range))
-    return F.when(text.isNotNull(), known & in_range)
+    return F.when(text.isNotNull(), known & in_range & ~text.rlike("[#@]"))
 
 
 def wkt_point_ok(col: str | Column) -> Column:

@@ -20,7 +20,10 @@ from vitrine.analytics.quality import compare_schemas
 from vitrine.plans import publications as pub
 from vitrine.plans.dictionary import PUBLICATIONS
 from vitrine.session import new_run_folder
+from vitrine.sinks import fingerprints
 from vitrine.sinks import targets as sinks
+from vitrine.sinks.key_index import published_keys
+from vitrine.sinks.layout import BUCKET
 from vitrine.sources.tables import read_source
 
 T = dt.datetime
@@ -137,6 +140,38 @@ def publish_tickets_upsert(spark: SparkSession, src_dir: str,
     return _read(spark, "tickets", root, batch)
 
 
+def compare_ticket_publications(spark: SparkSession, src_dir: str, clocks: Sequence[T] = RUN_CLOCKS) -> DataFrame:
+    """Tickets that the last run of the ticket publication added, removed or changed.
+
+    The version before it is kept, and each version has a fingerprint, so months that stayed the same aren't read.
+    """
+    root = new_run_folder(spark, "ticket_versions")
+    target = pub.targets(root)["tickets"]
+    for clock in clocks[:-1]:
+        batch = pub.tickets(spark, src_dir, root, clock)
+    old = pub.targets(f"{root}/anterior")["tickets"]
+    sinks.replace(old, target.read(spark, batch.schema))
+    fingerprints.store_fingerprint(spark, old, batch.schema)
+    pub.tickets(spark, src_dir, root, clocks[-1])
+    fingerprints.store_fingerprint(spark, target, batch.schema)
+    return fingerprints.changes_between(spark, old, target, batch.schema)
+
+
+def index_published_keys(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Every key of the upserted publications after their runs, with the month that holds it, from their key indexes."""
+    root, found = new_run_folder(spark, "key_index"), None
+    loads = (("tickets", pub.tickets, RUN_CLOCKS), ("incidents_upsert", pub.incidents_upsert, RUN_CLOCKS),
+             ("rain_readings", pub.rain_readings, RUN_CLOCKS), ("satellite_cells", pub.satellite_cells, SATELLITE_CLOCKS))
+    for name, load, clocks in loads:
+        for clock in clocks:
+            batch = load(spark, src_dir, root, clock)
+        target = pub.targets(root)[name]
+        keys = published_keys(spark, target, batch.schema).select(
+            F.lit(name).alias("alvo"), F.col(target.key).alias("chave"), F.col(BUCKET).alias("mes"))
+        found = keys if found is None else found.unionByName(keys)
+    return found
+
+
 def publish_rain_readings(spark: SparkSession, src_dir: str,
                           clocks: Sequence[T] = RUN_CLOCKS) -> DataFrame:
     """Rain-reading target after three checkpointed runs."""

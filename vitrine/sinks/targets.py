@@ -23,90 +23,15 @@ sending it to one.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, DateType
+from pyspark.sql.types import StructType
 
+from vitrine.sinks.key_index import kept_index, keys_present, locate
+from vitrine.sinks.layout import BUCKET, Target, bucket_filter
 from vitrine.sources.storage import path_exists
 
-BUCKET = "particao"
-GRAINS = ("day", "month", "year")
-
-
-@dataclass(frozen=True)
-class Target:
-    """A published table: ``path``, its date column and bucket grain, its key.
-
-    ``description`` and the columns' ``comments`` are written into the schema of every file, so
-    they travel with the data.
-    """
-
-    path: str
-    date_col: str | None = None
-    grain: str | None = None
-    key: str | tuple[str, ...] | None = None
-    description: str = ""
-    comments: dict[str, str] = field(default_factory=dict, hash=False)
-
-    def __post_init__(self):
-        if (self.date_col is None) != (self.grain is None):
-            raise ValueError("date_col and grain go together")
-        if self.grain is not None and self.grain not in GRAINS:
-            raise ValueError(f"grain must be one of {GRAINS}")
-
-    @property
-    def partitioned(self) -> bool:
-        return self.date_col is not None
-
-    def bucket_of(self, col: str | Column) -> Column:
-        c = (F.col(col) if isinstance(col, str) else col).cast("date")
-        return c if self.grain == "day" else F.trunc(c, self.grain)
-
-    def bucket_value(self, value: dt.date | None) -> dt.date | None:
-        if value is None or self.grain == "day":
-            return value
-        if self.grain == "month":
-            return value.replace(day=1)
-        return value.replace(month=1, day=1)
-
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, self.bucket_of(self.date_col)) if self.partitioned else df
-
-    def documented(self, df: DataFrame) -> DataFrame:
-        """``df`` with descriptions on the columns that have one."""
-        if not self.comments:
-            return df
-        return df.select(*[F.col(c).alias(c, metadata={"comment": self.comments[c], "table": self.description})
-                           if c in self.comments else F.col(c) for c in df.columns])
-
-    def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
-
-    def schema_with_bucket(self, schema: StructType) -> StructType:
-        if not self.partitioned:
-            return schema
-        fields = [f for f in schema.fields if f.name != BUCKET]
-        return StructType(fields + [StructField(BUCKET, DateType(), True)])
-
-    def read_bucketed(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The target with its bucket column, read with the published schema."""
-        return (spark.read.schema(self.schema_with_bucket(schema))
-                .option("basePath", self.path).parquet(self.path))
-
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """The target as published (bucket column dropped)."""
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(self.schema_with_bucket(schema))
-        df = reader.parquet(self.path)
-        return df.drop(BUCKET) if self.partitioned else df
-
-    def bucket_path(self, value: dt.date | None) -> str:
-        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()
-        return f"{self.path}/{BUCKET}={name}"
-
 
 def _prepare(target: Target, df: DataFrame) -> DataFrame:
     out = target.with_bucket(df)
@@ -124,19 +49,22 @@ def _writer(target: Target, df: DataFrame, mode: str, dynamic: bool):
 
 def replace(target: Target, df: DataFrame) -> None:
     """Replace the whole target with ``df``."""
-    _writer(target, _prepare(target, df), "overwrite", dynamic=False).parquet(target.path)
+    with kept_index(df.sparkSession, target, df.schema):
+        _writer(target, _prepare(target, df), "overwrite", dynamic=False).parquet(target.path)
 
 
 def append(target: Target, df: DataFrame) -> None:
     """Insert ``df`` without touching existing rows."""
-    _writer(target, _prepare(target, df), "append", dynamic=False).parquet(target.path)
+    with kept_index(df.sparkSession, target, df.schema, df):
+        _writer(target, _prepare(target, df), "append", dynamic=False).parquet(target.path)
 
 
 def overwrite_buckets(target: Target, df: DataFrame) -> None:
     """Replace exactly the buckets that ``df`` holds rows for."""
     if not target.partitioned:
         raise ValueError("partition overwrite needs a partitioned target")
-    _writer(target, _prepare(target, df), "overwrite", dynamic=True).parquet(target.path)
+    with kept_index(df.sparkSession, target, df.schema, df):
+        _writer(target, _prepare(target, df), "overwrite", dynamic=True).parquet(target.path)
 
 
 def _empty_bucket(spark: SparkSession, target: Target, schema: StructType, value) -> None:
@@ -144,14 +72,6 @@ def _empty_bucket(spark: SparkSession, target: Target, schema: StructType, value
     target.documented(spark.createDataFrame([], schema)).write.mode("overwrite").parquet(target.bucket_path(value))
 
 
-def _bucket_filter(values: list) -> Column:
-    known = [v for v in values if v is not None]
-    cond = F.col(BUCKET).isin(known) if known else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(BUCKET).isNull()
-    return cond
-
-
 class AmbiguousMergeError(ValueError):
     """Two batch rows match the same published row."""
 
@@ -174,13 +94,9 @@ def upsert(spark: SparkSession, target: Target, batch: DataFrame,
     """
     if target.key is None:
         raise ValueError("upsert needs a key")
-    key = [target.key] if isinstance(target.key, str) else list(target.key)
-    schema = batch.schema
+    key, schema = list(target.key_columns), batch.schema
     if not target.exists(spark):
-        if target.partitioned:
-            overwrite_buckets(target, batch)
-        else:
-            replace(target, batch)
+        replace(target, batch)
         return {"buckets": None}
 
     # The batch is read three times below (keys, duplicates, new rows); it is
@@ -188,15 +104,12 @@ def upsert(spark: SparkSession, target: Target, batch: DataFrame,
     batch = batch.checkpoint(eager=True)
     current = target.read_bucketed(spark, schema) if target.partitioned \
         else target.read(spark, schema)
-    key_present = F.lit(True)
-    for k in key:
-        key_present = key_present & F.col(k).isNotNull()
+    key_present = keys_present(target)
     batch_keys = batch.select(*key).where(key_present).distinct()
-    # The one scan of the published keys: which batch keys are published, and
-    # in which buckets. It is small (at most the batch's keys) and feeds both
-    # the duplicate check and the choice of buckets to rewrite.
-    located = [*key, BUCKET] if target.partitioned else key
-    matched = current.select(*located).join(batch_keys, key, "left_semi").checkpoint(eager=True)
+    # Which batch keys are published, and in which buckets, as the index tells. It is small (at
+    # most the batch's keys) and feeds both the duplicate check and the choice of buckets to rewrite.
+    matched = (locate(spark, target, batch_keys) if target.partitioned
+               else current.select(*key).join(batch_keys, key, "left_semi")).checkpoint(eager=True)
 
     if check_duplicates:
         dups = (batch.where(key_present).groupBy(*key).count()
@@ -215,12 +128,13 @@ def upsert(spark: SparkSession, target: Target, batch: DataFrame,
     staged = target.with_bucket(batch)
     touched = [r[BUCKET] for r in
                staged.select(BUCKET).union(matched.select(BUCKET)).distinct().collect()]
-    kept = current.where(_bucket_filter(touched)).join(batch_keys, key, "left_anti")
+    kept = current.where(bucket_filter(touched)).join(batch_keys, key, "left_anti")
     new = kept.unionByName(staged).checkpoint(eager=True)
     written = {r[BUCKET] for r in new.select(BUCKET).distinct().collect()}
-    _writer(target, new.hint("rebalance", BUCKET), "overwrite", dynamic=True).parquet(target.path)
-    for value in set(touched) - written:
-        _empty_bucket(spark, target, schema, value)
+    with kept_index(spark, target, schema, buckets=touched):
+        _writer(target, new.hint("rebalance", BUCKET), "overwrite", dynamic=True).parquet(target.path)
+        for value in set(touched) - written:
+            _empty_bucket(spark, target, schema, value)
     return {"buckets": len(touched)}
 
 
@@ -230,18 +144,13 @@ def rewrite_buckets(spark: SparkSession, target: Target, rows: DataFrame, touche
     Buckets among ``touched`` that ``rows`` leaves empty end up with no rows.
     Used for derived tables recomputed bucket by bucket from a state table.
     """
-    staged = target.with_bucket(rows).where(_bucket_filter(touched)).checkpoint(eager=True)
+    staged = target.with_bucket(rows).where(bucket_filter(touched)).checkpoint(eager=True)
     written = {r[BUCKET] for r in staged.select(BUCKET).distinct().collect()}
     _writer(target, staged.hint("rebalance", BUCKET), "overwrite", dynamic=True).parquet(target.path)
     for value in set(touched) - written:
         _empty_bucket(spark, target, rows.schema, value)
 
 
-def bucket_filter(values: list) -> Column:
-    """Predicate selecting the given bucket values (NULL included when listed)."""
-    return _bucket_filter(values)
-
-
 def write_checkpoint(spark: SparkSession, path: str, value, column: str = "checkpoint") -> None:
     """Replace a one-row checkpoint table with ``value`` (a date or a datetime)."""
     if isinstance(value, dt.datetime):

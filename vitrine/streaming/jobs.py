@@ -11,6 +11,7 @@ from vitrine.functions.clock import epoch_micros, instant
 from vitrine.operators.dedupe import latest_per_key
 from vitrine.operators.windows import US
 from vitrine.sinks import targets as sinks
+from vitrine.sinks.key_index import published_rows
 from vitrine.sinks.targets import BUCKET, Target
 from vitrine.sources.storage import path_exists
 from vitrine.streaming.runner import drain
@@ -51,10 +52,9 @@ def upsert_newest(spark: SparkSession, stream: DataFrame, target: Target, order:
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         rows = batch.drop(*drop) if drop else batch
-        newest = latest_per_key(rows, key, order)
-        current = _present(spark, target, newest.schema)
-        if current is not None:
-            mine = current.drop(BUCKET).join(newest.select(*key), key, "left_semi")
+        newest = latest_per_key(rows, key, order).checkpoint(eager=True)
+        if target.exists(spark):
+            mine = published_rows(spark, target, newest, newest.schema).drop(BUCKET)
             # Keys whose published row stays the newest drop out of the merge.
             newest = latest_per_key(mine.unionByName(newest), key, order).exceptAll(mine)
         sinks.upsert(spark, target, newest)
@@ -135,11 +135,10 @@ def hourly_from_state(spark: SparkSession, stream: DataFrame, state: Target, hou
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = f"{hourly.path}-dias/lote={batch_id}"
-        newest = latest_per_key(batch, key, order)
-        current = _present(spark, state, newest.schema)
+        newest = latest_per_key(batch, key, order).checkpoint(eager=True)
         old_hours = None
-        if current is not None:
-            mine = current.drop(BUCKET).join(newest.select(*key), key, "left_semi")
+        if state.exists(spark):
+            mine = published_rows(spark, state, newest, newest.schema).drop(BUCKET)
             old_hours = mine.select(hour_of(mine).alias("hora"))
             newest = latest_per_key(mine.unionByName(newest), key, order)
         newest = newest.checkpoint(eager=True)
