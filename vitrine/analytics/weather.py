@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.conform import WEATHER_SPEC, conform_table
@@ -49,6 +49,42 @@ def weather_station_daily(spark: SparkSession, src_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("leituras"))
 
 
+SENSOR_VARIABLES = ("temperatura", "umidade", "pressao", "velocidade_vento")
+# A steady series exceeds this in one of twenty cases.
+SHIFT_THRESHOLD = 1.36
+
+
+def level_shifts(typed: DataFrame, variables: tuple[str, ...] = SENSOR_VARIABLES, threshold: float = SHIFT_THRESHOLD) -> DataFrame:
+    """The last day before the most likely shift of each sensor's level, and whether it is a shift.
+
+    Readings are reduced to daily means, whose sums and counts add up over tasks; only these
+    few rows are put in order. The deviations from the overall mean are summed up day by day: where that
+    sum is farthest from zero, the level before differs most from the level after. Repeated readings count
+    once; sensors with fewer than two days or without any variation are left out.
+    """
+    readings = typed.where(F.col("data_hora").isNotNull()).distinct()
+    values = readings.select("id_estacao", F.to_date("data_hora").alias("dia"), *(F.col(name).cast("double").alias(name) for name in variables))
+    days = (values.unpivot(["id_estacao", "dia"], list(variables), "variavel", "valor").where("valor IS NOT NULL")
+            .groupBy("id_estacao", "variavel", "dia").agg(F.avg("valor").alias("media")))
+    sensor = Window.partitionBy("id_estacao", "variavel")
+    upto = sensor.orderBy("dia").rowsBetween(Window.unboundedPreceding, 0)
+    after = sensor.orderBy("dia").rowsBetween(1, Window.unboundedFollowing)
+    placed = days.select(
+        "*", F.avg("media").over(sensor).alias("nivel"), F.stddev_pop("media").over(sensor).alias("desvio"), F.count("*").over(sensor).alias("dias"),
+        F.avg("media").over(upto).alias("media_antes"), F.avg("media").over(after).alias("media_depois"))
+    summed = placed.withColumn("soma", F.abs(F.sum(F.col("media") - F.col("nivel")).over(upto))).where("media_depois IS NOT NULL AND desvio > 0")
+    farthest = F.struct("soma", (-F.unix_date("dia")).alias("mais_cedo"), "dia", "media_antes", "media_depois", "desvio", "dias")
+    best = summed.groupBy("id_estacao", "variavel").agg(F.max(farthest).alias("m"))
+    statistic = F.col("m.soma") / (F.col("m.desvio") * F.sqrt("m.dias"))
+    return best.select("id_estacao", "variavel", F.col("m.dia").alias("ultimo_dia"), "m.media_antes", "m.media_depois",
+                       statistic.alias("estatistica"), (statistic > threshold).alias("mudanca"))
+
+
+def sensor_shift_points(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The day on which each weather sensor's level shifted, to find sensors that were moved, replaced or drift."""
+    return level_shifts(conform_weather_text(spark, src_dir))
+
+
 # Check SQL (DuckDB): the weather text typed by the weather specification.
 CONFORM_WEATHER_SQL = """
 WITH t AS (SELECT *, regexp_extract(trim(data_hora),
@@ -98,3 +134,18 @@ SELECT id_estacao, CAST(data_hora AS DATE) AS data, min(temperatura) AS temperat
   sum(precipitacao) AS precipitacao_total, count(*) AS leituras
 FROM (SELECT DISTINCT * FROM ({CONFORM_WEATHER_SQL})) WHERE data_hora IS NOT NULL GROUP BY 1, 2
 """
+
+SENSOR_SHIFTS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM ({CONFORM_WEATHER_SQL}) WHERE data_hora IS NOT NULL),
+v AS (SELECT id_estacao, CAST(data_hora AS DATE) AS dia, variavel, valor FROM (
+        SELECT id_estacao, data_hora, unnest(['temperatura', 'umidade', 'pressao', 'velocidade_vento']) AS variavel,
+               unnest([temperatura, umidade::DOUBLE, pressao, velocidade_vento]) AS valor FROM r) WHERE valor IS NOT NULL),
+d AS (SELECT id_estacao, variavel, dia, avg(valor) AS x FROM v GROUP BY ALL),
+l AS (SELECT id_estacao, variavel, list(x ORDER BY dia) AS xs, list(dia ORDER BY dia) AS dias, avg(x) AS m, stddev_pop(x) AS s, count(*) AS n
+      FROM d GROUP BY ALL HAVING count(*) >= 2 AND stddev_pop(x) > 0),
+k AS (SELECT *, unnest(range(1, n)) AS k FROM l),
+c AS (SELECT *, abs(list_sum(xs[1:k]) - k * m) AS sk FROM k),
+b AS (SELECT *, row_number() OVER (PARTITION BY id_estacao, variavel ORDER BY round(sk, 9) DESC, k) AS rn FROM c)
+SELECT id_estacao, variavel, dias[k] AS ultimo_dia, list_avg(xs[1:k]) AS media_antes, list_avg(xs[k + 1:]) AS media_depois,
+       sk / (s * sqrt(n)) AS estatistica, sk / (s * sqrt(n)) > 1.36 AS mudanca FROM b WHERE rn = 1
+"""
