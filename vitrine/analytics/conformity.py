@@ -79,8 +79,8 @@ def pings_of_trips(trips: DataFrame, pings: DataFrame) -> DataFrame:
                     F.col("_cur.id_viagem").alias("id_viagem"), F.col("_cur.shape_id").alias("shape_id")))
 
 
-def route_segments(plan: DataFrame) -> DataFrame:
-    """Segments of each shape's newest well-formed line string."""
+def route_positions(plan: DataFrame) -> DataFrame:
+    """Positions ``p`` (``lon, lat``), in order, of each shape's newest well-formed line string."""
     shapes = (plan.where(F.coalesce(wkt_linestring_ok("shape"), F.lit(False)))
               .groupBy("shape_id").agg(F.max(F.struct("data_shape", "shape")).alias("_s"))
               .select("shape_id", F.col("_s.shape").alias("shape")))
@@ -88,8 +88,12 @@ def route_segments(plan: DataFrame) -> DataFrame:
     pts = F.transform(F.split(body, ","), lambda p: F.struct(
         F.split(F.trim(p), r"\s+").getItem(0).cast("double").alias("lon"),
         F.split(F.trim(p), r"\s+").getItem(1).cast("double").alias("lat")))
-    withpts = shapes.select("shape_id", pts.alias("p"))
-    n = F.size("p")
+    return shapes.select("shape_id", pts.alias("p"))
+
+
+def route_segments(plan: DataFrame) -> DataFrame:
+    """Segments of each shape's newest well-formed line string."""
+    withpts, n = route_positions(plan), F.size("p")
     segs = withpts.select("shape_id", F.explode(F.arrays_zip(
         F.slice("p", 1, n - 1).alias("a"), F.slice("p", 2, n - 1).alias("b"))).alias("s"))
     return segs.select("shape_id", F.col("s.a.lat").alias("lat1"), F.col("s.a.lon").alias("lon1"),

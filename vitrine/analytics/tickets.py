@@ -181,6 +181,14 @@ def near_in_space_and_time(tickets: DataFrame, incidents: DataFrame, radius_m: f
                    & (F.col("horas_depois") <= lag_hours)))
 
 
+def floods_of_tickets(tickets: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Pairs of drainage tickets and flooding incidents among the newest versions given, with the ticket's start."""
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("data_inicio").isNotNull()
+    drainage = tickets.where((F.col("id_tipo") == DRAINAGE_TYPE) & located)
+    pairs = near_in_space_and_time(drainage, incidents.where(located), FLOOD_RADIUS_M, FLOOD_LAG_HOURS)
+    return pairs.join(drainage.select("id_chamado", "data_inicio"), "id_chamado")
+
+
 def tickets_near_flooding(spark: SparkSession, src_dir: str) -> DataFrame:
     """Drainage tickets opened within a day after, and 1 km of, a flooding incident."""
     tickets = current_tickets(spark, src_dir, ["id_tipo", "latitude", "longitude", "data_inicio"]).where(
