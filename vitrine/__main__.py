@@ -34,7 +34,7 @@ PUBLICATIONS = {
 }
 # Report modules searched for a function of (spark, source folder).
 REPORT_MODULES = ("gps", "trips", "conformity", "routes", "rain", "satellite", "weather",
-                  "tickets", "incidents", "schools", "quality")
+                  "tickets", "incidents", "floods", "tracks", "fleet", "schools", "quality")
 
 
 def _args(argv=None):
