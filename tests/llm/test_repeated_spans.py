@@ -53,3 +53,22 @@ def test_repeats_inside_the_owning_document(make):
 
 def test_empty_table(make):
     assert r.remove_repeated(make((1, "x")).limit(0)).count() == 0
+
+
+def test_linked_pieces_become_one_path(spark, make):
+    # Made-up texts: one passage of 400 words in three documents, between words of their own.
+    passage = [f"p{i}" for i in range(400)]
+    docs = make(*[(x, " ".join([f"a{x}-{i}" for i in range(90)] + passage + [f"b{x}-{i}" for i in range(90)])) for x in range(3)])
+    keyed = docs.selectExpr("doc_id", "xxhash64(text) AS text_key", "text")
+    pieces = r.distinct_pieces(r.shared_pieces(keyed, r.Stage(spark, "test"))).cache()
+    inner = pieces.where("most > doc_id").count()
+    paths = r.compact_paths(pieces).collect()
+    assert inner > 5 and len(paths) == 1 and paths[0].doc_id == 0
+    assert 90 <= paths[0].start and paths[0].start + paths[0].words <= 490 and paths[0].words > 300
+
+
+def test_only_equal_words_are_removed():
+    words = [b"%d" % i for i in range(60)]
+    span = {"start": 5, "words": 50, "skip": 2, "passage": b" ".join(words[3:55])}
+    assert r.repeated_words(words, [span]).sum() == 50
+    assert not r.repeated_words(words, [span | {"skip": 1}]).any() and not r.repeated_words(words, None).any()
