@@ -168,7 +168,7 @@ def repeated_spans(docs: DataFrame, stage: Stage) -> DataFrame:
     shared = shared_pieces(docs, stage)
     pieces = stage.write(distinct_pieces(shared), "distinct")
     paths = stage.write(compact_paths(pieces), "paths")
-    anchors = pieces.groupBy("anchor").agg(F.count("*").alias("ways")).where("ways > 1").select("anchor")
+    anchors = stage.write(pieces.groupBy("anchor").agg(F.count("*").alias("ways")).where("ways > 1").select("anchor"), "branching-anchors")
     branching = stage.write(pieces.join(anchors, "anchor", "left_semi").select("anchor", "path", *TEXT, "start", "windows"), "branching")
     sources = stage.write(read_sources(docs, paths, branching), "sources")
 
