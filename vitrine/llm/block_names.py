@@ -60,7 +60,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.length("text"), F.lit(0)).alias("length"),
                        without_space(F.col("text")).alias("body"))
     marked = text.withColumns({"size": F.length("body"), "head": F.substring("body", 1, HEAD)})
-    shared = marked.groupBy("size", "head").agg(F.count("*").alias("rows")).where("rows > 1")
+    # Counts are written before they are joined, so that the rows of a large group needn't meet in one task.
+    shared = stage.write(marked.groupBy("size", "head").agg(F.count("*").alias("rows")).where("rows > 1"), "shared")
     blocks = F.when(F.col("rows").isNotNull() & (F.col("size") > HEAD),
                     F.regexp_extract_all("body", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)))
     rows = stage.write(marked.join(shared, ["size", "head"], "left")
@@ -71,8 +72,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     stage.drop("rows")
     identity = ["size", "head", "name"]
     first = F.struct(F.col("length"), F.coalesce(-F.col("doc_id"), F.lit(-(1 << 63))), -F.col("row"))
-    groups = known.groupBy(*identity).agg(F.max(first).alias("stays"), F.max_by("doc_id", first).alias("keep_id"),
-                                          F.count("*").alias("group_size"))
+    groups = stage.write(known.groupBy(*identity).agg(F.max(first).alias("stays"), F.max_by("doc_id", first).alias("keep_id"),
+                                                      F.count("*").alias("group_size")), "groups")
     return (known.join(groups, identity)
             .select("doc_id", "keep_id", "group_size", (F.col("row") == -F.col("stays").getField("col3")).alias("kept"), "text_sha256"))
 
