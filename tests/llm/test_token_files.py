@@ -52,3 +52,15 @@ def test_damage_is_found_and_other_tools_can_unpack(tmp_path):
     with pytest.raises((ValueError, zstandard.ZstdError)):
         list(t.read_file(str(tmp_path), "a", {1}))
     assert len(list(t.read_file(str(tmp_path), "a", {2}))) == 1
+
+
+def test_rows_without_an_id_spread_over_ranges(spark, make):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        docs = make(*[(None if x % 3 == 0 else x, f"text {x}") for x in range(3000)])
+        parts = t.in_id_order(docs).where("doc_id is null").selectExpr("spark_partition_id() AS part").distinct().count()
+    finally:
+        spark.conf.set(name, before)
+    assert parts > 1

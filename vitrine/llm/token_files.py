@@ -144,6 +144,15 @@ def read_file(folder: str, name: str, wanted: set[int] | None = None) -> Iterato
             yield None if doc_ids[row] == NO_ID else int(doc_ids[row]), int(plain[row]), data
 
 
+def in_id_order(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) in ranges of ascending ids; rows that share an id, or have none, follow a hash of their text.
+
+    The hash lets many texts under one id spread over several ranges.
+    """
+    order = F.col("doc_id"), F.xxhash64("text")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2) -> DataFrame:
     """Encode ``text`` of every row and write ids to ``folder`` in ascending ``doc_id`` order.
 
@@ -177,8 +186,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
             {"shard": pa.array([shard], pa.int32()), "file": [name], "first_id": [ids[0]], "last_id": [ids[-1]],
              "documents": [len(ids)], "tokens": [tokens]})
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(encode, INDEX_COLUMNS).write.parquet(f"{folder}/index")
+    in_id_order(docs).mapInArrow(encode, INDEX_COLUMNS).write.parquet(f"{folder}/index")
     return docs.sparkSession.read.schema(INDEX_COLUMNS).parquet(f"{folder}/index")
 
 
