@@ -58,19 +58,23 @@ def feature_slots(text: str | None) -> Iterator[np.ndarray]:
             yield hashed.astype(np.int32) + (1 << HASH_BITS)
 
 
-def feature_shares(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct slots of a text and the share each has among its features."""
+def feature_shares(text: str | None, most: int = SLOTS) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slots of a text, or the ``most`` frequent ones, and the share each has among its features."""
     counts = np.zeros(SLOTS, np.int64)
     for slots in feature_slots(text):
         counts += np.bincount(slots, minlength=SLOTS)
     used = np.flatnonzero(counts)
+    if len(used) > most:
+        used = np.sort(used[np.argsort(-counts[used], kind="stable")[:most]])
     return used.astype(np.int32), (counts[used] / max(counts.sum(), 1)).astype(np.float32)
 
 
-def labelled_features(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> pd.DataFrame:
+def labelled_features(docs: DataFrame, labels: DataFrame, label: str, rows: int, slots: int = 4096) -> pd.DataFrame:
     """Slot shares of at most ``rows`` labelled documents, picked by a hash of their id.
 
-    Only shares leave the tasks; a text of any length gives ``SLOTS`` of them at most.
+    Only shares leave the tasks: whole texts are counted, and the ``slots`` most frequent slots of
+    each are kept, 8 bytes a slot. A labelled id counts once, however many rows have it; repeated
+    labels of an id give the greatest.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
@@ -78,13 +82,24 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, rows: int)
 
     def shares(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [feature_shares(text) for text in frame.text]
+            found = [feature_shares(text, slots) for text in frame.text]
             yield pd.DataFrame({"doc_id": frame.doc_id, "label": frame.label, "slots": [x[0].tobytes() for x in found],
                                 "shares": [x[1].tobytes() for x in found]})
 
     picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = picked.mapInPandas(shares, "doc_id long, label int, slots binary, shares binary").toPandas()
-    return found.sort_values(["doc_id", "slots"]).reset_index(drop=True)
+    found = picked.mapInPandas(shares, "doc_id long, label int, slots binary, shares binary")
+    once = found.groupBy("doc_id", "label").agg(F.min(F.struct("slots", "shares")).alias("one")).select("doc_id", "label", "one.*")
+    return once.toPandas().sort_values("doc_id").reset_index(drop=True)
+
+
+def gradients(vectors: np.ndarray, shares: np.ndarray, weights: np.ndarray, bias: np.ndarray, label: int) -> tuple[np.ndarray, ...]:
+    """How the cross-entropy of one document changes with its slots' ``vectors``, with ``weights`` and with ``bias``."""
+    mean = shares @ vectors
+    logits = mean @ weights + bias
+    error = np.exp(logits - logits.max())
+    error /= error.sum()
+    error[label] -= 1
+    return shares[:, None] * (weights @ error), np.outer(mean, error), error
 
 
 def train(samples: pd.DataFrame, size: int = 8, epochs: int = 6, rate: float = 4.0, seed: int = 7) -> QualityModel:
@@ -104,15 +119,10 @@ def train(samples: pd.DataFrame, size: int = 8, epochs: int = 6, rate: float = 4
         for row in rng.permutation(len(rows)):
             slots, shares, label = rows[row]
             pace = rate * (1 - done / steps)
-            mean = shares @ vectors[slots]
-            logits = mean @ weights + bias
-            error = np.exp(logits - logits.max())
-            error /= error.sum()
-            error[label] -= 1
-            back = weights @ error
-            weights -= 0.1 * pace * np.outer(mean, error)
-            bias -= 0.02 * pace * error
-            vectors[slots] -= pace * shares[:, None] * back
+            for_vectors, for_weights, for_bias = gradients(vectors[slots], shares, weights, bias, label)
+            vectors[slots] -= pace * for_vectors
+            weights -= 0.1 * pace * for_weights
+            bias -= 0.02 * pace * for_bias
             done += 1
     direction = weights[:, 1] - weights[:, 0]
     return QualityModel(vectors @ direction, float(bias[1] - bias[0]))
