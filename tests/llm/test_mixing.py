@@ -86,3 +86,24 @@ def test_mix_adds_up_to_the_plan_where_sources_share_documents(make):
     plan = m.plan_mix(docs, Stage(docs.sparkSession, "test")).groupBy("source").agg(F.sum(F.col("size") * F.col("epochs")).alias("words")).collect()
     mixed = m.mixed_documents(docs).groupBy("source").agg(F.sum(m.word_count(F.col("text"))).alias("words")).collect()
     assert dict(map(tuple, mixed)) == dict(map(tuple, plan))
+
+
+def test_choice_of_documents_equals_a_plain_walk_by_key(make):
+    rows = [(1000 * s + i, "w " * (1 + (7 * i + s) % 23), f"s{s}") for s in range(4) for i in range(60 + 50 * s)]
+    docs = make(*rows, (1, None, "s0"), (2, "", "s1"))
+    key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    draw = -F.log((F.pmod(F.xxhash64(key, F.lit("mix")), F.lit(1 << 52)) + 0.5) / float(1 << 52))
+    order = {row.doc_id: (row.draw, row.text_key) for row in docs.select("doc_id", draw.alias("draw"), key.alias("text_key")).collect()}
+    plan = m.plan_mix(docs, Stage(docs.sparkSession, "test"), F.lit(1.0)).collect()
+    for source in {row.source for row in plan}:
+        own = sorted((row for row in plan if row.source == source), key=lambda row: order[row.doc_id])
+        whole, gap = divmod(own[0].target, own[0].source_size)
+        taken = set()
+        for row in own:
+            if 0 < row["size"] <= gap:
+                taken.add(row.doc_id)
+                gap -= row["size"]
+        closer = [(abs(gap - row["size"]), order[row.doc_id], row.doc_id) for row in own
+                  if row["size"] and row.doc_id not in taken and abs(gap - row["size"]) < gap]
+        taken |= {min(closer)[2]} if closer else set()
+        assert {row.doc_id: row.epochs for row in own} == {row.doc_id: whole + (row.doc_id in taken) for row in own}
