@@ -32,6 +32,7 @@ SKIPPABLE_TABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
 NO_ID = -(1 << 63)
 LATIN_END = "\u0250"
+NO_LETTER = "\0"
 INDEX_COLUMNS = "shard int, file string, first_id long, last_id long, documents long, tokens long"
 
 
@@ -42,6 +43,20 @@ def open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.LocalFileSystem(), uri.removeprefix("file:")
 
 
+class Letters(dict):
+    """What the model sees of each letter, by code point; ``NO_LETTER`` if a letter becomes several characters."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        normal = self.tokenizer.normalizer.normalize_str(chr(code))
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        self[code] = pieces[0][0] if len(normal) == 1 and len(pieces) == 1 else NO_LETTER
+        return self[code]
+
+
 class WordTokenizer:
     """Encodes texts word by word and remembers the ids of words.
 
@@ -55,31 +70,24 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.letters: dict[str, str] = {}
+        self.letters = Letters(self.tokenizer)
         self.table = WordTable(self._encode)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _letter(self, letter: str) -> str:
-        """What the model sees of a letter; nothing if the letter becomes several characters."""
-        normal = self.tokenizer.normalizer.normalize_str(letter)
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
-        self.letters[letter] = pieces[0][0] if len(normal) == 1 and len(pieces) == 1 else ""
-        return self.letters[letter]
-
     def _encode(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         letters = text.rstrip(".,")
         if letters != text and letters.isalpha():
             return self.table[letters.encode()] + self.table[text[len(letters):].encode()]
-        if text.isalpha() and max(text) < LATIN_END and all(pieces := [self.letters.get(x) or self._letter(x) for x in text]):
+        if text.isalpha() and (text.isascii() or max(text) < LATIN_END) and NO_LETTER not in (seen := text.translate(self.letters)):
             # Latin letters pass the normaliser one by one and stay together in the splitter, so
             # what each becomes is looked up and the model alone is asked.
-            ids = [token.id for token in self.tokenizer.model.tokenize("".join(pieces))]
+            ids = [token.id for token in self.tokenizer.model.tokenize(seen)]
         else:
             ids = self._ids(text)
-        return np.array(ids, self.type).tobytes()
+        return struct.pack(f"<{len(ids)}{'H' if self.type.itemsize == 2 else 'I'}", *ids)
 
     def encode(self, text: bytes | None) -> bytes:
         return b"".join(b"".join(map(self.table.__getitem__, words)) for words in word_lists(text))
