@@ -19,7 +19,7 @@ from vitrine.sinks import targets as sinks
 from vitrine.sinks.targets import Target
 from vitrine.sources.tables import read_source
 from vitrine.streaming import jobs
-from vitrine.streaming.runner import read_arrivals
+from vitrine.streaming.runner import drain, read_arrivals
 
 DAY = dt.datetime(2023, 1, 1)
 
@@ -176,3 +176,14 @@ def test_detours_leave_the_route(spark):
                                   "n int, shape_id string, latitude double, longitude double")
     found = conformity.on_route(pings, conformity.route_segments(route), conformity.ROUTE_BUFFER_M, key=["n"]).collect()
     assert {r.n: r.na_rota for r in found} == {1: True, 2: False, 3: True}
+
+
+def test_files_that_have_arrived_are_merged_at_once(spark):
+    root, sizes = new_run_folder(spark, "test"), []
+    spark.range(0, 40, 1, 5).write.parquet(f"{root}/arrivals")
+    for start in (0, 40):
+        if start:
+            spark.range(40, 60, 1, 3).write.mode("append").parquet(f"{root}/arrivals")
+        drain(read_arrivals(spark, f"{root}/arrivals", spark.range(0).schema),
+              lambda batch, _: sizes.append(batch.count()), f"{root}/_progress")
+    assert sizes == [40, 20]

@@ -210,3 +210,8 @@ def test_instant_of_date_and_time_text(spark):
             (dt.date(2024, 1, 1), "99999999999:00:00")]
     got = [r[0] for r in spark.createDataFrame(rows, "d date, h string").select(instant("d", "h")).collect()]
     assert got == [dt.datetime(2024, 1, 1, 9, 10), dt.datetime(2024, 1, 1, 9, 10), None]
+
+
+def test_the_text_of_an_instant_is_read_once(spark):
+    from vitrine.functions.clock import instant
+    assert str(instant("d", "h")).count("split") == 1

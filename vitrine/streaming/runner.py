@@ -9,10 +9,16 @@ from pyspark.sql.types import StructType
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType,
-                  files_per_batch: int = 1) -> DataFrame:
-    """A stream over parquet files landing in ``folder`` (oldest first)."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+                  files_per_batch: int | None = None) -> DataFrame:
+    """A stream over parquet files landing in ``folder`` (oldest first).
+
+    A micro-batch takes all files that have arrived. Each one is merged into its target, so with
+    ``files_per_batch`` a backlog of many files rewrites the same parts of the target many times.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def drain(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None],
