@@ -1,6 +1,7 @@
 """Routes and tracks against slow searches over all possibilities."""
 
 import itertools
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -81,3 +82,16 @@ def test_whole_tables(spark, folder, request):
         assert row.posicao_m >= 0 and row.distancia_m >= 0
         last[row.id_viagem] = row.posicao_m
     assert np.median(list(last.values())) > 1000
+
+
+def test_many_tracks_are_reduced_at_once():
+    rng = np.random.default_rng(5)
+    sizes = rng.integers(1, 60, 2000)
+    # Made-up tracks that wander some 30 m from one signal to the next.
+    points = on_sphere(*(start + np.cumsum(rng.normal(0, 2e-4, sizes.sum())) for start in (-22.9, -43.2)))
+    began = time.process_time()
+    kept = needed_points(points, 20.0, sizes)
+    assert time.process_time() - began < 5
+    firsts = np.cumsum(sizes) - sizes
+    alone = [first + needed_points(points[first:first + size], 20.0) for first, size in zip(firsts[:50], sizes)]
+    assert np.concatenate(alone).tolist() == kept[kept < firsts[50]].tolist()

@@ -20,6 +20,7 @@ from vitrine.functions.tracks import needed_points, on_sphere, place_in_order
 from vitrine.sources.tables import read_source
 
 TRACK_ERROR_M = 20.0
+SIGNALS_AT_ONCE = 200_000
 
 
 def trip_signals(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -64,10 +65,14 @@ def simplified_tracks(signals: DataFrame, error_m: float = TRACK_ERROR_M) -> Dat
     """The signals that keep each track's shape: those left out lie within ``error_m`` of the line that remains."""
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for trip in batch.itertuples():
-                kept = needed_points(on_sphere(trip.lat, trip.lon), error_m)
-                yield pd.DataFrame({"id_viagem": trip.id_viagem, "timestamp_gps": np.asarray(trip.t)[kept],
-                                    "latitude": np.asarray(trip.lat)[kept], "longitude": np.asarray(trip.lon)[kept]})
+            sizes = batch.t.map(len).to_numpy()
+            # Tracks are reduced many at a time, but no more than memory holds with ease.
+            for _, some in batch.groupby((np.cumsum(sizes) - sizes) // SIGNALS_AT_ONCE):
+                t, lat, lon = (np.concatenate(some[name].to_list()) for name in ("t", "lat", "lon"))
+                count = some.t.map(len).to_numpy()
+                kept = needed_points(on_sphere(lat, lon), error_m, count)
+                yield pd.DataFrame({"id_viagem": np.repeat(some.id_viagem.to_numpy(), count)[kept], "timestamp_gps": t[kept],
+                                    "latitude": lat[kept], "longitude": lon[kept]})
 
     return _tracks(signals).mapInPandas(reduce, "id_viagem string, timestamp_gps timestamp_ntz, latitude double, longitude double")
 
