@@ -13,8 +13,8 @@ def shingles(text):
     return out
 
 
-def test_classes_hold_all_similar_pairs(spark, texts, sf001):
-    named = {row.doc_id: row.class_id for row in o.document_classes(spark, sf001).collect()}
+def compared_classes(texts):
+    """The classes that follow from comparing every pair of texts."""
     parts = {doc_id: shingles(text) for doc_id, text in texts.items()}
     ids = sorted(parts)
     parent = {x: x for x in ids}
@@ -29,7 +29,12 @@ def test_classes_hold_all_similar_pairs(spark, texts, sf001):
             short, long = sorted((len(parts[a]), len(parts[b])))
             if short >= 0.8 * long and len(parts[a] & parts[b]) >= 0.8 * len(parts[a] | parts[b]):
                 parent[max(root(a), root(b))] = min(root(a), root(b))
-    assert named == {x: root(x) for x in ids}
+    return {x: root(x) for x in ids}
+
+
+def test_classes_hold_all_similar_pairs(spark, texts, sf001):
+    named = {row.doc_id: row.class_id for row in o.document_classes(spark, sf001).collect()}
+    assert named == compared_classes(texts)
 
 
 def test_large_group_of_copies_and_odd_rows(make):
@@ -65,3 +70,17 @@ def test_pairs_in_a_large_family_with_boilerplate(make):
     similar = [x for x in range(0, 2000, 2) if len(shingles(rows[x][1]) & shingles(rows[x + 1][1])) >= 0.8 * len(shingles(rows[x][1]) | shingles(rows[x + 1][1]))]
     assert len(similar) == 1000 and len(shingles(rows[0][1]) & shingles(rows[2][1])) < 0.8 * len(shingles(rows[0][1]) | shingles(rows[2][1]))
     assert all(named[x] == named[x + 1] == x for x in similar)
+
+
+def test_pairs_that_share_only_frequent_shingles(make):
+    """Made-up texts of the same 16 blocks, each without four of them: whatever a similar pair shares, many others have too."""
+    rng = random.Random(7)
+    blocks = [" ".join(f"b{block}w{i}" for i in range(12)) for block in range(16)]
+    texts = {}
+    for pair in range(200):
+        chosen = sorted(rng.sample(range(16), 12))
+        texts[2 * pair] = " ".join(blocks[x] for x in chosen)
+        texts[2 * pair + 1] = " ".join(blocks[x] for x in chosen[:-1]) + f" end{pair}"
+    expected = compared_classes(texts)
+    assert len(set(expected.values())) > 40
+    assert {row.doc_id: row.class_id for row in o.near_duplicate_classes(make(*texts.items())).collect()} == expected

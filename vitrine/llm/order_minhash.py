@@ -9,7 +9,8 @@ sketches share a bucket.
 All members of a bucket are first compared with one of them, which finds large groups of copies in
 as many steps as they have members. Buckets whose members are then still in different classes
 are looked at again: small ones pair by pair; in large ones, where boilerplate brought
-unlike texts together, the pairs to compare are those that share a shingle which few others have.
+unlike texts together, all pairs are compared but those whose rarest common shingle already shows
+that they have too few in common.
 A pair is linked if the shingles that an alignment of both texts matches are at least 0.8 of all
 their shingles.
 """
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
@@ -162,25 +163,30 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, bodies: DataFrame, similar
     return with_both(close, bodies, "text").mapInPandas(compare, "a long, b long")
 
 
-def rare_shingle_pairs(crowd: DataFrame, bodies: DataFrame, stage: Stage) -> DataFrame:
-    """Pairs (a, b) from different classes of ``crowd(id, class)`` that share a shingle.
+def crowd_pairs(crowd: DataFrame, bodies: DataFrame, stage: Stage, similarity: float) -> DataFrame:
+    """Pairs (a, b) from different classes of ``crowd(id, class)``, with every pair that is similar among them.
 
-    A shingle that few texts have gives all their pairs; one that many have gives the pairs with one
-    of them, which is the same for most shingles of a group.
+    The shingles of a text that other classes have too are numbered from the most frequent on. The number of the
+    rarest shingle that two texts share is, in both, at least the number of all that they share. So only
+    shingles with a number that a similar pair needs are joined, which leaves out boilerplate.
     """
     def shingles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                yield pd.DataFrame({"shingle": signed(labelled_shingles(row.text)), "id": row.id, "class": row[3]})
-
-    held = stage.write(bodies.join(crowd, "id").select("id", "text", "class").mapInPandas(shingles, "shingle long, id long, class long"), "shingles")
-    shared = stage.write(held.groupBy("shingle").agg(F.count("*").alias("size"), F.min("id").alias("hub"), F.min("class").alias("low"), F.max("class").alias("high"))
-                         .where("low < high").select("shingle", "size", "hub"), "shared")
-    held = stage.write(held.join(shared, "shingle"), "held")
-    few = held.where(F.col("size") <= SMALL_BUCKET)
-    within = (few.select("shingle", F.col("id").alias("a"), F.col("class").alias("one"))
-              .join(few.select("shingle", F.col("id").alias("b"), F.col("class").alias("other")), "shingle").where("a < b and one <> other").select("a", "b"))
-    return within.unionByName(held.where((F.col("size") > SMALL_BUCKET) & (F.col("id") != F.col("hub"))).select(*_pairs("id", "hub"))).distinct()
+                held = signed(labelled_shingles(row.text))
+                yield pd.DataFrame({"shingle": held, "id": row.id, "class": row[3], "total": len(held)})
+
+    held = stage.write(bodies.join(crowd, "id").select("id", "text", "class").mapInPandas(shingles, "shingle long, id long, class long, total long"), "shingles")
+    shared = stage.write(held.groupBy("shingle").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
+                         .where("low < high").select("shingle", "size"), "shared")
+    from_frequent = Window.partitionBy("id").orderBy(F.desc("size"), "shingle")
+    telling = stage.write(held.join(shared, "shingle").withColumn("number", F.row_number().over(from_frequent))
+                          .where(F.col("number") >= F.col("total") * similarity - 1e-6).drop("size"), "telling")
+    one, other = telling.alias("one"), telling.alias("other")
+    enough = (F.col("one.total") + F.col("other.total")) * (similarity / (1 + similarity)) - 1e-6
+    return (one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.id") < F.col("other.id")) & (F.col("one.class") != F.col("other.class"))
+                     & (F.least("one.number", "other.number") >= enough))
+            .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct())
 
 
 def text_classes(texts: DataFrame, bodies: DataFrame, members: DataFrame, stage: Stage, similarity: float) -> DataFrame:
@@ -197,8 +203,8 @@ def text_classes(texts: DataFrame, bodies: DataFrame, members: DataFrame, stage:
     within = (few.select("bucket", F.col("id").alias("a"), F.col("class").alias("one"))
               .join(few.select("bucket", F.col("id").alias("b"), F.col("class").alias("other")), "bucket").where("a < b and one <> other").select("a", "b"))
     crowd = open_members.where(F.col("size") > SMALL_BUCKET).select("id", "class").distinct()
-    rest = stage.write(within.unionByName(rare_shingle_pairs(crowd, bodies, stage)).distinct().join(first, ["a", "b"], "left_anti"), "rest")
-    stage.drop("open", "shingles", "shared", "held")
+    rest = stage.write(within.unionByName(crowd_pairs(crowd, bodies, stage, similarity)).distinct().join(first, ["a", "b"], "left_anti"), "rest")
+    stage.drop("open", "shingles", "shared", "telling")
     more = stage.write(similar_pairs(rest, texts, bodies, similarity), "rest-links")
     return connected_components(links.unionByName(more), stage)
 
