@@ -48,18 +48,7 @@ def upsert_newest(spark: SparkSession, stream: DataFrame, target: Target, order:
     The batch's newest row per key is compared with the published one and the
     greater wins, so arrivals out of order and replays never regress a key.
     """
-    key = [target.key] if isinstance(target.key, str) else list(target.key)
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.drop(*drop) if drop else batch
-        newest = latest_per_key(rows, key, order).checkpoint(eager=True)
-        if target.exists(spark):
-            mine = published_rows(spark, target, newest, newest.schema).drop(BUCKET)
-            # Keys whose published row stays the newest drop out of the merge.
-            newest = latest_per_key(mine.unionByName(newest), key, order).exceptAll(mine)
-        sinks.upsert(spark, target, newest)
-
-    drain(stream, apply, checkpoint)
+    drain(stream, lambda batch, _batch_id: sinks.keep_newest(spark, target, batch.drop(*drop) if drop else batch, order), checkpoint)
 
 
 def latency_by_capture_hour(spark: SparkSession, stream: DataFrame, target: Target,
