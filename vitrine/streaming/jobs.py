@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.clock import epoch_micros, instant
+from vitrine.functions.clock import epoch_micros, instant, ntz
 from vitrine.operators.dedupe import latest_per_key
 from vitrine.operators.windows import US
 from vitrine.sinks import targets as sinks
@@ -21,6 +21,10 @@ def _present(spark: SparkSession, target: Target, schema) -> DataFrame | None:
     return target.read_bucketed(spark, schema) if target.exists(spark) else None
 
 
+def _time(df: DataFrame, name: str, value) -> Column:
+    return ntz(value) if df.schema[name].dataType.typeName() == "timestamp_ntz" else F.lit(value)
+
+
 def ingest_distinct(spark: SparkSession, stream: DataFrame, target: Target, checkpoint: str) -> None:
     """Append each arriving row unless an equal row (NULL equal to NULL) is already published.
 
@@ -29,18 +33,35 @@ def ingest_distinct(spark: SparkSession, stream: DataFrame, target: Target, chec
     row arriving any time later, or a replayed micro-batch, adds nothing.
     """
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.distinct()
-        current = _present(spark, target, rows.schema)
+        rows, current = batch.distinct(), _present(spark, target, batch.schema)
         if current is not None:
-            days = [r[0] for r in target.with_bucket(rows).select(BUCKET).distinct().collect()]
-            seen = current.where(sinks.bucket_filter(days)).drop(BUCKET)
-            cond = [rows[c].eqNullSafe(seen[c]) for c in rows.columns]
-            rows = rows.join(seen, cond, "left_anti")
+            days, near = _where_equal_rows_lie(target, batch)
+            # Equal rows have equal hashes, so only these are sorted by; then every column is compared.
+            seen = current.where(sinks.bucket_filter(days)).where(near).drop(BUCKET).withColumn("_hash", F.xxhash64(*batch.columns))
+            rows = rows.withColumn("_hash", F.xxhash64(*batch.columns))
+            same = [rows[c].eqNullSafe(seen[c]) for c in batch.columns]
+            rows = rows.join(seen, [rows["_hash"] == seen["_hash"], *same], "left_anti").drop("_hash")
         sinks.append(target, rows)
 
     drain(stream, apply, checkpoint)
 
 
+def _where_equal_rows_lie(target: Target, batch: DataFrame) -> tuple[list, Column]:
+    """The buckets of ``batch``, and a filter that every row equal to one of its rows passes.
+
+    Equal rows have equal times. A batch holds a short span of arrival times, so files of earlier arrivals are skipped.
+    """
+    times = [field.name for field in batch.schema.fields if field.dataType.typeName() in ("timestamp", "timestamp_ntz")]
+    ends = [end(name).alias(f"{label}_{name}") for name in times for label, end in (("low", F.min), ("high", F.max))]
+    found = target.with_bucket(batch).groupBy(BUCKET).agg(F.count("*").alias("_rows"), *ends).collect()
+    near = F.lit(True)
+    for name in times:
+        lows, highs = ([row[f"{label}_{name}"] for row in found if row[f"{label}_{name}"] is not None] for label in ("low", "high"))
+        within = F.col(name).between(_time(batch, name, min(lows)), _time(batch, name, max(highs))) if lows else F.lit(False)
+        near = near & (F.col(name).isNull() | within)
+    return [row[BUCKET] for row in found], near
+
+
 def upsert_newest(spark: SparkSession, stream: DataFrame, target: Target, order: Sequence[str],
                   checkpoint: str, drop: Sequence[str] = ()) -> None:
     """Keep the newest row per key (by ``order``, NULL lowest) as rows stream in.
