@@ -13,6 +13,7 @@ from vitrine.sinks import targets as sinks
 from vitrine.sinks.key_index import published_rows
 from vitrine.sinks.targets import BUCKET, Target
 from vitrine.sources.storage import path_exists
+from vitrine.staging import Stage, staged
 from vitrine.streaming.runner import drain
 
 
@@ -23,15 +24,13 @@ def both_streams(tickets: DataFrame, incidents: DataFrame) -> DataFrame:
             .unionByName(incidents.select(incident.alias("ocorrencia")), allowMissingColumns=True))
 
 
-def _newer_versions(spark: SparkSession, state: Target, rows: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
-    """The keys' newest versions, and the dates of their old and new ones."""
-    newest = latest_per_key(rows, state.key, [order])
+def _newer_versions(spark: SparkSession, state: Target, rows: DataFrame, order: str, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The keys' newest versions in ``rows``, and the dates of these and of the published ones."""
+    newest = stage.write(latest_per_key(rows, state.key, [order]), f"{state.key}-newest")
     dates = newest.select(state.date_col)
     if state.exists(spark):
-        newest = newest.checkpoint(eager=True)
-        old = published_rows(spark, state, newest, newest.schema).drop(BUCKET).checkpoint(eager=True)
-        newest, dates = latest_per_key(old.unionByName(newest), state.key, [order]), newest.unionByName(old).select(state.date_col)
-    return newest.checkpoint(eager=True), dates.select(F.to_date(state.date_col).alias("dia")).dropna()
+        dates = dates.unionByName(published_rows(spark, state, newest, newest.schema).select(state.date_col))
+    return newest, dates.select(F.to_date(state.date_col).alias("dia")).dropna()
 
 
 def _on_days(spark: SparkSession, state: Target, schema, days: Collection) -> DataFrame:
@@ -57,16 +56,17 @@ def follow_matches(spark: SparkSession, stream: DataFrame, tickets: Target, inci
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         noted = f"{pairs.path}-dias/lote={batch_id}"
-        new_tickets, ticket_days = _newer_versions(
-            spark, tickets, batch.where("chamado IS NOT NULL").select("chamado.*"), "data_extracao")
-        new_incidents, incident_days = _newer_versions(
-            spark, incidents, batch.where("ocorrencia IS NOT NULL").select("ocorrencia.*"), "data_atualizacao")
-        if not path_exists(spark, f"{noted}/_SUCCESS"):
-            reached = F.explode(F.sequence(F.col("dia"), F.date_add("dia", lag_days)))
-            (ticket_days.unionByName(incident_days.select(reached.alias("dia"))).distinct()
-             .write.mode("overwrite").parquet(noted))
-        sinks.upsert(spark, tickets, new_tickets, check_duplicates=False)
-        sinks.upsert(spark, incidents, new_incidents, check_duplicates=False)
+        with staged(spark, "matches") as stage:
+            new_tickets, ticket_days = _newer_versions(
+                spark, tickets, batch.where("chamado IS NOT NULL").select("chamado.*"), "data_extracao", stage)
+            new_incidents, incident_days = _newer_versions(
+                spark, incidents, batch.where("ocorrencia IS NOT NULL").select("ocorrencia.*"), "data_atualizacao", stage)
+            if not path_exists(spark, f"{noted}/_SUCCESS"):
+                reached = F.explode(F.sequence(F.col("dia"), F.date_add("dia", lag_days)))
+                (ticket_days.unionByName(incident_days.select(reached.alias("dia"))).distinct()
+                 .write.mode("overwrite").parquet(noted))
+            sinks.keep_newest(spark, tickets, new_tickets, ["data_extracao"])
+            sinks.keep_newest(spark, incidents, new_incidents, ["data_atualizacao"])
         days = {row.dia for row in spark.read.schema("dia date").parquet(noted).collect()}
         if days:
             before = {day - dt.timedelta(days=back) for day in days for back in range(lag_days + 1)}
