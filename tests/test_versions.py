@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import random
+import threading
 from collections import Counter
 
 import pytest
@@ -133,6 +134,20 @@ def test_index_of_the_publications(spark, sf001):
     assert set(rows) == want and len(rows) == len(want)
 
 
+def test_publications_of_the_index_run_side_by_side(spark, sf001, monkeypatch):
+    """Made-up loads that go on only once all four have begun."""
+    begun = threading.Barrier(4)
+
+    def load(spark, src_dir, root, clock):
+        begun.wait(timeout=60)
+        return spark.range(0)
+
+    for name in ("tickets", "incidents_upsert", "rain_readings", "satellite_cells"):
+        monkeypatch.setattr(schedules.pub, name, load)
+    monkeypatch.setattr(schedules, "published_keys", lambda spark, target, schema: spark.createDataFrame([("k", None)], f"{target.key} string, particao date"))
+    assert {row.alvo for row in schedules.index_published_keys(spark, sf001).collect()} == {"tickets", "incidents_upsert", "rain_readings", "satellite_cells"}
+
+
 def test_overlapping_trips(spark, sf001):
     assert_same(trips.overlapping_vehicle_trips(spark, sf001), sf001, trips.OVERLAPPING_TRIPS_SQL)
     rng, day = random.Random(6), dt.datetime(2023, 1, 1)
