@@ -84,3 +84,25 @@ def test_pairs_that_share_only_frequent_shingles(make):
     expected = compared_classes(texts)
     assert len(set(expected.values())) > 40
     assert {row.doc_id: row.class_id for row in o.near_duplicate_classes(make(*texts.items())).collect()} == expected
+
+
+def test_family_around_the_threshold_needs_few_pairs(make, monkeypatch):
+    """400 made-up texts with up to six changed words each: two are similar if they have at most six between them."""
+    rng = random.Random(3)
+    base, rows = [f"w{i}" for i in range(300)], []
+    for doc_id in range(400):
+        words = list(base)
+        for place in rng.sample(range(5, 295), 1 + doc_id % 6):
+            words[place] = f"changed{doc_id}at{place}"
+        rows.append((doc_id, " ".join(words)))
+    formed, crowd_pairs = [], o.crowd_pairs
+
+    def counted(*args):
+        pairs = crowd_pairs(*args)
+        formed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(o, "crowd_pairs", counted)
+    found = {(row.doc_id, row.class_id) for row in o.near_duplicate_classes(make(*rows)).collect()}
+    assert found == {(doc_id, 0) for doc_id in range(400)}
+    assert sum(formed) < 5 * len(rows)

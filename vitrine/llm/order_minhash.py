@@ -8,9 +8,10 @@ sketches share a bucket.
 
 All members of a bucket are first compared with one of them, which finds large groups of copies in
 as many steps as they have members. Buckets whose members are then still in different classes
-are looked at again: small ones pair by pair; in large ones, where boilerplate brought
-unlike texts together, all pairs are compared but those whose rarest common shingle already shows
-that they have too few in common.
+are looked at again: small ones pair by pair. In large ones the members are compared with one from
+another class, again and again while that finds links, so a large family of loosely similar texts becomes
+one class before its pairs are formed. What boilerplate brought together stays apart: of these, all pairs from
+different classes are compared but those whose rarest common shingle already shows that they have too few in common.
 A pair is linked if the shingles that an alignment of both texts matches are at least 0.8 of all
 their shingles.
 """
@@ -34,6 +35,8 @@ SHINGLE = 5
 SKETCHES = 30
 KEPT = 5
 SMALL_BUCKET = 8
+# Large buckets get another hub as long as more than this share of the comparisons finds a link.
+WORTHWHILE = 0.01
 SIMILARITY = 0.8
 # Similarity is estimated from 150 samples, so it is under this for one similar pair in 100,000 at most.
 LEAST_ESTIMATE = 0.65
@@ -189,22 +192,46 @@ def crowd_pairs(crowd: DataFrame, bodies: DataFrame, stage: Stage, similarity: f
             .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct())
 
 
+def open_buckets(members: DataFrame, links: DataFrame, stage: Stage, turn: int) -> DataFrame:
+    """(bucket, id, size, class) of the buckets whose members are in different classes after ``links``."""
+    name = f"class-{turn}"
+    classes = connected_components(links, stage, name).select(F.col("key").alias("id"), F.col(f"`{name}`").alias("class"))
+    classed = stage.write(members.join(classes, "id", "left").select("bucket", "id", "size", F.coalesce("class", "id").alias("class")), f"classed-{turn}")
+    split = stage.write(classed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket"), f"split-{turn}")
+    found = stage.write(classed.join(split, "bucket"), f"open-{turn}")
+    stage.drop(f"classed-{turn}", f"split-{turn}")
+    return found
+
+
+def pairs_with_another_hub(crowded: DataFrame, stage: Stage, turn: int) -> DataFrame:
+    """Pairs (a, b) of the members of each bucket with one of them, another one each turn, from a different class."""
+    pick = F.xxhash64(F.lit(turn), "bucket", "id")
+    hubs = stage.write(crowded.groupBy("bucket").agg(F.min(F.struct(pick.alias("pick"), "id", "class")).alias("hub"))
+                       .select("bucket", F.col("hub.id").alias("hub"), F.col("hub.class").alias("hub_class")), f"hubs-{turn}")
+    return crowded.join(hubs, "bucket").where("class <> hub_class").select(*_pairs("id", "hub")).distinct()
+
+
 def text_classes(texts: DataFrame, bodies: DataFrame, members: DataFrame, stage: Stage, similarity: float) -> DataFrame:
     """(key, component) of the texts that are similar to any other, from ``members(bucket, id, size, hub)``."""
-    first = members.where("id <> hub").select(*_pairs("id", "hub")).distinct()
-    links = stage.write(similar_pairs(first, texts, bodies, similarity), "hub-links")
-    classes = connected_components(links, stage, "first")
-    classed = stage.write(members.join(classes.withColumnRenamed("key", "id"), "id", "left")
-                          .select("bucket", "id", "size", F.coalesce("first", "id").alias("class")), "classed")
-    split = stage.write(classed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket"), "split")
-    open_members = stage.write(classed.join(split, "bucket"), "open")
-    stage.drop("classed", "split")
+    turn, compared = 0, stage.write(members.where("id <> hub").select(*_pairs("id", "hub")).distinct(), "compared-0")
+    links = stage.write(similar_pairs(compared, texts, bodies, similarity), "links-0")
+    open_members = open_buckets(members, links, stage, turn)
+    while not (crowded := open_members.where(F.col("size") > SMALL_BUCKET)).isEmpty():
+        turn += 1
+        pairs = stage.write(pairs_with_another_hub(crowded, stage, turn).join(compared, ["a", "b"], "left_anti"), f"compared-{turn}")
+        more = stage.write(similar_pairs(pairs, texts, bodies, similarity), f"links-{turn}")
+        tried, found = pairs.count(), more.count()
+        compared, links = compared.unionByName(pairs), links.unionByName(more)
+        if found:
+            open_members = open_buckets(open_members.drop("class"), links, stage, turn)
+        if found <= tried * WORTHWHILE:
+            break
     few = open_members.where(F.col("size") <= SMALL_BUCKET)
     within = (few.select("bucket", F.col("id").alias("a"), F.col("class").alias("one"))
               .join(few.select("bucket", F.col("id").alias("b"), F.col("class").alias("other")), "bucket").where("a < b and one <> other").select("a", "b"))
     crowd = open_members.where(F.col("size") > SMALL_BUCKET).select("id", "class").distinct()
-    rest = stage.write(within.unionByName(crowd_pairs(crowd, bodies, stage, similarity)).distinct().join(first, ["a", "b"], "left_anti"), "rest")
-    stage.drop("open", "shingles", "shared", "telling")
+    rest = stage.write(within.unionByName(crowd_pairs(crowd, bodies, stage, similarity)).distinct().join(compared, ["a", "b"], "left_anti"), "rest")
+    stage.drop("shingles", "shared", "telling", *(f"{name}-{x}" for x in range(turn + 1) for name in ("open", "hubs", "compared")))
     more = stage.write(similar_pairs(rest, texts, bodies, similarity), "rest-links")
     return connected_components(links.unionByName(more), stage)
 
