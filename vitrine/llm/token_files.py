@@ -71,7 +71,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.letters = Letters(self.tokenizer)
-        self.table = WordTable(self._encode)
+        self.table = WordTable(self._encode, limit=400_000)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids

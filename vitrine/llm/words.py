@@ -35,17 +35,19 @@ def word_lists(text: str | bytes | None) -> Iterator[list[bytes]]:
 
 
 class WordTable(dict):
-    """Remembers a value per word; a full table still answers but learns no new words."""
+    """Remembers a value per word; a full table still answers but learns no new words.
 
-    LIMIT = 400_000
+    Worker processes live on and keep the table of every step they took part in, about 150 bytes a word.
+    Only values that cost much to find again are worth a larger ``limit``.
+    """
 
-    def __init__(self, value=xxhash.xxh3_64_intdigest):
+    def __init__(self, value=xxhash.xxh3_64_intdigest, limit: int = 60_000):
         super().__init__()
-        self.value = value
+        self.value, self.limit = value, limit
 
     def __missing__(self, word: bytes):
         found = self.value(word)
-        if len(self) < self.LIMIT:
+        if len(self) < self.limit:
             self[word] = found
         return found
 
